@@ -63,6 +63,13 @@ def _epoch(value, fallback: datetime) -> datetime | None:
     return datetime.fromtimestamp(seconds, UTC) if is_real else None
 
 
+def normal_pair(text: str | None) -> str | None:
+    if text is None:
+        return None
+    codes = re.fullmatch("([^-_/]{3})([^-_/]{3})", text.upper())
+    return "/".join(codes.groups() if codes else re.split("[-_/]", text.upper()))
+
+
 def first_broken_rule(row: dict) -> str | None:
     o, h, lo, c, volume = (math.nan if row[name] is None else row[name] for name in NUMBERS)
     pair, bar = row["currency_pair"] or "", row["source_kind"] == "ohlc"

@@ -7,12 +7,15 @@ from collections import defaultdict
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from ratewright.sources.tables import Table
+
 
 def at(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
@@ -60,6 +63,20 @@ def settings(spark, values: dict[str, str]):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def failing_writes(table_name: str):
+    """Make every write to the table of this name fail, as an outage of the storage would."""
+    write = Table._write
+
+    def write_or_fail(table: Table, *arguments) -> None:
+        if table.path.endswith(f"/{table_name}"):
+            raise OSError(f"cannot write {table.path}")
+        write(table, *arguments)
+
+    with mock.patch.object(Table, "_write", write_or_fail):
+        yield
+
+
 def grouped(rows, *names: str) -> dict[tuple, list[dict]]:
     groups = defaultdict(list)
     for row in rows:

@@ -2,35 +2,18 @@
 
 import pytest
 
-from ratewright.queries import (
-    forecasting,
-    lineage,
-    loading,
-    marts,
-    monitoring,
-    quality,
-    risk,
-    series,
-    sql,
-    streams,
-)
+from ratewright.queries import sql
+from ratewright.queries.catalog import all_queries
 from tests.support import assert_rows
 
-AREAS = (forecasting, lineage, loading, marts, monitoring, quality, risk, series, streams)
-QUERIES = {
-    name: query
-    for area in AREAS
-    for name, query in vars(area).items()
-    if name in sql.names() and query.__module__ == area.__name__
-}
 # These divide by a range as narrow as one pip, which magnifies the last digit of a mean.
 SCALED = {"reference_dashboard", "scale_series"}
 
 
-@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("name", [name for name in all_queries() if name in sql.names()])
 def test_query_matches_its_definition(spark, data, name):
     expected = data.sql(sql.definition(name))
-    actual = QUERIES[name](spark, data.path)
+    actual = all_queries()[name](spark, data.path)
 
     assert actual.columns == list(expected[0])
     assert_rows(actual, expected, absolute=1e-9 if name in SCALED else 1e-12)
