@@ -67,7 +67,9 @@ def build_parser() -> argparse.ArgumentParser:
         for option, default in _defaults_of(query).items():
             flag, read, text = _OPTIONS[option]
             text += "" if default is None else " (default: %(default)s)"
-            command.add_argument(flag, dest=option, metavar="X", type=read, default=default, help=text)
+            command.add_argument(
+                flag, dest=option, metavar="VALUE", type=read, default=default, help=text
+            )
     return parser
 
 

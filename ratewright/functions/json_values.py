@@ -51,6 +51,11 @@ def is_object(fragment: Column) -> Column:
     return fragment.startswith("{")
 
 
+def is_empty_text(fragment: Column) -> Column:
+    """Whether a fragment is the empty JSON string."""
+    return fragment == _MARK
+
+
 def fields(fragment: Column, keys: Mapping[str, str | None]) -> Column:
     """A struct of fragments picked from an object, or null for any other value.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,8 +22,10 @@ def is_incomplete_bar() -> Column:
     return is_bar() & (F.isnull("open") | F.isnull("high") | F.isnull("low"))
 
 
-def failure_reason(pair: Column) -> Column:
-    """The first admission rule that a record with this normalised pair breaks, else null."""
+@cache
+def failure_reason(pair_column: str = "currency_pair") -> Column:
+    """The first admission rule that a record with a normalised pair breaks, else null."""
+    pair = F.col(pair_column)
     # Spark orders NaN above every number. As null it fails no comparison and meets its own rule.
     open_, high, low, close, volume = (F.nanvl(name, F.lit(None)) for name in NUMBERS)
     bar = is_bar()

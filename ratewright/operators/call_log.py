@@ -89,7 +89,7 @@ def provider_outages(responses: DataFrame, min_calls: int = 3) -> DataFrame:
 
 
 def retry_backoff_audit(responses: DataFrame, policy: Backoff = Backoff()) -> DataFrame:
-    """Compare the pause before every retry with the exponential backoff that the policy asks for."""
+    """Compare the pause before every retry with the policy's exponential backoff."""
     keys, order = ["request_id", "data_source"], ["attempt", "response_id"]
     calls = distinct_responses(responses).select(*keys, *order, "fetched_at", "latency_ms")
 

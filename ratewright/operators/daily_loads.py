@@ -68,8 +68,9 @@ def final_writes(kept: DataFrame, stored: DataFrame) -> DataFrame:
             F.min(F.coalesce("ingested_at", run_time())).alias("ingested_at"),
             F.max(run_time()).alias("updated_at"),
             F.count("*").cast("int").alias("write_count"),
+            F.bool_or(F.isnotnull("stored")).alias("was_stored"),
         )
-        .select(*KEY, "last.*", "ingested_at", "updated_at", "write_count")
+        .select(*KEY, "last.*", "ingested_at", "updated_at", "write_count", "was_stored")
     )
 
 
@@ -83,6 +84,6 @@ def final_watermarks(kept: DataFrame) -> DataFrame:
     return newest.select(
         *SERIES,
         "watermark",
-        F.concat(F.lit("daily-"), F.col("load_date").cast("string")).alias("last_successful_run_id"),
+        F.concat_ws("-", F.lit("daily"), "load_date").alias("last_successful_run_id"),
         run_time().alias("updated_at"),
     )

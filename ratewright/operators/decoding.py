@@ -7,6 +7,7 @@ and it leaves each call's records together, so counting them per call needs no o
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ from ratewright.sources.folders import materialize
 from ratewright.sources.payloads import FORMATS, PayloadFormat, by_format
 
 Formats = Mapping[str, PayloadFormat]
+# Columns to add, step by step; a step may use the columns of the steps before it.
+Steps = list[dict[str, Column]]
 
 CALL = [
     "response_id",
@@ -87,11 +90,12 @@ def payload_schema_drift(
     responses: DataFrame, providers: DataFrame, formats: Formats = FORMATS
 ) -> DataFrame:
     """Which fields, of which JSON types, each provider has sent, how often and when."""
-    answers = _with_answer(_answered_calls(responses, providers, formats))
+    answers = _answered_calls(responses, providers, formats).withColumn("answer", _answer())
     answers = settled(answers, "answer").where(F.isnotnull("answer"))
     answer = F.col("answer")
     records = by_format(
-        formats, lambda layout: layout.entries(answer)["value"] if layout.has_record_objects else None
+        formats,
+        lambda layout: layout.entries(answer)["value"] if layout.has_record_objects else None,
     )
     record_shapes = F.flatten(F.transform(records, lambda record: _shapes(record, "record")))
     # The extra null stands for the answer itself, so one aggregation also counts the answers.
@@ -99,7 +103,7 @@ def payload_schema_drift(
         F.array(F.lit(None)), _shapes(answer, "top"), F.coalesce(record_shapes, F.array())
     )
     seen = materialize(
-        answers.select("data_source", "fetched_at", F.explode(F.array_distinct(shapes)).alias("shape"))
+        answers.withColumn("shape", F.explode(F.array_distinct(shapes)))
         .groupBy("data_source", "shape")
         .agg(
             F.count("*").alias("responses"),
@@ -141,58 +145,30 @@ def _answered_calls(responses: DataFrame, providers: DataFrame, formats: Formats
     return distinct_responses(_with_format(answered, providers, formats, "inner"))
 
 
-def _with_answer(calls: DataFrame) -> DataFrame:
-    is_readable = F.isnull("transport_error") & F.isnotnull("payload_format")
-    return calls.withColumn("answer", F.when(is_readable, json.document(F.col("body"))))
+def _answer() -> Column:
+    can_be_read = F.isnull("transport_error") & F.isnotnull("payload_format")
+    return F.when(can_be_read, json.document(F.col("body")))
 
 
 def _decode(calls: DataFrame, formats: Formats) -> DataFrame:
-    entries = _split_into_entries(_with_answer(calls), formats)
-    fields = F.col("fields")
-    time = F.coalesce("entry.key", "fields.time")
-    typed = entries.withColumn(
-        "fields", by_format(formats, lambda layout: layout.fields(F.col("entry.value")))
-    ).withColumns(
-        {
-            "timestamp": by_format(formats, lambda layout: layout.timestamp(time)),
-            **{name: json.as_decimal(fields[name]) for name in NUMBERS},
-        }
-    )
+    per_call, per_entry = _steps(tuple(formats.items()))
+    for columns in per_call:
+        calls = calls.withColumns(columns)
+    entries = calls.select("*", F.posexplode_outer("entries").alias("position", "entry"))
+    for columns in per_entry:
+        entries = entries.withColumns(columns)
+    record = ["position", "timestamp", *CONTENT, "readable", "failure_reason", "payload"]
+    entries = settled(entries, "is_record", "failure_reason")
+    return entries.select(*CALL, "error_without_records", "is_record", *record)
 
-    volume = fields["volume"]
-    has_volume = volume.isNotNull() & ~json.as_text(volume).eqNullSafe("")
-    unreadable = (
-        F.isnull("timestamp")
-        | F.isnull("close")
-        | is_incomplete_bar()
-        | (has_volume & F.isnull("volume"))
-    )
-    reason = F.when(unreadable, "unparseable field").otherwise(failure_reason(F.col("normal_pair")))
-    wanted = by_format(formats, lambda layout: layout.wanted(fields))
-    judged = typed.withColumns(
-        {
-            "readable": ~unreadable,
-            "failure_reason": reason,
-            "is_record": F.isnotnull("position") & F.coalesce(wanted, F.lit(False)),
-        }
-    )
 
-    as_sent = {"time": time, **{name: fields[name] for name in NUMBERS}}
-    texts = [F.coalesce(json.as_text(sent), sent).alias(name) for name, sent in as_sent.items()]
-    return settled(judged, "is_record", "failure_reason").select(
-        *CALL,
-        "error_without_records",
-        "is_record",
-        "position",
-        "timestamp",
-        *CONTENT,
-        "readable",
-        "failure_reason",
-        F.when(~is_valid(), F.to_json(F.struct(*texts))).alias("payload"),
-    )
+@cache
+def _steps(formats: tuple[tuple[str, PayloadFormat], ...]) -> tuple[Steps, Steps]:
+    """Built once per set of formats, since a stream decodes with them in every batch."""
+    return _call_steps(dict(formats)), _entry_steps(dict(formats))
 
 
-def _split_into_entries(answers: DataFrame, formats: Formats) -> DataFrame:
+def _call_steps(formats: Formats) -> Steps:
     error = (
         F.when(F.isnotnull("transport_error"), "transport")
         .when(F.isnull("payload_format"), "unknown provider")
@@ -200,16 +176,44 @@ def _split_into_entries(answers: DataFrame, formats: Formats) -> DataFrame:
         .when(F.isnull("entries"), "wrong shape")
         .otherwise(by_format(formats, lambda layout: layout.without_records))
     )
-    entries = by_format(formats, lambda layout: layout.entries(F.col("answer")))
-    per_call = {
-        "error_without_records": error,
-        "currency_pair": pair_of(),
-        "normal_pair": normalize_pair(pair_of()),
-        "source_kind": by_format(formats, lambda layout: layout.source_kind),
-    }
-    return (
-        answers.withColumn("entries", entries)
-        .withColumns(per_call)
-        .select("*", F.posexplode_outer("entries").alias("position", "entry"))
-        .drop("body", "answer", "entries")
+    return [
+        {"answer": _answer(), "currency_pair": pair_of(), "quote": F.upper("quote")},
+        {"entries": by_format(formats, lambda layout: layout.entries(F.col("answer")))},
+        {
+            "error_without_records": error,
+            "normal_pair": normalize_pair(F.col("currency_pair")),
+            "source_kind": by_format(formats, lambda layout: layout.source_kind),
+        },
+    ]
+
+
+def _entry_steps(formats: Formats) -> Steps:
+    fields = F.col("fields")
+    time = F.coalesce("entry.key", fields["time"])
+    # One loop over the five numbers keeps the generated code small enough for the JIT compiler.
+    numbers = F.transform(F.array(*(fields[name] for name in NUMBERS)), json.as_decimal)
+    has_volume = fields["volume"].isNotNull() & ~json.is_empty_text(fields["volume"])
+    unreadable = (
+        F.isnull("timestamp")
+        | F.isnull("close")
+        | is_incomplete_bar()
+        | (has_volume & F.isnull("volume"))
     )
+    reason = F.when(unreadable, "unparseable field").otherwise(failure_reason("normal_pair"))
+    wanted = F.coalesce(by_format(formats, lambda layout: layout.wanted(fields)), F.lit(False))
+    as_sent = {"time": time, **{name: fields[name] for name in NUMBERS}}
+    texts = [F.coalesce(json.as_text(sent), sent).alias(name) for name, sent in as_sent.items()]
+    return [
+        {"fields": by_format(formats, lambda layout: layout.fields(F.col("entry.value")))},
+        {
+            "timestamp": by_format(formats, lambda layout: layout.timestamp(time)),
+            "numbers": numbers,
+        },
+        {name: F.col("numbers")[index] for index, name in enumerate(NUMBERS)},
+        {
+            "readable": ~unreadable,
+            "failure_reason": reason,
+            "is_record": F.isnotnull("position") & wanted,
+        },
+        {"payload": F.when(~is_valid(), F.to_json(F.struct(*texts)))},
+    ]

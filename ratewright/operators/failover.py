@@ -79,7 +79,8 @@ def resolve_requests(
     )
 
     cause = F.coalesce("transport_error", "error_category")
-    failure = F.struct(*turn, F.format_string(FAILURE, "data_source", "attempt", cause).alias("text"))
+    text = F.format_string(FAILURE, "data_source", "attempt", cause)
+    failure = F.struct(*turn, text.alias("text"))
     summaries = tried.groupBy("request_id").agg(
         F.max(F.when(good, F.struct("data_source", "response_id", "row_count"))).alias("winner"),
         F.count_if(~good).alias("failure_count"),

@@ -4,7 +4,7 @@ For each series and shock, the log change of the rate over the horizon is the su
 
 * carry: by uncovered interest parity, the higher-yielding currency drifts down by the differential;
 * a jump: the shock's change of the differential, times the response measured at past decisions;
-* noise: at the series' own volatility level, scaled by a regime that switches as it has in the past.
+* noise: at the series' own volatility level, scaled by a regime that switches as in the past.
 
 Response, regimes and switching are pooled over all series. So the shape of the noise depends only
 on the starting regime, and it is simulated once per shock and regime instead of once per series.
@@ -127,7 +127,8 @@ def _series_states(closes: DataFrame, policy_rates: DataFrame) -> DataFrame:
         change = F.col("rate_differential") - F.lag("rate_differential").over(window)
         return rows.withColumns({"log_return": log_return(window), "change": change})
 
-    series = Sequences.of(with_policy_factors(closes, policy_rates), reach=1, max_rows=closes.count())
+    with_policy = with_policy_factors(closes, policy_rates)
+    series = Sequences.of(with_policy, reach=1, max_rows=closes.count())
     change = F.when(is_finite("change"), F.col("change"))
     years = seconds_between(F.min("timestamp"), F.max("timestamp")) / _YEAR_SECONDS
     return (

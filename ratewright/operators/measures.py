@@ -16,6 +16,7 @@ from ratewright.functions.rules import is_bar
 from ratewright.functions.times import midnight, utc_month, utc_week
 from ratewright.model import KEY, RECORD, SERIES
 from ratewright.operators.relational import last_rows, lookup
+from ratewright.operators.rolling import with_means, with_moments
 from ratewright.operators.sequences import Fold, Sequences, max_of
 from ratewright.sources.folders import materialize
 
@@ -30,11 +31,6 @@ PERFORMANCE = [*KEY, "close", *RETURNS]
 TRENDS = [*KEY, "source_kind", "close", "intraday_spread_pct", *ROLLING]
 
 
-def last_n(window: WindowSpec, length: int) -> WindowSpec:
-    """The frame of the current row and the `length - 1` rows before it."""
-    return window.rowsBetween(1 - length, 0)
-
-
 def simple_return(window: WindowSpec) -> Column:
     """The close over the previous close, minus one."""
     return relative_change("close", F.lag("close").over(window))
@@ -61,6 +57,14 @@ def _add_daily_return(rows: DataFrame, window: WindowSpec) -> DataFrame:
     return rows.withColumn("daily_return", simple_return(window))
 
 
+def with_volatility(
+    rows: DataFrame, window: WindowSpec, name: str, length: int = VOLATILITY_LENGTH
+) -> DataFrame:
+    """Add `daily_return` and, under `name`, the sample deviation of the last `length` of them."""
+    moments = with_moments(_add_daily_return(rows, window), window, "daily_return", length, name)
+    return moments.withColumn(name, F.col(name)["deviation"])
+
+
 def log_returns(rates: DataFrame) -> DataFrame:
     """The rows with a usable close, with their `position` in the series and their `log_return`."""
     return (
@@ -89,15 +93,11 @@ def series_measures(
     longest = max(average_lengths)
 
     def add_rolling(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        volatility = F.stddev_samp("daily_return").over(last_n(window, volatility_length))
         sample_count = F.least(F.row_number().over(window), F.lit(longest)).cast("long")
-        return _add_daily_return(rows, window).withColumns(
-            {
-                f"rolling_{volatility_length}_observation_volatility": volatility,
-                **{f"ma_{n}": F.avg("close").over(last_n(window, n)) for n in average_lengths},
-                "rolling_sample_count": sample_count,
-            }
-        )
+        rows = rows.withColumn("rolling_sample_count", sample_count)
+        rows = with_means(rows, window, "close", {f"ma_{n}": n for n in average_lengths})
+        name = f"rolling_{volatility_length}_observation_volatility"
+        return with_volatility(rows, window, name, volatility_length)
 
     return (
         Sequences.of(rates, reach=max(longest - 1, volatility_length))
@@ -130,17 +130,22 @@ def volatility_trends(rates: DataFrame) -> DataFrame:
     return series_measures(narrow).select(TRENDS)
 
 
-def revised_measures(history: DataFrame, changed: DataFrame) -> DataFrame:
-    """`series_measures` of just the rows that a change can affect.
+def _revision_context(history: DataFrame, changed: DataFrame) -> DataFrame:
+    """The part of `history` that is needed to measure it again after some keys have `changed`.
 
-    Those are, in each series with `changed` keys, the rows of `history` from the earliest such key
-    on. They are computed from the same week and month and one longest frame of earlier rows, so the
-    rest of the history is never shuffled.
+    A change affects its series from the earliest changed key on, which is added as `revise_from`.
+    Those rows depend on the rest of that week and month and on one longest frame before it. The
+    remaining history is never shuffled.
     """
-    starts = changed.groupBy(SERIES).agg(F.min("timestamp").alias("revise_from"))
+    starts = materialize(changed.groupBy(SERIES).agg(F.min("timestamp").alias("revise_from")))
     touched = lookup(history, starts, SERIES, "inner")
     period_start = midnight(F.least(utc_week("revise_from"), utc_month("revise_from")))
     is_older = F.col("timestamp") < period_start
     lead_in = last_rows(touched.where(is_older), SERIES, ["timestamp"], max(AVERAGE_LENGTHS))
-    measured = series_measures(materialize(touched.where(~is_older).unionByName(lead_in)))
+    return touched.where(~is_older).unionByName(lead_in)
+
+
+def revised_measures(history: DataFrame, changed: DataFrame) -> DataFrame:
+    """`series_measures` of just those rows of `history` that the `changed` keys can affect."""
+    measured = series_measures(materialize(_revision_context(history, changed)))
     return measured.where(F.col("timestamp") >= F.col("revise_from")).drop("revise_from")

@@ -1,7 +1,7 @@
 """Deciding what a batch of valid records changes in the stored table.
 
 The result is a list of changes as long as the batch. Writing it is left to the store, which then
-rewrites only the months that something was inserted into or updated in.
+rewrites only the months that something was updated in.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.functions.hashing import content_hash
@@ -63,11 +63,6 @@ def plan_changes(
     )
 
 
-def is_write() -> Column:
-    """Whether a planned change inserts or updates a row."""
-    return F.col("action") != "unchanged"
-
-
 def with_actions(table: DataFrame, changes: DataFrame) -> DataFrame:
     """Label each row of a merged table with its `action`; 'retained' if the batch had no record."""
     labelled = table.join(changes.select(*KEY, "action"), KEY, "left")

@@ -45,7 +45,8 @@ def load_metrics(screened: DataFrame, changes: DataFrame) -> DataFrame:
         changes.select(*_RUN_SERIES, "timestamp", F.col("action").alias("fate"))
     )
     count = {
-        name: F.count_if(F.col("fate") == name) for name in ["rejected", "skipped", "kept", *ACTIONS]
+        name: F.count_if(F.col("fate") == name)
+        for name in ["rejected", "skipped", "kept", *ACTIONS]
     }
     return events.groupBy(_RUN_SERIES).agg(
         (count["rejected"] + count["skipped"] + count["kept"]).alias("received"),
@@ -61,7 +62,8 @@ def ingestion_metrics(calls: DataFrame, screened: DataFrame, changes: DataFrame)
     """The extraction metrics of every run, provider and pair, with what its load then did."""
     fates = ["quarantined", "skipped", "superseded", *ACTIONS]
     loaded = load_metrics(screened, changes).withColumnRenamed("rejected", "quarantined")
-    joined = extraction_metrics(calls).join(loaded.select(*_RUN_SERIES, *fates), _RUN_SERIES, "left")
+    loaded = loaded.select(*_RUN_SERIES, *fates)
+    joined = extraction_metrics(calls).join(loaded, _RUN_SERIES, "left")
     return joined.fillna(0, fates)
 
 

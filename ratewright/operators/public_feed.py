@@ -13,8 +13,8 @@ from ratewright.functions.pairs import is_code
 from ratewright.functions.times import days_back, parse_date
 from ratewright.model import RECENT_DAYS
 from ratewright.operators import merkle
-from ratewright.operators.measures import last_n
 from ratewright.operators.relational import lookup
+from ratewright.operators.rolling import last_n
 from ratewright.operators.sequences import Sequences, max_of, min_of
 from ratewright.sources.folders import materialize
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ratewright.functions.numbers import is_finite
 from ratewright.model import KEY
-from ratewright.operators.measures import VOLATILITY_LENGTH, last_n, simple_return
+from ratewright.operators.measures import VOLATILITY_LENGTH, with_volatility
 from ratewright.operators.sequences import Sequences, sum_of
 from ratewright.operators.signals import MIN_VOLATILITY
 from ratewright.sources.folders import materialize
@@ -29,13 +29,11 @@ def volatility_scores(rates: DataFrame) -> DataFrame:
     """
 
     def add_volatility(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        deviation = F.stddev_samp("daily_return").over(last_n(window, VOLATILITY_LENGTH))
-        is_full = F.row_number().over(window) > VOLATILITY_LENGTH
-        returns = rows.withColumn("daily_return", simple_return(window))
-        return returns.withColumn("volatility", F.when(is_full, deviation))
+        counted = rows.withColumn("is_full", F.row_number().over(window) > VOLATILITY_LENGTH)
+        return with_volatility(counted, window, "volatility")
 
-    volatility = F.col("volatility")
-    level = F.when((volatility > MIN_VOLATILITY) & is_finite(volatility), F.log(volatility))
+    is_scored = F.col("is_full") & (F.col("volatility") > MIN_VOLATILITY) & is_finite("volatility")
+    level = F.when(is_scored, F.log("volatility"))
     return (
         Sequences.of(rates, reach=VOLATILITY_LENGTH)
         .nearby(add_volatility)
@@ -48,7 +46,7 @@ def volatility_scores(rates: DataFrame) -> DataFrame:
 
 
 def volatility_regimes(rates: DataFrame) -> DataFrame:
-    """Label each scored observation with its `regime`, from 0 for calm, and that regime's centre."""
+    """Label each scored observation with its `regime`, from 0 for calm, and its centre."""
     scores = materialize(volatility_scores(rates))
     return label_regimes(scores, learn_centres(scores))
 

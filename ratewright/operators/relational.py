@@ -6,24 +6,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
-from ratewright.session import broadcast_bytes, slice_rows
+from ratewright.sizing import fits_broadcast, slice_rows
 from ratewright.sources.folders import materialize
 
 # Any key outside the heaviest 10,000 has less than a ten-thousandth of the rows.
 _MAX_HOT_KEYS = 10_000
-_VARIABLE_WIDTH = (StringType, ArrayType, MapType, StructType)
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table's uncompressed size and say whether it may be broadcast."""
-    row_bytes = F.lit(8 * (len(table.columns) + 2)).cast("long")
-    for field in table.schema:
-        if isinstance(field.dataType, _VARIABLE_WIDTH):
-            row_bytes += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-    size = table.agg(F.sum(row_bytes)).first()[0] or 0
-    return size <= broadcast_bytes(table.sparkSession)
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:

@@ -26,7 +26,7 @@ def recent(rates: DataFrame, as_of: datetime, days: int = RECENT_DAYS) -> DataFr
 def recent_series(
     rates: DataFrame, pairs: DataFrame, as_of: datetime, days: int = RECENT_DAYS
 ) -> DataFrame:
-    """Every provider's recent, positive rates for the `currency_pair` values in `pairs`, numbered."""
+    """Every provider's recent, positive rates for each `currency_pair` in `pairs`, numbered."""
     candidates = recent(rates, as_of, days).where(F.col("close") > 0)
     chosen = lookup(candidates, pairs.select("currency_pair").distinct(), ["currency_pair"], "semi")
     return Sequences.of(chosen, max_rows=candidates.count()).numbered().to_frame()

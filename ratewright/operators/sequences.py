@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ratewright.model import SERIES
-from ratewright.session import slice_rows
+from ratewright.sizing import slice_rows
 from ratewright.sources.folders import materialize
 
 # Slices grow rather than multiply beyond this number, which bounds everything broadcast here.

@@ -15,7 +15,7 @@ from ratewright.model import SERIES
 from ratewright.operators.measures import daily_returns, log_returns
 from ratewright.operators.relational import lookup
 from ratewright.operators.sequences import Sequences, sum_of
-from ratewright.session import slice_rows
+from ratewright.sizing import slice_rows
 from ratewright.sources.folders import materialize
 
 MIN_OBSERVATIONS = 5

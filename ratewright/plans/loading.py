@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from ratewright.functions.hashing import content_hash
 from ratewright.functions.times import utc_date
-from ratewright.model import DEFAULT_LOOKBACK, KEY, Run
+from ratewright.model import DEFAULT_LOOKBACK, Run
 from ratewright.operators import daily_loads, monitoring
-from ratewright.operators.merging import BY_CONTENT, BY_SENDER_HASH, MergeRule, is_write, plan_changes
+from ratewright.operators.merging import BY_CONTENT, BY_SENDER_HASH, MergeRule, plan_changes
 from ratewright.operators.quarantine import rejected_arrivals, rejected_records
 from ratewright.operators.validation import distinct_arrivals, is_valid, validate_arrivals
 from ratewright.operators.watermarks import advance_watermarks, is_kept, propose_watermarks, screen
@@ -81,11 +81,12 @@ def merge_records(
 ) -> DataFrame:
     """Upsert valid, materialized records and return the change for each of their keys.
 
-    Only the months that the records fall in are read, and only those that change are rewritten.
+    Only the months that the records fall in are read.
     """
     stored = store.rates.read(store.rates.months_of(records))
     changes = materialize(plan_changes(records, stored, run.time, rule))
-    store.rates.upsert(changes.where(is_write()), KEY)
+    action = F.col("action")
+    store.write_rates(changes.where(action != "unchanged"), is_update=action == "updated")
     return changes
 
 
@@ -175,7 +176,7 @@ def catch_up(
     )
     stored = store.rates.read(store.rates.months_of(kept))
     writes = materialize(daily_loads.final_writes(kept, stored))
-    store.rates.upsert(writes, KEY)
+    store.write_rates(writes, is_update=F.col("was_stored"))
     commit_watermarks(store, daily_loads.final_watermarks(kept))
     store.loaded_days.append(validated.select("load_date").distinct())
     return writes

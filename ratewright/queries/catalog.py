@@ -20,7 +20,18 @@ from ratewright.queries import (
     streams,
 )
 
-AREAS = (extraction, loading, quality, monitoring, marts, series, lineage, risk, forecasting, streams)
+AREAS = (
+    extraction,
+    loading,
+    quality,
+    monitoring,
+    marts,
+    series,
+    lineage,
+    risk,
+    forecasting,
+    streams,
+)
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:

@@ -52,7 +52,8 @@ def decode_all_providers(
 def classify_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every call's record counts and error category."""
     inputs = Inputs(spark, data_dir)
-    calls = decoding.classify_calls(decoding.decode_responses(inputs.responses(), inputs.providers()))
+    decoded = decoding.decode_responses(inputs.responses(), inputs.providers())
+    calls = decoding.classify_calls(decoded)
     verdict = ["row_count", "invalid_count", "error_category"]
     return calls.select("response_id", "request_id", "data_source", "attempt", *verdict)
 
@@ -78,7 +79,8 @@ def extract_with_failover(
 ) -> DataFrame:
     """Write each request's outcome, and its records from the first provider that answered well."""
     inputs = Inputs(spark, data_dir)
-    result = extraction.extract(inputs.requests(), inputs.responses(), inputs.providers(), max_attempts)
+    logs = inputs.requests(), inputs.responses()
+    result = extraction.extract(*logs, inputs.providers(), max_attempts)
     return extraction.write_extraction(result, output_folder(spark, output_dir))
 
 
@@ -104,4 +106,5 @@ def route_requests(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_O
     """Where each request would go if it were sent at `as_of`, avoiding providers that are down."""
     inputs = Inputs(spark, data_dir)
     health = materialize(provider_health(spark, data_dir, as_of=as_of))
-    return failover.route_requests(failover.shortlist(inputs.requests(), inputs.providers()), health)
+    shortlists = failover.shortlist(inputs.requests(), inputs.providers())
+    return failover.route_requests(shortlists, health)

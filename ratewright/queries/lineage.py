@@ -67,7 +67,7 @@ def reference_proofs(
 
 
 def audit_events(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """The ledger after sealing the table before and after the load, and retrying the second seal."""
+    """The ledger after sealing the table before and after the load, then retrying the last seal."""
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir)
     ledger, store = open_ledger(spark, f"{folder}/audit_ledger"), RateStore(spark, folder)
 

@@ -102,7 +102,7 @@ def resume_interrupted_load(
     run: Run = RUN,
     lookback: timedelta = DEFAULT_LOOKBACK,
 ) -> DataFrame:
-    """A recovery drill: stop a load before its marks move, run it again and count what is stored."""
+    """A recovery drill: stop a load before its marks move, rerun it and count what is stored."""
     inputs = Inputs(spark, data_dir)
     stopped = open_store(inputs, output_dir)
     loading.persist_arrivals(stopped, inputs.arrivals(), stopped.watermarks.read(), run, lookback)
@@ -162,7 +162,8 @@ def content_hash(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     arrivals = materialize(valid_arrivals(distinct_arrivals(inputs.arrivals())))
     flags = ["content_hash", "content_changed", "sender_hash_changed"]
-    return merging.compare_fingerprints(arrivals, inputs.rates()).select("arrival_seq", *KEY, *flags)
+    compared = merging.compare_fingerprints(arrivals, inputs.rates())
+    return compared.select("arrival_seq", *KEY, *flags)
 
 
 def correction_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -117,4 +117,5 @@ def load_and_refresh_marts(
     run_together(spark, build_missing_marts, load)
     rates = store.rates.read()
     revised = marts.refresh(rates, rates.where(F.col("updated_at") == run.time))
-    return revised.select(*KEY, "close", *measures.RETURNS, "intraday_spread_pct", *measures.ROLLING)
+    shown = [*measures.RETURNS, "intraday_spread_pct", *measures.ROLLING]
+    return revised.select(*KEY, "close", *shown)

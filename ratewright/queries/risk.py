@@ -70,4 +70,5 @@ def macro_regime_scenarios(
 ) -> DataFrame:
     """Each series' scenario band given its regime and carry, unshocked and under macro shocks."""
     inputs = Inputs(spark, data_dir)
-    return macro.macro_regime_scenarios(inputs.rates(), inputs.policy_rates(), simulation=simulation)
+    rates, policy_rates = inputs.rates(), inputs.policy_rates()
+    return macro.macro_regime_scenarios(rates, policy_rates, simulation=simulation)

@@ -11,7 +11,8 @@ from string import Template
 def definition(name: str) -> str:
     """The SQL in `<name>.sql`, with the definitions that it uses filled in."""
     template = Template(files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8"))
-    return template.substitute({used: f"({definition(used)})" for used in template.get_identifiers()})
+    subqueries = {used: f"({definition(used)})" for used in template.get_identifiers()}
+    return template.substitute(subqueries)
 
 
 def names() -> set[str]:

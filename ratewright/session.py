@@ -1,4 +1,4 @@
-"""Spark session defaults, the library's own settings, and running jobs side by side."""
+"""Spark session defaults, and running jobs side by side."""
 
 from __future__ import annotations
 
@@ -9,9 +9,6 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-SLICE_ROWS = "spark.ratewright.sliceRows"
-BROADCAST_BYTES = "spark.ratewright.broadcastBytes"
-
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -20,6 +17,8 @@ _SESSION_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Payloads and prices compress well, so even a small shuffle block is real work.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # A job has more generated classes than the default cache holds, and streams repeat them all.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site per expression costs several JVM calls each time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -31,16 +30,6 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("ratewright").config(map=options).getOrCreate()
 
 
-def slice_rows(spark: SparkSession) -> int:
-    """The number of rows of one group that a single task is expected to take."""
-    return int(spark.conf.get(SLICE_ROWS, "50000"))
-
-
-def broadcast_bytes(spark: SparkSession) -> int:
-    """The greatest measured, uncompressed size at which a table is still broadcast."""
-    return int(spark.conf.get(BROADCAST_BYTES, str(32 * 1024 * 1024)))
-
-
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps as concurrent Spark jobs and return their results in order."""
     with ThreadPoolExecutor(len(steps)) as pool:

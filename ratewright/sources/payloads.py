@@ -4,7 +4,8 @@ A provider that uses one of these layouts needs only a registry row. A new layou
 `PayloadFormat` as well, passed to the decoding operators under the name in the registry.
 
 Every callable here takes and returns Columns. JSON values are fragments as described in
-`ratewright.functions.json_values`, and the call's `quote`, `since` and `fetched_at` are in scope.
+`ratewright.functions.json_values`. The call's upper-cased `quote`, its `since` and its `fetched_at`
+are in scope.
 """
 
 from __future__ import annotations
@@ -78,7 +79,7 @@ def _entry(key: Column, value: Column) -> Column:
 
 
 def _is_requested_quote(code: Column) -> Column:
-    return json.as_text(code) == F.upper("quote")
+    return json.as_text(code) == F.col("quote")
 
 
 def _snapshot_entries(answer: Column) -> Column:

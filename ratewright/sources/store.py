@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratewright.model import KEY
 from ratewright.session import run_together
 from ratewright.sources import schemas
 from ratewright.sources.tables import Table
@@ -48,6 +49,18 @@ class RateStore:
         )
         return self
 
+    def write_rates(self, rows: DataFrame, is_update: Column) -> None:
+        """Store materialized rows, of which those that are no update have a new key.
+
+        Only months with an update are rewritten. So the years of history that come with a new
+        series are merely appended.
+        """
+        updates = rows.where(is_update)
+        rewritten = self.rates.month().isin(self.rates.months_of(updates))
+        self.rates.upsert(rows.where(rewritten), KEY, replacing=updates)
+        if not (appended := rows.where(~rewritten)).isEmpty():
+            self.rates.append(appended)
+
     def add_to_quarantine(self, entries: DataFrame) -> None:
         """Append the entries whose id the quarantine does not hold yet."""
         self.quarantine.append(entries.join(self.quarantine.read(), "quarantine_id", "anti"))

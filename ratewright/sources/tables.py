@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ratewright.functions.times import utc_month
+from ratewright.sizing import fits_broadcast
 from ratewright.sources.folders import Folder
 
 _WRITE_NAME = re.compile(r"(?P<number>\d{8})-(?P<mode>replace|patch|append)(-(?P<batch>\d+))?")
@@ -72,9 +73,13 @@ class Table:
         reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
         return reader.parquet(*self.live_folders(months))
 
+    def month(self) -> Column:
+        """The month of this table that a row belongs to, as the text of its first day."""
+        return utc_month(self.monthly_by).cast("string")
+
     def months_of(self, rows: DataFrame) -> list[str]:
         """The months of this table into which `rows` fall."""
-        return rows.agg(F.collect_set(self._month())).first()[0]
+        return rows.agg(F.collect_set(self.month())).first()[0]
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of the table."""
@@ -92,22 +97,32 @@ class Table:
         if not self._has_reached(batch_id):
             self._write(rows, "patch", batch_id)
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], batch_id: int | None = None) -> None:
+    def upsert(
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        batch_id: int | None = None,
+        *,
+        replacing: DataFrame | None = None,
+    ) -> None:
         """Add rows in place of those with the same key, rewriting only the months they are in.
 
-        `rows` is read more than once, so it should be materialized.
+        `rows` is read more than once, so it should be materialized. If it is known which of them
+        have a stored row, passing those as `replacing` makes the join smaller.
         """
         if self._has_reached(batch_id):
             return
         months = self.months_of(rows) if self.monthly_by else None
-        if rows.isEmpty() if months is None else not months:
+        if months == []:
             return
-        others = self.read(months).join(rows, list(key), "anti")
-        merged = others.unionByName(rows.select(others.columns))
-        self._write(merged, "patch" if self.monthly_by else "replace", batch_id)
-
-    def _month(self) -> Column:
-        return utc_month(self.monthly_by).cast("string")
+        stored = self.read(months)
+        rows = rows.select(stored.columns)
+        replaced = (rows if replacing is None else replacing).select(*key)
+        mode = "patch" if self.monthly_by else "replace"
+        if fits_broadcast(replaced):
+            self._write(rows, mode, batch_id, stored.join(F.broadcast(replaced), list(key), "anti"))
+        else:
+            self._write(stored.join(replaced, list(key), "anti").unionByName(rows), mode, batch_id)
 
     def _has_reached(self, batch_id: int | None) -> bool:
         if batch_id is None:
@@ -118,18 +133,22 @@ class Table:
             for write in _newest_first(folder)
         )
 
-    def _write(self, rows: DataFrame, mode: str, batch_id: int | None) -> None:
+    def _write(
+        self, rows: DataFrame, mode: str, batch_id: int | None, in_place: DataFrame | None = None
+    ) -> None:
+        """`in_place` are rows straight from this table's files, which need no new layout."""
         earlier = _newest_first(Folder(self.spark, self.path))
         number = int(earlier[0]["number"]) + 1 if earlier else 1
         name = f"{number:08d}-{mode}" + ("" if batch_id is None else f"-{batch_id}")
+        period = {_PERIOD: self.month()} if self.monthly_by else {}
         if isinstance(self.schema, str):
             rows = rows.to(StructType.fromDDL(self.schema))
-        if self.monthly_by:
+        if period:
             # Unlike repartitioning, rebalancing spreads a large month over many tasks.
-            by_month = rows.withColumn(_PERIOD, self._month()).hint("rebalance", _PERIOD)
-            writer = by_month.write.partitionBy(_PERIOD)
-        else:
-            writer = rows.write
+            rows = rows.withColumns(period).hint("rebalance", _PERIOD)
+        if in_place is not None:
+            rows = rows.unionByName(in_place.withColumns(period))
+        writer = rows.write.partitionBy(*period)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.path}/{name}")
 

@@ -1,6 +1,6 @@
 """The batch jobs as Structured Streaming queries.
 
-None of them drops a row for being late, so none uses an event-time watermark. State that stays small
+None drops a row for being late, so none uses an event-time watermark. State that stays small
 lives in Spark's state store. State that grows with history, such as the ids seen so far, lives in
 tables, of which a batch reads only the part that it needs. All sinks tolerate a replayed batch.
 """

@@ -117,4 +117,5 @@ class FailoverStream:
             lambda: recall(self._calls, "response_id"),
         )
         outcomes = failover.resolve_requests(shortlists, calls, self._max_attempts)
-        self.outcomes.upsert(materialize(outcomes.drop("failures", "error")), ["request_id"], batch_id)
+        decided = materialize(outcomes.drop("failures", "error"))
+        self.outcomes.upsert(decided, ["request_id"], batch_id)

@@ -27,7 +27,7 @@ from ratewright.streaming.runtime import start_stream
 class LoadStream:
     """Loads arrivals into a store as they come, with quarantine and watermarks.
 
-    The outcome does not depend on how arrivals fall into batches. For that, the lookback is measured
+    The outcome does not depend on how arrivals fall into batches. For that, the lookback runs
     from the marks as they stood at the stream's first start, and a key keeps its greatest
     `arrival_seq` whatever the hashes say. `clock` gives each batch its upper time bound.
     """

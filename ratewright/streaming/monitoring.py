@@ -37,7 +37,7 @@ def _one_if(condition: Column) -> Column:
 
 
 class QualityStream:
-    """Keeps `windows`: per provider and hour, the arrivals delivered, repeated, rejected and late."""
+    """Keeps `windows`: arrivals delivered, repeated, rejected and late, per provider and hour."""
 
     _SCHEMA = f"""
         {_WINDOW_SCHEMA}, deliveries bigint, repeats bigint, rejected bigint, late bigint,

@@ -42,7 +42,7 @@ class Replay:
 
 
 def play(start: Callable[..., StreamingQuery], *replays: Replay) -> None:
-    """Run `start(*streams)` over all but the last wave, let it stop, and restart it for the rest."""
+    """Run `start(*streams)` over all but the last wave, let it stop, then restart it."""
     for hold_back in (1, 0):
         for replay in replays:
             replay.land(hold_back)

@@ -118,7 +118,8 @@ def _record(call: dict, layout: str, position: int, time, written: list) -> dict
     needed = ["timestamp", *(PRICES if is_bar else ["close"])]
     needed += [] if written[-1] in (None, "") else ["volume"]
     row["readable"] = all(row[name] is not None for name in needed)
-    return row | {"failure_reason": first_broken_rule(row) if row["readable"] else "unparseable field"}
+    row["failure_reason"] = first_broken_rule(row) if row["readable"] else "unparseable field"
+    return row
 
 
 @cache
@@ -166,7 +167,7 @@ def outcomes(data: Dataset, max_attempts: int = 3, tolerant: bool = False) -> li
         return call["row_count"] > call["invalid_count"] if tolerant else not call["error_category"]
 
     def describe(call: dict) -> str:
-        cause = call["error_category"] if call["transport_error"] is None else call["transport_error"]
+        cause = call["error_category" if call["transport_error"] is None else "transport_error"]
         return "{data_source}: attempt {attempt}: ".format(**call) + cause
 
     results = []

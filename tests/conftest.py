@@ -5,7 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from ratewright.session import BROADCAST_BYTES, SLICE_ROWS, build_session
+from ratewright.session import build_session
+from ratewright.sizing import BROADCAST_BYTES, SLICE_ROWS
 from tests.odd_rows import write_with_odd_rows
 from tests.support import Dataset, settings
 

@@ -105,7 +105,8 @@ def _requests_and_responses(providers: list[dict]) -> tuple[list[dict], list[dic
 
     def respond(row: dict, name: str, body: str | None, **changes) -> None:
         call = {"response_id": _FIRST_ID + len(responses), "data_source": name, "attempt": 1}
-        responses.append(row | call | {"fetched_at": at("2025-12-31T23:00"), "body": body} | changes)
+        answer = {"fetched_at": at("2025-12-31T23:00"), "body": body}
+        responses.append(row | call | answer | changes)
 
     for layout, bodies in _BODIES.items():
         name = next(row["data_source"] for row in providers if row["payload_format"] == layout)
@@ -126,7 +127,8 @@ def _arrivals() -> list[dict]:
         "timestamp_text": "2025-12-01T00:00:00Z",
     }
     flapping = [
-        {"close": 1.1 + number % 7 // 3 / 100, "provider_payload_hash": [None, "a", "b"][number % 3]}
+        {"close": 1.1 + number % 7 // 3 / 100}
+        | {"provider_payload_hash": [None, "a", "b"][number % 3]}
         for number in range(150)
     ]
     rows = [
@@ -188,7 +190,8 @@ def _quarantine() -> list[dict]:
     ]
     entry = {"data_source": "odd_source", "failure_reason": ": a: b"}
     return [
-        entry | {"quarantine_id": _FIRST_ID + n, "payload": text, "quarantined_at": at("2025-11-01")}
+        entry
+        | {"quarantine_id": _FIRST_ID + n, "payload": text, "quarantined_at": at("2025-11-01")}
         for n, text in enumerate(payloads)
     ]
 

@@ -13,7 +13,7 @@ from ratewright.queries.defaults import AS_OF, HISTORY_END
 from ratewright.queries.sql import definition
 from ratewright.sources import schemas
 from tests.brute_force import merkle_root, merkle_siblings, sha256
-from tests.support import assert_rows, at, grouped, rows_of
+from tests.support import assert_rows, at, grouped
 
 
 def with_leaves(rows: list[dict]) -> list[dict]:
@@ -30,7 +30,8 @@ def leaves_of(rows: list[dict]) -> list[str]:
 
 def sealed(rows: list[dict]) -> dict[tuple, dict]:
     return {
-        batch: members[0] | {"record_count": len(members), "merkle_root": merkle_root(leaves_of(members))}
+        batch: members[0]
+        | {"record_count": len(members), "merkle_root": merkle_root(leaves_of(members))}
         for batch, members in grouped(with_leaves(rows), *BATCH).items()
     }
 
@@ -61,16 +62,19 @@ def test_batch_roots(spark, data):
 def test_the_copy_is_verified_batch_by_batch(spark, data):
     hashable = data.sql("""
         FROM fx_rate_replica
-        WHERE data_source || currency_pair IS NOT NULL AND timestamp IS NOT NULL AND isfinite(close)""")
+        WHERE data_source || currency_pair IS NOT NULL AND timestamp IS NOT NULL
+            AND isfinite(close)""")
     sides = {"sealed": sealed(data.rows("rates")), "found": sealed(hashable)}
     expected = []
     for batch in sides["sealed"].keys() | sides["found"].keys():
         row, seals = dict(zip(BATCH, batch)), []
         for side, proofs in sides.items():
-            seals.append([proofs.get(batch, {}).get(name) for name in ("record_count", "merkle_root")])
+            proof = proofs.get(batch, {})
+            seals.append([proof.get("record_count"), proof.get("merkle_root")])
             row[f"{side}_count"], row[f"{side}_root"] = seals[-1]
         absent = "missing" if not row["found_count"] else "new" if not row["sealed_count"] else None
-        expected.append(row | {"status": absent or ("intact" if seals[0] == seals[1] else "changed")})
+        compared = "intact" if seals[0] == seals[1] else "changed"
+        expected.append(row | {"status": absent or compared})
     assert_rows(lineage.verify_batches(spark, data.path), expected)
 
 

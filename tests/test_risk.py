@@ -38,7 +38,8 @@ def test_robust_moments_clip_until_nothing_is_left_to_clip(spark, data):
             history.append([value for value in history[-1] if abs(value - mu) <= 4 * sigma + 1e-12])
         if len(members) >= 4:
             counts = {"kept": len(history[-1]), "dropped": len(members) - len(history[-1])}
-            expected.append(members[0] | counts | {"rounds": len(history) - 2, "mu": mu, "sigma": sigma})
+            fit = {"rounds": len(history) - 2, "mu": mu, "sigma": sigma}
+            expected.append(members[0] | counts | fit)
     assert max(row["rounds"] for row in expected) > 1
     assert_rows(risk.robust_return_moments(spark, data.path), expected)
 
@@ -155,7 +156,8 @@ def test_macro_scenarios_cover_every_series_and_widen_with_stress(spark, data):
     assert {len(cases) for cases in grouped(rows, *SERIES).values()} == {len(macro.SHOCKS)}
 
     widths = {
-        (row["scenario"], row["regime"]): math.log(row["p95"] / row["p05"]) / row["usual_volatility"]
+        (row["scenario"], row["regime"]): math.log(row["p95"] / row["p05"])
+        / row["usual_volatility"]
         for row in rows
         if row["regime"]
     }
@@ -177,7 +179,7 @@ def test_macro_scenarios_recover_a_planted_policy_response(spark):
         level += noise.normal(0, 0.001)
         rows.append(("s", "EUR/USD", start + timedelta(days=day), math.exp(level)))
 
-    frames = spark.createDataFrame(rows, CLOSES), spark.createDataFrame(policy, schemas.POLICY_RATES)
+    frames = map(spark.createDataFrame, (rows, policy), (CLOSES, schemas.POLICY_RATES))
     cases = {row.scenario: row for row in macro.macro_regime_scenarios(*frames).collect()}
     assert cases["base tightens"].jump == pytest.approx(0.02, abs=0.002)
     assert cases["baseline"].carry == pytest.approx(-(rate - 1) / 100 * 30 / 365.25)
