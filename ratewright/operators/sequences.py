@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ratewright.model import SERIES
+from ratewright.operators.relational import settled
 from ratewright.sizing import slice_rows
 from ratewright.sources.folders import materialize
 
@@ -30,6 +31,7 @@ _SLICES_WORTH_CUTTING = 4
 _GROUP = "_group"
 _CUTS = "_cuts"
 _IS_CUT = "_is_cut"
+_REPEATS = "_repeats"
 _SLICE = "_slice"
 _BORROWED = "_borrowed"
 _CARRY = "_carry"
@@ -97,16 +99,14 @@ class Sequences:
         if whole.max_rows <= _SLICES_WORTH_CUTTING * size:
             return whole
         cuts = materialize(whole._sample_cuts(size))
-        most_cuts, cuts_repeat = cuts.agg(
-            F.max(F.size(_CUTS)), F.bool_or(F.size(F.array_distinct(_CUTS)) < F.size(_CUTS))
-        ).first()
+        most_cuts, cuts_repeat = cuts.agg(F.max(F.size(_CUTS)), F.bool_or(_REPEATS)).first()
         if most_cuts is None:
             return whole
         if ties and (reach or cuts_repeat):
             # A cut can only separate equal rows once each has an identity that survives a retry.
             named = materialize(rows.withColumn(_COPY, F.monotonically_increasing_id()))
             return cls.of(named, keys, [*order, _COPY], reach=reach, max_rows=whole.max_rows)
-        return whole._cut_at(cuts, most_cuts)
+        return whole._cut_at(cuts.drop(_REPEATS), most_cuts)
 
     def with_columns(self, **columns: Column) -> Sequences:
         """Add columns computed from the row alone."""
@@ -169,13 +169,17 @@ class Sequences:
         """
         step = max(self.reach + 1, min(_SAMPLES_PER_SLICE, size))
         sample = self.rows.select(*self.keys, *self.order).sample(min(1.0, step / size), seed=0)
-        rank = F.row_number().over(Window.partitionBy(*self.keys).orderBy(*self.order))
+        place, in_order = F.struct(*self.order), self._window()
+        marks = {
+            _IS_CUT: F.row_number().over(in_order) % step == 0,
+            _REPEATS: place.eqNullSafe(F.lag(place, step).over(in_order)),
+        }
         return (
-            sample.withColumn(_IS_CUT, rank % step == 0)
+            sample.withColumns(marks)
             .where(_IS_CUT)
             .groupBy(*self.keys)
-            .agg(F.sort_array(F.collect_list(F.struct(*self.order))).alias(_CUTS))
-            .select(F.struct(*self.keys).alias(_GROUP), _CUTS)
+            .agg(F.collect_list(place).alias(_CUTS), F.bool_or(_REPEATS).alias(_REPEATS))
+            .select(F.struct(*self.keys).alias(_GROUP), F.sort_array(_CUTS).alias(_CUTS), _REPEATS)
         )
 
     def _cut_at(self, cuts: DataFrame, most_cuts: int) -> Sequences:
@@ -186,7 +190,8 @@ class Sequences:
             further = F.col(_SLICE) + 2**bit
             reached = F.try_element_at(_CUTS, further) <= F.struct(*self.order)
             rows = rows.withColumn(_SLICE, F.when(reached, further).otherwise(F.col(_SLICE)))
-        return replace(self, rows=rows.drop(_GROUP, _CUTS), is_sliced=True)
+        # Unless it is settled, the optimizer unfolds the search, which triples with every step.
+        return replace(self, rows=settled(rows.drop(_GROUP, _CUTS), _SLICE), is_sliced=True)
 
     def _window(self, backwards: bool = False) -> WindowSpec:
         partition = [*self.keys, _IS_CUT, _SLICE] if self.is_sliced else self.keys
