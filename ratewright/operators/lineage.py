@@ -14,6 +14,7 @@ from ratewright.functions.numbers import is_finite
 from ratewright.functions.times import utc_month
 from ratewright.model import KEY, SERIES, Run
 from ratewright.operators import merkle
+from ratewright.operators.relational import lookup
 from ratewright.operators.sequences import Sequences
 
 BATCH = [*SERIES, "month"]
@@ -77,6 +78,26 @@ def inclusion_proofs(rates: DataFrame, wanted: Column) -> DataFrame:
     )
 
 
+def verify_inclusion(copy: DataFrame, proofs: DataFrame) -> DataFrame:
+    """Check single records of a copy against their materialized inclusion proofs.
+
+    A record is 'proven' when every row that the copy has for it leads to the sealed root. Nothing
+    else of its batch is needed, so damage elsewhere in the batch does not count against it.
+    """
+    rows = lookup(copy.select(*KEY, "close"), proofs.select(KEY), KEY, "semi")
+    versions = rows.groupBy(KEY).agg(
+        F.count("*").alias("copies"),
+        F.min(record_leaf()).alias("least_leaf"),
+        F.max(record_leaf()).alias("greatest_leaf"),
+    )
+    reached = merkle.root_from_proof(F.col("least_leaf"), F.col("position"), F.col("siblings"))
+    holds = (F.col("least_leaf") == F.col("greatest_leaf")) & (reached == F.col("merkle_root"))
+    status = F.when(F.isnull("copies"), "missing").when(holds, "proven").otherwise("altered")
+    return proofs.join(versions, KEY, "left").select(
+        *KEY, F.coalesce("copies", F.lit(0)).alias("copies"), "merkle_root", status.alias("status")
+    )
+
+
 def anchor_digests(proofs: DataFrame) -> DataFrame:
     """One digest per month over its batch roots. It can be published without revealing a rate."""
     digests = merkle.roots(Sequences.of(proofs, ["month"], SERIES), F.col("merkle_root"))

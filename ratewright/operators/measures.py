@@ -6,7 +6,8 @@ whatever the gap. Two providers' rates for one pair are different series and nev
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -14,10 +15,10 @@ from pyspark.sql import functions as F
 from ratewright.functions.numbers import is_usable_rate, log_change, relative_change
 from ratewright.functions.rules import is_bar
 from ratewright.functions.times import midnight, utc_month, utc_week
-from ratewright.model import KEY, RECORD, SERIES
+from ratewright.model import KEY, SERIES
 from ratewright.operators.relational import last_rows, lookup
 from ratewright.operators.rolling import with_means, with_moments
-from ratewright.operators.sequences import Fold, Sequences, max_of
+from ratewright.operators.sequences import Sequences, max_of
 from ratewright.sources.folders import materialize
 
 AVERAGE_LENGTHS = (7, 30, 90)
@@ -30,6 +31,11 @@ ROLLING = [VOLATILITY, *AVERAGES, "rolling_sample_count"]
 PERFORMANCE = [*KEY, "close", *RETURNS]
 TRENDS = [*KEY, "source_kind", "close", "intraday_spread_pct", *ROLLING]
 
+_PERIODS = {"weekly_return": utc_week, "monthly_return": utc_month}
+_LONGEST = max(AVERAGE_LENGTHS)
+# How many earlier rows the rolling measures of one row depend on.
+_REACH = max(_LONGEST - 1, VOLATILITY_LENGTH)
+
 
 def simple_return(window: WindowSpec) -> Column:
     """The close over the previous close, minus one."""
@@ -75,59 +81,76 @@ def log_returns(rates: DataFrame) -> DataFrame:
     )
 
 
-def series_measures(
-    rates: DataFrame,
-    average_lengths: Sequence[int] = AVERAGE_LENGTHS,
-    volatility_length: int = VOLATILITY_LENGTH,
-) -> DataFrame:
-    """Add every per-observation measure, with one shuffle and one sort.
+def weekly_returns(rates: DataFrame) -> DataFrame:
+    """Add `weekly_return` over the first close of the UTC week, so that each week starts at 0."""
+    return _period_returns(Sequences.of(rates), weekly_return=utc_week).to_frame()
 
-    Select the ones you need; Spark does not compute the others.
 
-    * `daily_return`, and `weekly_return` and `monthly_return` over the first close of the UTC
-      calendar period, so that each period starts at 0.
-    * `rolling_<n>_observation_volatility`: the sample deviation of returns, not annualised.
-    * `ma_<n>` for each length, over as many rows as exist, and `rolling_sample_count`, the number
-      of rows behind the longest of them.
-    """
-    longest = max(average_lengths)
+def monthly_returns(rates: DataFrame) -> DataFrame:
+    """Add `monthly_return` over the first close of the UTC month."""
+    return _period_returns(Sequences.of(rates), monthly_return=utc_month).to_frame()
 
-    def add_rolling(rows: DataFrame, window: WindowSpec) -> DataFrame:
-        sample_count = F.least(F.row_number().over(window), F.lit(longest)).cast("long")
-        rows = rows.withColumn("rolling_sample_count", sample_count)
-        rows = with_means(rows, window, "close", {f"ma_{n}": n for n in average_lengths})
-        name = f"rolling_{volatility_length}_observation_volatility"
-        return with_volatility(rows, window, name, volatility_length)
 
-    return (
-        Sequences.of(rates, reach=max(longest - 1, volatility_length))
-        .nearby(add_rolling)
-        .running(
-            weekly_return=_period_opening(utc_week("timestamp")),
-            monthly_return=_period_opening(utc_month("timestamp")),
-        )
-        .with_columns(
-            weekly_return=relative_change("close", "weekly_return.close"),
-            monthly_return=relative_change("close", "monthly_return.close"),
-        )
-        .to_frame()
-    )
+def rolling_volatility(rates: DataFrame, length: int = VOLATILITY_LENGTH) -> DataFrame:
+    """Add `daily_return` and `rolling_<length>_observation_volatility`, which is not annualised."""
+    name = f"rolling_{length}_observation_volatility"
+    compute = partial(with_volatility, name=name, length=length)
+    return Sequences.of(rates, reach=length).nearby(compute).to_frame()
+
+
+def moving_averages(rates: DataFrame, lengths: Sequence[int] = AVERAGE_LENGTHS) -> DataFrame:
+    """Add `ma_<n>` for each length: the mean close of the last n rows, or of as many as exist."""
+    compute = partial(_add_averages, lengths=lengths)
+    return Sequences.of(rates, reach=max(lengths) - 1).nearby(compute).to_frame()
 
 
-def _period_opening(period: Column) -> Fold:
-    """The earliest row of the latest period so far."""
-    return max_of(F.struct(period, -F.unix_micros("timestamp"), "close"))
+def rolling_sample_count(rates: DataFrame, length: int = _LONGEST) -> DataFrame:
+    """Add `rolling_sample_count`, the number of rows that a frame of `length` really holds."""
+    compute = partial(_add_sample_count, length=length)
+    return Sequences.of(rates, reach=length - 1).nearby(compute).to_frame()
 
 
 def currency_performance(rates: DataFrame) -> DataFrame:
     """The performance mart: each observation's return and its week and month to date."""
-    return series_measures(rates).select(PERFORMANCE)
+    series = Sequences.of(rates, reach=1).nearby(_add_daily_return)
+    return _period_returns(series, **_PERIODS).to_frame().select(PERFORMANCE)
 
 
 def volatility_trends(rates: DataFrame) -> DataFrame:
     """The volatility and trend mart: spread, rolling volatility and moving averages."""
-    narrow = intraday_spread(rates.select(RECORD)).drop("open", "high", "low", "volume")
-    return series_measures(narrow).select(TRENDS)
+    return _rolling_measures(intraday_spread(rates)).to_frame().select(TRENDS)
+
+
+def series_measures(rates: DataFrame) -> DataFrame:
+    """Add the returns and rolling measures of both marts, with one shuffle and one sort."""
+    return _period_returns(_rolling_measures(rates), **_PERIODS).to_frame()
+
+
+def _add_averages(rows: DataFrame, window: WindowSpec, lengths: Sequence[int]) -> DataFrame:
+    return with_means(rows, window, "close", {f"ma_{length}": length for length in lengths})
+
+
+def _add_sample_count(rows: DataFrame, window: WindowSpec, length: int) -> DataFrame:
+    count = F.least(F.row_number().over(window), F.lit(length))
+    return rows.withColumn("rolling_sample_count", count.cast("long"))
+
+
+def _rolling_measures(rates: DataFrame) -> Sequences:
+    def compute(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        counted = _add_sample_count(rows, window, _LONGEST)
+        return with_volatility(_add_averages(counted, window, AVERAGE_LENGTHS), window, VOLATILITY)
+
+    return Sequences.of(rates, reach=_REACH).nearby(compute)
+
+
+def _period_returns(series: Sequences, **periods: Callable[[str], Column]) -> Sequences:
+    """A period's opening row is, of the rows so far, the earliest in the latest period."""
+    openings = {
+        name: max_of(F.struct(period("timestamp"), -F.unix_micros("timestamp"), "close"))
+        for name, period in periods.items()
+    }
+    returns = {name: relative_change("close", f"{name}.close") for name in periods}
+    return series.running(**openings).with_columns(**returns)
 
 
 def _revision_context(history: DataFrame, changed: DataFrame) -> DataFrame:
@@ -141,7 +164,7 @@ def _revision_context(history: DataFrame, changed: DataFrame) -> DataFrame:
     touched = lookup(history, starts, SERIES, "inner")
     period_start = midnight(F.least(utc_week("revise_from"), utc_month("revise_from")))
     is_older = F.col("timestamp") < period_start
-    lead_in = last_rows(touched.where(is_older), SERIES, ["timestamp"], max(AVERAGE_LENGTHS))
+    lead_in = last_rows(touched.where(is_older), SERIES, ["timestamp"], _REACH)
     return touched.where(~is_older).unionByName(lead_in)
 
 

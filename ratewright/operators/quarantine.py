@@ -75,17 +75,17 @@ def quarantine_backlog(quarantine: DataFrame, rates: DataFrame) -> DataFrame:
 
 
 def revalidate(quarantine: DataFrame, rates: DataFrame) -> DataFrame:
-    """Judge every entry's payload by today's rules, reading times without a zone as UTC.
+    """Check every entry's payload by today's rules, reading times without a zone as UTC.
 
     Adds the canonical record and a `status`. Of the valid entries for a key that is not stored,
     the one with the greatest id is 'released'.
     """
-    judged = materialize(
+    checked = materialize(
         validate_arrivals(_read_payloads(quarantine)).select(
             "quarantine_id", "has_payload", *KEY, *CONTENT, "failure_reason"
         )
     )
-    valid = judged.where(is_valid())
+    valid = checked.where(is_valid())
     stored = matching(rates, valid, KEY).select(*KEY, F.lit(True).alias("is_stored"))
     keys = valid.groupBy(KEY).agg(F.max("quarantine_id").alias("last_id")).join(stored, KEY, "left")
     status = (
@@ -95,7 +95,7 @@ def revalidate(quarantine: DataFrame, rates: DataFrame) -> DataFrame:
         .when(F.col("quarantine_id") < F.col("last_id"), "superseded")
         .otherwise("released")
     )
-    return lookup(judged, materialize(keys), KEY).select(
+    return lookup(checked, materialize(keys), KEY).select(
         "quarantine_id",
         *KEY,
         *CONTENT,

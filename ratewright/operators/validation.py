@@ -62,8 +62,8 @@ def normalize_pairs(records: DataFrame) -> DataFrame:
 
 def validate_records(records: DataFrame) -> DataFrame:
     """Normalise canonical records and add `failure_reason`, which is null for valid ones."""
-    judged = normalize_pairs(records).withColumn("failure_reason", failure_reason())
-    return settled(judged, "currency_pair", "timestamp", "failure_reason")
+    checked = normalize_pairs(records).withColumn("failure_reason", failure_reason())
+    return settled(checked, "currency_pair", "timestamp", "failure_reason")
 
 
 def validate_arrivals(arrivals: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.functions.pairs import pair_of
-from ratewright.functions.times import shifted
+from ratewright.functions.times import midnight, shifted, utc_month
 from ratewright.model import DEFAULT_LOOKBACK, KEY, SERIES, Run
 from ratewright.operators.relational import lookup
 from ratewright.operators.sequences import Sequences, max_of, min_of, sum_of
@@ -129,15 +129,23 @@ def stored_since(
     questions = lookup(listed, registry, ["data_source"], "inner").select(
         *SERIES, bound.alias("timestamp"), F.lit(False).alias("is_stored"), "request_id"
     )
-    stored = rates.select(*KEY, F.lit(True).alias("is_stored"))
+    # No bound divides the other months, so their rows can be counted before the shuffle.
+    month = utc_month("timestamp")
+    divided = questions.agg(F.collect_set(month)).first()[0]
+    place = F.when(month.isin(divided), F.col("timestamp")).otherwise(midnight(month))
+    stored = rates.groupBy(*SERIES, place.alias("timestamp")).agg(
+        F.lit(True).alias("is_stored"),
+        F.count("*").alias("row_count"),
+        F.min("timestamp").alias("first_timestamp"),
+        F.max("timestamp").alias("last_timestamp"),
+    )
 
     # A missing bound sorts first, and a bound sorts before a row stored at the same instant.
-    timeline = questions.unionByName(stored, allowMissingColumns=True)
-    stored_time = F.when(F.col("is_stored"), F.col("timestamp"))
+    timeline = materialize(questions.unionByName(stored, allowMissingColumns=True))
     answers = Sequences.of(timeline, SERIES, ["timestamp", "is_stored", "request_id"]).later(
-        row_count=sum_of(F.col("is_stored").cast("long")),
-        first_timestamp=min_of(stored_time),
-        last_timestamp=max_of(stored_time),
+        row_count=sum_of("row_count"),
+        first_timestamp=min_of("first_timestamp"),
+        last_timestamp=max_of("last_timestamp"),
     )
     return (
         answers.to_frame()

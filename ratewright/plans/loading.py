@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ratewright.functions.hashing import content_hash
 from ratewright.functions.times import utc_date
-from ratewright.model import DEFAULT_LOOKBACK, Run
+from ratewright.model import DEFAULT_LOOKBACK, KEY, Run
 from ratewright.operators import daily_loads, monitoring
 from ratewright.operators.merging import BY_CONTENT, BY_SENDER_HASH, MergeRule, plan_changes
 from ratewright.operators.quarantine import rejected_arrivals, rejected_records
@@ -50,10 +50,18 @@ class Load:
 def load_arrivals(
     store: RateStore, arrivals: DataFrame, run: Run, lookback: timedelta = DEFAULT_LOOKBACK
 ) -> Load:
-    """Validate, quarantine and merge arrivals within the lookback, then advance the watermarks."""
+    """Validate, quarantine and merge arrivals within the lookback, then advance the watermarks.
+
+    What became of the arrivals, those skipped as too late included, goes to `load_metrics`.
+    """
     load = persist_arrivals(store, arrivals, store.watermarks.read(), run, lookback)
-    commit_watermarks(store, propose_watermarks(load.changes, run))
-    _log.info("run %s skipped %d valid arrivals outside the lookback", run.id, load.skipped())
+    *_, skipped = run_together(
+        store.spark,
+        lambda: commit_watermarks(store, propose_watermarks(load.changes, run)),
+        lambda: _record_once(load.metrics(), f"{store.folder}/load_metrics", run),
+        load.skipped,
+    )
+    _log.info("run %s skipped %d valid arrivals outside the lookback", run.id, skipped)
     return load
 
 
@@ -86,7 +94,8 @@ def merge_records(
     stored = store.rates.read(store.rates.months_of(records))
     changes = materialize(plan_changes(records, stored, run.time, rule))
     action = F.col("action")
-    store.write_rates(changes.where(action != "unchanged"), is_update=action == "updated")
+    written, updated = changes.where(action != "unchanged"), changes.where(action == "updated")
+    store.rates.upsert(written, KEY, replaced=updated)
     return changes
 
 
@@ -145,7 +154,7 @@ def _record_once(report: DataFrame, path: str, run: Run) -> None:
     """Append a run's report to a log, unless an earlier execution of that run did."""
     report = report.withColumn("load_run_id", F.lit(run.id))
     log = Table(report.sparkSession, path, report.schema)
-    if log.read().where(F.col("load_run_id") == run.id).isEmpty():
+    if not log.exists() or log.read().where(F.col("load_run_id") == run.id).isEmpty():
         log.append(report)
 
 
@@ -176,7 +185,7 @@ def catch_up(
     )
     stored = store.rates.read(store.rates.months_of(kept))
     writes = materialize(daily_loads.final_writes(kept, stored))
-    store.write_rates(writes, is_update=F.col("was_stored"))
+    store.rates.upsert(writes, KEY, replaced=writes.where("was_stored"))
     commit_watermarks(store, daily_loads.final_watermarks(kept))
     store.loaded_days.append(validated.select("load_date").distinct())
     return writes

@@ -13,6 +13,7 @@ from ratewright.plans.ledger import open_ledger, seal
 from ratewright.plans.loading import load_arrivals
 from ratewright.queries.defaults import AS_OF, HISTORY_END, RUN, output_folder
 from ratewright.session import run_together
+from ratewright.sources.folders import materialize
 from ratewright.sources.inputs import Inputs
 from ratewright.sources.store import RateStore
 from ratewright.sources.tables import publish
@@ -53,6 +54,12 @@ def inclusion_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineage.inclusion_proofs(Inputs(spark, data_dir).rates(), was_corrected)
 
 
+def verify_inclusion_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the warehouse's copy of each corrected record can be proved from its proof alone."""
+    proofs = materialize(inclusion_proofs(spark, data_dir))
+    return lineage.verify_inclusion(Inputs(spark, data_dir).replica(), proofs)
+
+
 def dataset_version_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     """One root that identifies the exact version of each provider's whole history."""
     return lineage.dataset_version_roots(Inputs(spark, data_dir).rates())

@@ -22,8 +22,8 @@ def stage_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.stage_rates(Inputs(spark, data_dir).rates())
 
 
-def _measured(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
-    return measures.series_measures(stage_rates(spark, data_dir)).select(*KEY, "close", *names)
+def _closes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stage_rates(spark, data_dir).select(*KEY, "close")
 
 
 def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,27 +33,27 @@ def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every observation's return over the first close of its week, which starts on Monday."""
-    return _measured(spark, data_dir, "weekly_return")
+    return measures.weekly_returns(_closes(spark, data_dir))
 
 
 def monthly_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every observation's return over the first close of its month."""
-    return _measured(spark, data_dir, "monthly_return")
+    return measures.monthly_returns(_closes(spark, data_dir))
 
 
 def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sample deviation of the last 30 returns at every observation."""
-    return _measured(spark, data_dir, measures.VOLATILITY)
+    return measures.rolling_volatility(_closes(spark, data_dir)).drop("daily_return")
 
 
 def moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean of the last 7, 30 and 90 closes at every observation."""
-    return _measured(spark, data_dir, *measures.AVERAGES)
+    return measures.moving_averages(_closes(spark, data_dir))
 
 
 def rolling_sample_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows stand behind each 90-observation average, which exposes partial windows."""
-    return _measured(spark, data_dir, "rolling_sample_count")
+    return measures.rolling_sample_count(_closes(spark, data_dir))
 
 
 def intraday_spread(spark: SparkSession, data_dir: str) -> DataFrame:

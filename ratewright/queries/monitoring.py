@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.model import DEFAULT_LOOKBACK, KEY
 from ratewright.operators import call_log, decoding, monitoring, watermarks
-from ratewright.operators.merging import plan_changes
+from ratewright.operators.merging import BY_CONTENT, plan_changes
 from ratewright.operators.validation import distinct_arrivals, valid_arrivals, validate_arrivals
-from ratewright.plans.extraction import request_outcomes
+from ratewright.plans.extraction import extract, request_outcomes
 from ratewright.queries.defaults import AS_OF
 from ratewright.sources.folders import materialize
 from ratewright.sources.inputs import Inputs
@@ -55,6 +55,23 @@ def load_run_metrics(
     return monitoring.load_metrics(screened, changes)
 
 
+def run_metrics(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: datetime = AS_OF,
+    lookback: timedelta = DEFAULT_LOOKBACK,
+) -> DataFrame:
+    """A dry run of the ingestion: each run's calls, and what its records would do to the table."""
+    inputs = Inputs(spark, data_dir)
+    logs = inputs.requests(), inputs.responses()
+    extraction = extract(*logs, inputs.providers(), tolerate_invalid=True)
+    screened = watermarks.screen(extraction.records, inputs.watermarks(), as_of, lookback)
+    screened = materialize(screened)
+    changes = plan_changes(screened.where(watermarks.is_kept()), inputs.rates(), as_of, BY_CONTENT)
+    return monitoring.ingestion_metrics(extraction.calls, screened, changes)
+
+
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each provider's records every candidate lookback would miss."""
     inputs = Inputs(spark, data_dir)

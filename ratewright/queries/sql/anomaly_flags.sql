@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT
         data_source, currency_pair, timestamp, close, daily_return,
         avg(daily_return) OVER earlier AS prior_mean,
@@ -10,5 +10,5 @@ WITH judged AS (
     QUALIFY count(daily_return) OVER earlier = 30
 )
 SELECT *, (daily_return - prior_mean) / prior_volatility AS z_score
-FROM judged
+FROM checked
 WHERE prior_volatility > 1e-6 AND abs(z_score) > 4

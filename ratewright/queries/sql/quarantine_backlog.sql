@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT
         q.*,
         CASE
@@ -19,5 +19,5 @@ SELECT
     count(*) FILTER (state = 'resolved') AS resolved,
     count(*) FILTER (state = 'unresolved') AS unresolved,
     min(quarantined_at) FILTER (state = 'unresolved') AS oldest_unresolved_at
-FROM judged
+FROM checked
 GROUP BY ALL

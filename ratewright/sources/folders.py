@@ -4,9 +4,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 class Folder:
     """A folder reached through Hadoop's file system API: local, HDFS or an object store."""
@@ -33,17 +38,47 @@ class Folder:
         """Make the folder or a subfolder."""
         self._files.mkdirs(self._new_path(self._path, subfolder))
 
-    def _remove_on_exit(self) -> None:
+
+class _ScratchFolder(Folder):
+    """A folder with a new, unique name. It is the only kind that this library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str) -> None:
+        self.path = f"{parent}/{purpose}-{uuid.uuid4().hex}"
+        super().__init__(spark, self.path)
+        self.create()
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+
+    def remove_on_exit(self) -> None:
         self._files.deleteOnExit(self._path)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder under `spark.checkpoint.dir` that lasts until the application ends."""
-    path = f"{_shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
-    folder = Folder(spark, path)
-    folder.create()
-    folder._remove_on_exit()
-    return path
+    """Make a new folder under `spark.checkpoint.dir`.
+
+    It lasts until the enclosing `scratch_scope` ends, or else until the application does.
+    """
+    scope = _scope.get()
+    folder = _ScratchFolder(spark, scope or _shared_root(spark), purpose)
+    if not scope:
+        folder.remove_on_exit()
+    return folder.path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free, on leaving, the scratch space taken inside, as a long-lived job must.
+
+    DataFrames that were materialized inside can no longer be read afterwards.
+    """
+    folder = _ScratchFolder(spark, _shared_root(spark), "scope")
+    token = _scope.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.remove()
 
 
 def _shared_root(spark: SparkSession) -> str:

@@ -2,11 +2,12 @@
 
 Overwriting Parquet in place loses rows when a job dies half way, and cannot read the rows that it
 replaces. So every write goes to a new numbered subfolder, which counts once Spark has put its
-`_SUCCESS` marker there:
+`_SUCCESS` marker there. Whatever is marked `whole` hides what came before it:
 
-    rates/00000001-replace/period=2025-10-01/
-    rates/00000001-replace/period=2025-11-01/    (hidden by the next write)
-    rates/00000002-patch/period=2025-11-01/
+    rates/00000001-whole/period=2025-10-01/
+    rates/00000001-whole/period=2025-11-01/           hidden by the next write
+    rates/00000002-part/period=2025-10-01/            more rows for October
+    rates/00000002-part/period=2025-11-01-whole/      all of November
 
 A table has one writer at a time. Hidden folders stay until a retention job removes them.
 """
@@ -17,15 +18,16 @@ import re
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ratewright.functions.times import utc_month
 from ratewright.sizing import fits_broadcast
-from ratewright.sources.folders import Folder
+from ratewright.sources.folders import Folder, materialize
 
-_WRITE_NAME = re.compile(r"(?P<number>\d{8})-(?P<mode>replace|patch|append)(-(?P<batch>\d+))?")
+_WHOLE, _PART = "-whole", "-part"
+_WRITE_NAME = re.compile(rf"(?P<number>\d{{8}})(?P<extent>{_WHOLE}|{_PART})(-(?P<batch>\d+))?")
 _COMPLETE = "_SUCCESS"
 _PERIOD = "period"
 
@@ -34,8 +36,8 @@ _PERIOD = "period"
 class Table:
     """A table at `path`, split into UTC months of the column `monthly_by` if one is named.
 
-    Writes take an optional `batch_id`, which must grow from write to write. A write whose id the
-    table has already reached is skipped, which makes it an exactly-once streaming sink.
+    Writes that could not safely be repeated take a `batch_id`, which must grow from write to write.
+    One that the table has already reached is skipped, which makes it an exactly-once sink.
     """
 
     spark: SparkSession
@@ -51,21 +53,22 @@ class Table:
     def live_folders(self, months: Collection[str] | None = None) -> list[str]:
         """The plain Parquet folders that hold the current rows, optionally of some months only."""
         folder = Folder(self.spark, self.path)
-        wanted = None if months is None else {f"{_PERIOD}={month}" for month in months}
-        live: list[str] = []
-        patched: set[str] = set()
+        live, finished = [], set()
         for write in _newest_first(folder):
             names = folder.names(write.string)
             if _COMPLETE not in names:
                 continue
-            periods = {name for name in names if name.startswith(f"{_PERIOD}=")}
-            visible = (periods if wanted is None else periods & wanted) - patched
-            location = f"{self.path}/{write.string}"
-            live += [f"{location}/{name}" for name in sorted(visible)] if periods else [location]
-            if write["mode"] == "replace":
+            periods = [name for name in names if name.startswith(f"{_PERIOD}=")]
+            if not periods:
+                live.append(f"{self.path}/{write.string}")
+            for name in periods:
+                month = name.removeprefix(f"{_PERIOD}=").removesuffix(_WHOLE)
+                if month not in finished and (months is None or month in months):
+                    live.append(f"{self.path}/{write.string}/{name}")
+                if name.endswith(_WHOLE):
+                    finished.add(month)
+            if write["extent"] == _WHOLE:
                 break
-            if write["mode"] == "patch":
-                patched |= periods
         return live
 
     def read(self, months: Collection[str] | None = None) -> DataFrame:
@@ -73,84 +76,77 @@ class Table:
         reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
         return reader.parquet(*self.live_folders(months))
 
-    def month(self) -> Column:
-        """The month of this table that a row belongs to, as the text of its first day."""
-        return utc_month(self.monthly_by).cast("string")
-
     def months_of(self, rows: DataFrame) -> list[str]:
-        """The months of this table into which `rows` fall."""
-        return rows.agg(F.collect_set(self.month())).first()[0]
+        """The months of this table into which `rows` fall, as the text of their first day."""
+        return rows.agg(F.collect_set(utc_month(self.monthly_by)).cast("array<string>")).first()[0]
 
     def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the whole content of the table."""
-        self._write(rows, "replace", None)
+        """Make `rows` the whole content of the table. `replace(read())` compacts it."""
+        self._write(self._laid_out(rows), _WHOLE)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows."""
-        if not self._has_reached(batch_id):
-            self._write(rows, "append", batch_id)
+        self._write(self._laid_out(rows), _PART, batch_id)
 
-    def replace_months(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Make `rows` the whole content of the months that they fall in."""
-        if not self.monthly_by:
-            raise ValueError(f"{self.path} is not split into months")
-        if not self._has_reached(batch_id):
-            self._write(rows, "patch", batch_id)
+    def replace_months(
+        self, rows: DataFrame, months: Sequence[str], batch_id: int | None = None
+    ) -> None:
+        """Make `rows` the whole content of `months`, each of which they must have a row for."""
+        self._write(self._laid_out(rows, months), _PART, batch_id)
 
     def upsert(
-        self,
-        rows: DataFrame,
-        key: Sequence[str],
-        batch_id: int | None = None,
-        *,
-        replacing: DataFrame | None = None,
+        self, rows: DataFrame, key: Sequence[str], replaced: DataFrame | None = None
     ) -> None:
-        """Add rows in place of those with the same key, rewriting only the months they are in.
+        """Add materialized rows in place of the stored rows with the same key and month.
 
-        `rows` is read more than once, so it should be materialized. If it is known which of them
-        have a stored row, passing those as `replacing` makes the join smaller.
+        Only months in which a row is replaced are rewritten; to the others the rows are appended.
+        A caller that knows which stored rows are `replaced` saves the search for them.
         """
-        if self._has_reached(batch_id):
+        key = list(key)
+        if not self.monthly_by:
+            others = self.read().join(rows, key, "anti")
+            self.replace(others.unionByName(rows.select(others.columns)))
             return
-        months = self.months_of(rows) if self.monthly_by else None
-        if months == []:
+        if replaced is None:
+            found = self.read(self.months_of(rows)).join(rows, key, "semi")
+            replaced = materialize(found.select(*dict.fromkeys([*key, self.monthly_by])))
+
+        months, keys = self.months_of(replaced), replaced.select(key)
+        if not months and rows.isEmpty():
             return
         stored = self.read(months)
         rows = rows.select(stored.columns)
-        replaced = (rows if replacing is None else replacing).select(*key)
-        mode = "patch" if self.monthly_by else "replace"
-        if fits_broadcast(replaced):
-            self._write(rows, mode, batch_id, stored.join(F.broadcast(replaced), list(key), "anti"))
+        if fits_broadcast(keys):
+            # The stored rows are laid out by month already, so they need no shuffle at all.
+            others = self._with_period(stored.join(F.broadcast(keys), key, "anti"), months)
+            self._write(self._laid_out(rows, months).unionByName(others), _PART)
         else:
-            self._write(stored.join(replaced, list(key), "anti").unionByName(rows), mode, batch_id)
+            self.replace_months(rows.unionByName(stored.join(keys, key, "anti")), months)
 
-    def _has_reached(self, batch_id: int | None) -> bool:
-        if batch_id is None:
-            return False
-        folder = Folder(self.spark, self.path)
-        return any(
-            int(write["batch"] or -1) >= batch_id and _COMPLETE in folder.names(write.string)
-            for write in _newest_first(folder)
-        )
+    def _with_period(self, rows: DataFrame, whole_months: Sequence[str]) -> DataFrame:
+        month = utc_month(self.monthly_by).cast("string")
+        extent = F.when(month.isin(list(whole_months)), _WHOLE).otherwise("")
+        return rows.withColumn(_PERIOD, F.concat(month, extent))
 
-    def _write(
-        self, rows: DataFrame, mode: str, batch_id: int | None, in_place: DataFrame | None = None
-    ) -> None:
-        """`in_place` are rows straight from this table's files, which need no new layout."""
-        earlier = _newest_first(Folder(self.spark, self.path))
-        number = int(earlier[0]["number"]) + 1 if earlier else 1
-        name = f"{number:08d}-{mode}" + ("" if batch_id is None else f"-{batch_id}")
-        period = {_PERIOD: self.month()} if self.monthly_by else {}
+    def _laid_out(self, rows: DataFrame, whole_months: Sequence[str] = ()) -> DataFrame:
         if isinstance(self.schema, str):
             rows = rows.to(StructType.fromDDL(self.schema))
-        if period:
-            # Unlike repartitioning, rebalancing spreads a large month over many tasks.
-            rows = rows.withColumns(period).hint("rebalance", _PERIOD)
-        if in_place is not None:
-            rows = rows.unionByName(in_place.withColumns(period))
-        writer = rows.write.partitionBy(*period)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{name}")
+        if not self.monthly_by:
+            return rows
+        # Unlike repartitioning, rebalancing spreads a large month over many tasks.
+        return self._with_period(rows, whole_months).hint("rebalance", _PERIOD)
+
+    def _write(self, rows: DataFrame, extent: str, batch_id: int | None = None) -> None:
+        folder = Folder(self.spark, self.path)
+        earlier = _newest_first(folder)
+        name = f"{int(earlier[0]['number']) + 1 if earlier else 1:08d}{extent}"
+        if batch_id is not None:
+            name += f"-{batch_id}"
+            reached = (write for write in earlier if int(write["batch"] or -1) >= batch_id)
+            if any(_COMPLETE in folder.names(write.string) for write in reached):
+                return
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(f"{self.path}/{name}", partitionBy=_PERIOD if self.monthly_by else None)
 
 
 def _newest_first(folder: Folder) -> list[re.Match[str]]:

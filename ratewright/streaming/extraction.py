@@ -118,4 +118,4 @@ class FailoverStream:
         )
         outcomes = failover.resolve_requests(shortlists, calls, self._max_attempts)
         decided = materialize(outcomes.drop("failures", "error"))
-        self.outcomes.upsert(decided, ["request_id"], batch_id)
+        self.outcomes.upsert(decided, ["request_id"])

@@ -85,7 +85,7 @@ class LatestRateStream:
         return start_stream(newest, self._write, self._folder, every)
 
     def _write(self, updated: DataFrame, batch_id: int) -> None:
-        self.latest.upsert(materialize(updated), SERIES, batch_id)
+        self.latest.upsert(materialize(updated), SERIES)
 
 
 class TrendStream:
@@ -110,4 +110,4 @@ class TrendStream:
         earlier = self.mart.read().select(closes.columns).join(closes, KEY, "anti")
         revised = revised_measures(earlier.unionByName(closes), closes)
         revised = materialize(revised.select(*KEY, "close", "daily_return", *ROLLING))
-        self.mart.upsert(revised, KEY, batch_id)
+        self.mart.upsert(revised, KEY)

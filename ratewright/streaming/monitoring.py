@@ -24,8 +24,9 @@ _WINDOW_SCHEMA = "data_source string, window_start timestamp"
 
 
 def _add_to_totals(totals: Table, amounts: DataFrame, merge: list[Column], batch_id: int) -> None:
-    so_far = totals.read(totals.months_of(amounts))
-    totals.replace_months(so_far.unionByName(amounts).groupBy(_WINDOW).agg(*merge), batch_id)
+    months = totals.months_of(amounts)
+    raised = totals.read(months).unionByName(amounts).groupBy(_WINDOW).agg(*merge)
+    totals.replace_months(raised, months, batch_id)
 
 
 def _summed(*names: str) -> list[Column]:

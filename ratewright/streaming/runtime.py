@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from ratewright.sources.folders import scratch_scope
 from ratewright.sources.tables import Table
 
 
@@ -31,7 +32,12 @@ def start_stream(
     With an interval such as '1 minute' it runs until stopped; without, until it has caught up.
     Tables remember batch ids, so the progress and the tables beside it belong together.
     """
-    writer = rows.writeStream.outputMode("update").foreachBatch(handle_batch)
+
+    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            handle_batch(batch, batch_id)
+
+    writer = rows.writeStream.outputMode("update").foreachBatch(handle_and_tidy)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", f"{folder}/progress").start()
 

@@ -126,7 +126,7 @@ def _record(call: dict, layout: str, position: int, time, written: list) -> dict
 def calls(data: Dataset) -> list[dict]:
     """Each distinct call in time order, with its parsed answer, its records and its verdict."""
     layouts = {row["data_source"]: row["payload_format"] for row in data.rows("providers")}
-    judged = []
+    checked = []
     for call in {row["response_id"]: row for row in data.rows("responses")}.values():
         layout, answer = layouts.get(call["data_source"]), parse(call.pop("body"))
         call["currency_pair"] = "/".join([call["base"], call["quote"]]).upper()
@@ -144,13 +144,13 @@ def calls(data: Dataset) -> list[dict]:
             "empty response": not records,
             "invalid record": invalid > 0,
         }
-        judged.append(
+        checked.append(
             call
             | {"layout": layout, "answer": answer, "records": records}
             | {"row_count": len(records), "invalid_count": invalid}
             | {"error_category": next((name for name in errors if errors[name]), None)}
         )
-    return sorted(judged, key=itemgetter("fetched_at", "response_id"))
+    return sorted(checked, key=itemgetter("fetched_at", "response_id"))
 
 
 def records(data: Dataset) -> list[dict]:

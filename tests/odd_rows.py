@@ -207,7 +207,7 @@ def write_with_odd_rows(base: Dataset, folder: Path) -> Path:
         "fx_responses": responses,
         "fx_arrivals": _arrivals(),
         "fx_rates": rates,
-        "fx_rate_replica": rates[1:] + rates[5:6] * 300 + [rates[9] | edit for edit in edits] * 2,
+        "fx_rate_replica": rates[1:] + rates[5:6] * 300 + [rates[10] | edit for edit in edits] * 2,
         "fx_reference_feed": _dated_rates(),
         "fx_offline_samples": _dated_rates(),
         "fx_quarantine": _quarantine(),

@@ -1,4 +1,4 @@
-"""Decoding provider answers, judging calls and failing over."""
+"""Decoding provider answers, classifying calls and failing over."""
 
 from datetime import timedelta
 from itertools import takewhile

@@ -108,6 +108,20 @@ def test_corrected_records_get_inclusion_proofs(spark, data):
     assert_rows(lineage.inclusion_proofs(spark, data.path), expected)
 
 
+def test_single_records_of_the_copy_are_proved_or_refuted(spark, data):
+    expected = data.sql("""
+        SELECT data_source, currency_pair, timestamp, count(c.timestamp) AS copies,
+            CASE
+                WHEN copies = 0 THEN 'missing'
+                WHEN bool_and(c.close IS NOT DISTINCT FROM r.close) THEN 'proven'
+                ELSE 'altered'
+            END AS status
+        FROM fx_rates r LEFT JOIN fx_rate_replica c USING (data_source, currency_pair, timestamp)
+        WHERE updated_at > ingested_at GROUP BY data_source, currency_pair, timestamp""")
+    assert len({row["status"] for row in expected}) > 1
+    assert_rows(lineage.verify_inclusion_proofs(spark, data.path).drop("merkle_root"), expected)
+
+
 def test_anchors_are_trees_over_a_months_roots(spark, data):
     expected = [
         {"month": month, "batch_count": len(proofs)}

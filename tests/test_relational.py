@@ -35,7 +35,7 @@ def test_matching_keeps_each_wanted_row_once(rows, table, crowded):
     assert_rows(matching(table, rows, ["key"]), table.join(rows, "key", "semi"))
 
 
-def test_broadcasts_are_judged_by_bytes_rather_than_rows(spark):
+def test_broadcasts_are_checked_by_bytes_rather_than_rows(spark):
     with settings(spark, {BROADCAST_BYTES: "1000"}):
         assert fits_broadcast(spark.range(10))
         assert not fits_broadcast(spark.range(1).selectExpr("repeat('x', 2000) AS text"))

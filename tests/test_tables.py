@@ -5,7 +5,8 @@ from unittest import mock
 
 import pytest
 
-from ratewright.sources.folders import materialize, scratch_folder
+from ratewright.session import run_together
+from ratewright.sources.folders import materialize, scratch_folder, scratch_scope
 from ratewright.sources.tables import Table
 from tests.support import at
 
@@ -34,13 +35,13 @@ def test_a_table_that_was_never_written_is_empty(table):
     assert values(table.read()) == []
 
 
-def test_an_upsert_rewrites_only_its_months_and_spares_earlier_readers(table, rows):
+def test_an_upsert_rewrites_only_months_with_a_replaced_row(table, rows):
     table.replace(rows({"01-01": 1, "02-01": 2}))
     table.append(rows({"02-02": 3}))
     before, [january] = table.read(), table.live_folders(["2025-01-01"])
-    table.upsert(rows({"02-01": 20, "03-01": 30}), ["time"])
+    table.upsert(rows({"01-02": 10, "02-01": 20, "03-01": 30}), ["time"])
 
-    assert values(table.read()) == [1, 3, 20, 30]
+    assert values(table.read()) == [1, 3, 10, 20, 30]
     assert values(table.read(["2025-02-01"])) == [3, 20]
     assert january in table.live_folders()
     assert values(before) == [1, 2, 3]
@@ -68,6 +69,14 @@ def test_scratch_space_is_under_the_checkpoint_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_a_scope_frees_its_own_scratch_space_and_no_other(spark):
+    outside = Path(scratch_folder(spark, "kept"))
+    with scratch_scope(spark):
+        [inside] = run_together(spark, lambda: Path(scratch_folder(spark, "freed")))
+        assert inside.exists()
+    assert outside.exists() and not inside.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = mock.Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
