@@ -51,15 +51,14 @@ def decode_responses(
 
     Pass the result to `records_of` and `classify_calls`. No payload, however broken, raises.
     """
-    calls = distinct_responses(_with_format(responses, providers, formats, "left"))
-    return _decode(calls, formats)
+    return _decode(_distinct_calls(responses, _using(providers, formats), "left"), formats)
 
 
 def decode_records(
     responses: DataFrame, providers: DataFrame, formats: Formats = FORMATS
 ) -> DataFrame:
     """The records in answers of the given formats, skipping all other calls unread."""
-    return records_of(_decode(_answered_calls(responses, providers, formats), formats))
+    return records_of(_decode(_answered_calls(responses, _using(providers, formats)), formats))
 
 
 def records_of(decoded: DataFrame) -> DataFrame:
@@ -90,7 +89,7 @@ def payload_schema_drift(
     responses: DataFrame, providers: DataFrame, formats: Formats = FORMATS
 ) -> DataFrame:
     """Which fields, of which JSON types, each provider has sent, how often and when."""
-    answers = _answered_calls(responses, providers, formats).withColumn("answer", _answer())
+    answers = _answered_calls(responses, providers).withColumn("answer", _answer())
     answers = settled(answers, "answer").where(F.isnotnull("answer"))
     answer = F.col("answer")
     records = by_format(
@@ -133,16 +132,17 @@ def _shapes(fragment: Column, level: str) -> Column:
     return F.coalesce(F.transform(json.members(fragment), shape), F.array())
 
 
-def _with_format(
-    responses: DataFrame, providers: DataFrame, formats: Formats, how: str
-) -> DataFrame:
-    known = providers.where(F.col("payload_format").isin(*formats))
-    return lookup(responses, known.select("data_source", "payload_format"), ["data_source"], how)
+def _using(providers: DataFrame, formats: Formats) -> DataFrame:
+    return providers.where(F.col("payload_format").isin(*formats))
+
+
+def _distinct_calls(responses: DataFrame, providers: DataFrame, how: str) -> DataFrame:
+    registry = providers.select("data_source", "payload_format")
+    return distinct_responses(lookup(responses, registry, ["data_source"], how))
 
 
-def _answered_calls(responses: DataFrame, providers: DataFrame, formats: Formats) -> DataFrame:
-    answered = responses.where(F.isnull("transport_error"))
-    return distinct_responses(_with_format(answered, providers, formats, "inner"))
+def _answered_calls(responses: DataFrame, providers: DataFrame) -> DataFrame:
+    return _distinct_calls(responses.where(F.isnull("transport_error")), providers, "inner")
 
 
 def _answer() -> Column:

@@ -153,7 +153,7 @@ def _period_returns(series: Sequences, **periods: Callable[[str], Column]) -> Se
     return series.running(**openings).with_columns(**returns)
 
 
-def _revision_context(history: DataFrame, changed: DataFrame) -> DataFrame:
+def revision_context(history: DataFrame, changed: DataFrame) -> DataFrame:
     """The part of `history` that is needed to measure it again after some keys have `changed`.
 
     A change affects its series from the earliest changed key on, which is added as `revise_from`.
@@ -168,7 +168,7 @@ def _revision_context(history: DataFrame, changed: DataFrame) -> DataFrame:
     return touched.where(~is_older).unionByName(lead_in)
 
 
-def revised_measures(history: DataFrame, changed: DataFrame) -> DataFrame:
-    """`series_measures` of just those rows of `history` that the `changed` keys can affect."""
-    measured = series_measures(materialize(_revision_context(history, changed)))
+def revised_measures(context: DataFrame) -> DataFrame:
+    """`series_measures` of just those rows of a `revision_context` that the change can affect."""
+    measured = series_measures(materialize(context))
     return measured.where(F.col("timestamp") >= F.col("revise_from")).drop("revise_from")

@@ -42,6 +42,10 @@ class Load:
         """The fate of all records, counted per run, provider and pair."""
         return monitoring.load_metrics(self.screened, self.changes)
 
+    def written(self) -> DataFrame:
+        """The changes that inserted or updated a row."""
+        return self.changes.where(F.col("action") != "unchanged")
+
     def skipped(self) -> int:
         """How many valid records fell outside their series' time bounds."""
         return self.screened.where(~is_kept()).count()

@@ -72,7 +72,8 @@ class Marts:
         history = measures.intraday_spread(rates).select(
             *KEY, "source_kind", "close", "intraday_spread_pct"
         )
-        revised = materialize(measures.revised_measures(history, changed))
+        context = measures.revision_context(history, changed)
+        revised = materialize(measures.revised_measures(context))
         run_together(
             self.spark,
             lambda: self.performance.upsert(revised, KEY),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ratewright.model import DEFAULT_LOOKBACK, KEY, Run
 from ratewright.operators import measures, validation
-from ratewright.plans.loading import load_arrivals
+from ratewright.plans.loading import Load, load_arrivals
 from ratewright.plans.marts import Marts
 from ratewright.queries.defaults import AS_OF, RUN, output_folder
 from ratewright.session import run_together
@@ -99,23 +99,25 @@ def load_and_refresh_marts(
 ) -> DataFrame:
     """Load the arrivals and bring the marts up to date; return the mart rows computed anew.
 
-    The rows to revise are found by the run's stamp in the store, so running again also repairs a
-    refresh that failed after its load.
+    In a store that exists already, the rows to revise are found by the run's time stamp, so running
+    again also repairs a refresh that failed after its load.
     """
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir)
     store, marts = RateStore(spark, folder), Marts(spark, folder)
-    before_load = store.rates.read() if store.rates.exists() else inputs.rates()
+    is_new = not store.rates.exists()
+    before_load = inputs.rates() if is_new else store.rates.read()
 
     def build_missing_marts() -> None:
         if not (marts.performance.exists() and marts.trends.exists()):
             marts.build_series_marts(before_load)
 
-    def load() -> None:
+    def seed_and_load() -> Load:
         store.seed(inputs.rates(), inputs.watermarks())
-        load_arrivals(store, inputs.arrivals(), run, lookback)
+        return load_arrivals(store, inputs.arrivals(), run, lookback)
 
-    run_together(spark, build_missing_marts, load)
+    _, load = run_together(spark, build_missing_marts, seed_and_load)
     rates = store.rates.read()
-    revised = marts.refresh(rates, rates.where(F.col("updated_at") == run.time))
+    changed = load.written() if is_new else rates.where(F.col("updated_at") == run.time)
+    revised = marts.refresh(rates, changed)
     shown = [*measures.RETURNS, "intraday_spread_pct", *measures.ROLLING]
     return revised.select(*KEY, "close", *shown)

@@ -17,6 +17,7 @@ from __future__ import annotations
 import re
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,8 +74,14 @@ class Table:
 
     def read(self, months: Collection[str] | None = None) -> DataFrame:
         """The rows as of this call; later writes do not affect the returned DataFrame."""
-        reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
-        return reader.parquet(*self.live_folders(months))
+        folders = self.live_folders(months)
+        if self.schema is None:
+            if not folders:
+                raise FileNotFoundError(f"no table has been written at {self.path}")
+            return self.spark.read.parquet(*folders)
+        if not folders:
+            return self.spark.range(0).select().limit(0).to(self._columns)
+        return self.spark.read.schema(self._columns).parquet(*folders)
 
     def months_of(self, rows: DataFrame) -> list[str]:
         """The months of this table into which `rows` fall, as the text of their first day."""
@@ -123,14 +130,19 @@ class Table:
         else:
             self.replace_months(rows.unionByName(stored.join(keys, key, "anti")), months)
 
+    @cached_property
+    def _columns(self) -> StructType:
+        declared = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
+        return declared.toNullable()
+
     def _with_period(self, rows: DataFrame, whole_months: Sequence[str]) -> DataFrame:
         month = utc_month(self.monthly_by).cast("string")
         extent = F.when(month.isin(list(whole_months)), _WHOLE).otherwise("")
         return rows.withColumn(_PERIOD, F.concat(month, extent))
 
     def _laid_out(self, rows: DataFrame, whole_months: Sequence[str] = ()) -> DataFrame:
-        if isinstance(self.schema, str):
-            rows = rows.to(StructType.fromDDL(self.schema))
+        if self.schema is not None:
+            rows = rows.select(self._columns.names).to(self._columns)
         if not self.monthly_by:
             return rows
         # Unlike repartitioning, rebalancing spreads a large month over many tasks.

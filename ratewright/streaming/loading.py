@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ratewright.model import DEFAULT_LOOKBACK, KEY, SERIES, Run
-from ratewright.operators.measures import ROLLING, revised_measures
+from ratewright.operators.measures import ROLLING, revised_measures, revision_context
 from ratewright.operators.merging import BY_ARRIVAL_ORDER
 from ratewright.operators.relational import last_rows
 from ratewright.operators.validation import is_not_future_dated, valid_arrivals
@@ -106,8 +106,9 @@ class TrendStream:
 
     def handle(self, rates: DataFrame, batch_id: int) -> None:
         """Work one batch of new or corrected rates into the mart."""
-        closes = materialize(last_rows(rates, KEY, ["updated_at"]).select(*KEY, "close"))
-        earlier = self.mart.read().select(closes.columns).join(closes, KEY, "anti")
-        revised = revised_measures(earlier.unionByName(closes), closes)
-        revised = materialize(revised.select(*KEY, "close", "daily_return", *ROLLING))
-        self.mart.upsert(revised, KEY)
+        closes = rates.select(*KEY, "close", "updated_at")
+        known = self.mart.read().select(*KEY, "close").unionByName(closes, allowMissingColumns=True)
+        # Rows from the mart have no `updated_at`, so a key in the batch always outranks them.
+        context = last_rows(revision_context(known, closes), KEY, ["updated_at"])
+        revised = revised_measures(context).select(*KEY, "close", "daily_return", *ROLLING)
+        self.mart.upsert(materialize(revised), KEY)
