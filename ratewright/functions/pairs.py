@@ -27,4 +27,6 @@ def pair_of(base: Column | str = "base", quote: Column | str = "quote") -> Colum
 def normalize_pair(pair: Column) -> Column:
     """Spell 'eurusd', 'eur-usd' and 'EUR_USD' as 'EUR/USD'. White space is never trimmed."""
     slashed = F.translate(F.upper(pair), "-_", "//")
-    return F.regexp_replace(slashed, r"\A([^/]{3})([^/]{3})\z", "$1/$2")
+    respelled = F.regexp_replace(slashed, r"\A([^/]{3})([^/]{3})\z", "$1/$2")
+    # Nearly all pairs come spelled correctly, and checking is much cheaper than respelling.
+    return F.when(is_pair(pair), pair).otherwise(respelled)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ratewright.functions.times import midnight
 from ratewright.model import CONTENT, KEY, SERIES
-from ratewright.operators.relational import last_rows, lookup, matching
+from ratewright.operators.relational import last_rows, lookup, stored_rows
 from ratewright.operators.validation import is_valid
 from ratewright.operators.watermarks import lookback_verdict
 from ratewright.sources.folders import materialize
@@ -51,7 +51,7 @@ def screen_by_day(records: DataFrame, watermarks: DataFrame, lookback: timedelta
 def final_writes(kept: DataFrame, stored: DataFrame) -> DataFrame:
     """For each key that any of the loads wrote: the row as last written, and its `write_count`."""
     sender_hash = F.struct("provider_payload_hash")
-    current = matching(stored, kept, KEY).select(*KEY, "ingested_at", sender_hash.alias("stored"))
+    current = stored_rows(stored, kept).select(*KEY, "ingested_at", sender_hash.alias("stored"))
     days = Window.partitionBy(KEY).orderBy("load_date")
     hash_before = F.coalesce(F.lag(sender_hash).over(days), "stored")
     writes = (

@@ -9,7 +9,7 @@ from ratewright.functions.pairs import pair_of
 from ratewright.functions.rules import is_bar
 from ratewright.model import CONTENT, KEY, RECORD
 from ratewright.operators.as_of import greatest_as_of
-from ratewright.operators.relational import matching
+from ratewright.operators.relational import stored_rows
 from ratewright.operators.sequences import Sequences, min_of, sum_of
 from ratewright.operators.validation import is_not_future_dated
 from ratewright.sources.folders import materialize
@@ -24,7 +24,7 @@ def correction_history(arrivals: DataFrame, rates: DataFrame) -> DataFrame:
     sent = materialize(
         arrivals.select(*RECORD, "arrival_seq", F.col("received_at").alias("known_from"))
     )
-    stored = matching(rates, sent, KEY).select(*RECORD, F.col("updated_at").alias("known_from"))
+    stored = stored_rows(rates, sent).select(*RECORD, F.col("updated_at").alias("known_from"))
     entries = sent.unionByName(stored, allowMissingColumns=True)
 
     def mark_changes(rows: DataFrame, window: WindowSpec) -> DataFrame:

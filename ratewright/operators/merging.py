@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ratewright.functions.hashing import content_hash
 from ratewright.model import CONTENT, KEY
-from ratewright.operators.relational import last_rows, lookup, matching
+from ratewright.operators.relational import last_rows, lookup, stored_rows
 from ratewright.sources.folders import materialize
 
 ACTIONS = ["inserted", "updated", "unchanged"]
@@ -46,7 +46,7 @@ def plan_changes(
 ) -> DataFrame:
     """The record that counts for each key, with its `action` and the audit times to write."""
     incoming, existing = F.struct(*rule.compare), F.col("stored")
-    current = matching(stored, records, KEY).select(*KEY, "ingested_at", incoming.alias("stored"))
+    current = stored_rows(stored, records).select(*KEY, "ingested_at", incoming.alias("stored"))
     replaces = incoming > existing if rule.must_exceed else incoming != existing
     action = F.when(existing.isNull(), "inserted").when(replaces, "updated").otherwise("unchanged")
     return (
@@ -77,7 +77,7 @@ def compare_fingerprints(records: DataFrame, stored: DataFrame) -> DataFrame:
     """
     content, sender_hash = F.struct(*CONTENT), F.struct("provider_payload_hash")
     current = materialize(
-        matching(stored, records, KEY).select(
+        stored_rows(stored, records).select(
             *KEY, content.alias("stored_content"), sender_hash.alias("stored_hash")
         )
     )

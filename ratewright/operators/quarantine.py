@@ -10,20 +10,15 @@ from pyspark.sql import functions as F
 from ratewright.functions import json_values as json
 from ratewright.functions.times import assume_utc, utc_month
 from ratewright.model import CONTENT, KEY, NUMBERS, SERIES
-from ratewright.operators.relational import lookup, matching
+from ratewright.operators.relational import lookup, stored_rows
 from ratewright.operators.validation import is_valid, validate_arrivals
 from ratewright.sources.folders import materialize
 
 
 def rejected_arrivals(validated: DataFrame, run_time: datetime | Column) -> DataFrame:
     """Quarantine entries for the invalid ones among distinct arrivals, each kept as it was sent."""
-    as_sent = F.struct(
-        F.col("pair_as_sent").alias("currency_pair"),
-        F.col("timestamp_text").alias("timestamp"),
-        *CONTENT,
-    )
-    rejected = validated.where(~is_valid()).withColumn("payload", F.to_json(as_sent))
-    return _entries(rejected, F.concat_ws("-", F.lit("arrival"), "arrival_seq"), run_time)
+    entry_id = F.concat_ws("-", F.lit("arrival"), "arrival_seq")
+    return _entries(validated.where(~is_valid()), entry_id, run_time)
 
 
 def rejected_records(records: DataFrame, run_time: datetime) -> DataFrame:
@@ -54,7 +49,7 @@ def quarantine_backlog(quarantine: DataFrame, rates: DataFrame) -> DataFrame:
         utc_month("quarantined_at").alias("month"),
         F.substring_index("failure_reason", ":", 1).alias("reason"),
     ).agg(F.count("*").alias("entries"), F.min("quarantined_at").alias("oldest"))
-    stored = matching(rates, entries, KEY).select(*KEY, F.lit(True).alias("is_stored"))
+    stored = stored_rows(rates, entries).select(*KEY, F.lit(True).alias("is_stored"))
     state = (
         F.when(F.isnull("currency_pair") | F.isnull("timestamp"), "unmatchable")
         .when(F.col("is_stored"), "resolved")
@@ -86,7 +81,7 @@ def revalidate(quarantine: DataFrame, rates: DataFrame) -> DataFrame:
         )
     )
     valid = checked.where(is_valid())
-    stored = matching(rates, valid, KEY).select(*KEY, F.lit(True).alias("is_stored"))
+    stored = stored_rows(rates, valid).select(*KEY, F.lit(True).alias("is_stored"))
     keys = valid.groupBy(KEY).agg(F.max("quarantine_id").alias("last_id")).join(stored, KEY, "left")
     status = (
         F.when(~F.col("has_payload"), "no payload")

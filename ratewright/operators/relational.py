@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratewright.functions.times import utc_month
+from ratewright.model import KEY, SERIES
 from ratewright.sizing import fits_broadcast, slice_rows
 from ratewright.sources.folders import materialize
 
@@ -43,14 +45,20 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return hot.unionByName(part(rows, "anti").join(table, on, how))
 
 
-def matching(table: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The rows of a large, uniquely keyed `table` whose key occurs in `wanted`.
+def stored_rows(rates: DataFrame, records: DataFrame) -> DataFrame:
+    """The rows of the rate table that have the key of one of `records`.
 
-    The table is not shuffled at all when the wanted keys are few enough to broadcast.
+    The table is not shuffled at all when those keys can be broadcast. Failing that, their far fewer
+    series-months are tried, so that at least the untouched history stays where it is.
     """
-    keys = wanted.select(*on)
-    keys = F.broadcast(keys) if fits_broadcast(keys) else keys.distinct()
-    return table.join(keys, list(on), "semi")
+    keys = records.select(KEY)
+    if fits_broadcast(keys):
+        return rates.join(F.broadcast(keys), KEY, "semi")
+    series_month = F.xxhash64(*SERIES, utc_month("timestamp"))
+    touched = materialize(keys.select(series_month.alias("_touched")).distinct())
+    if fits_broadcast(touched):
+        rates = rates.join(F.broadcast(touched), series_month == F.col("_touched"), "semi")
+    return rates.join(keys.distinct(), KEY, "semi")
 
 
 def last_rows(

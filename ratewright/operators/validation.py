@@ -11,7 +11,7 @@ from pyspark.sql.types import DataType, DateType, StringType, TimestampType
 from ratewright.functions.pairs import normalize_pair
 from ratewright.functions.rules import failure_reason
 from ratewright.functions.times import midnight, parse_zoned_time
-from ratewright.model import NUMBERS, RECORD
+from ratewright.model import CONTENT, NUMBERS, RECORD
 from ratewright.operators.relational import settled
 
 _REQUIRED = {"currency_pair", "timestamp", "close"}
@@ -67,9 +67,21 @@ def validate_records(records: DataFrame) -> DataFrame:
 
 
 def validate_arrivals(arrivals: DataFrame) -> DataFrame:
-    """Read each arrival's `timestamp` from its `timestamp_text`, then validate it."""
+    """Turn each arrival's `timestamp_text` into its `timestamp`, then validate it.
+
+    An invalid arrival also gets a `payload`: its pair, time, kind and numbers as sent, in JSON.
+    """
     timed = arrivals.withColumn("timestamp", parse_zoned_time(F.col("timestamp_text")))
-    return validate_records(timed)
+    as_sent = F.struct(
+        F.col("pair_as_sent").alias("currency_pair"),
+        F.col("timestamp_text").alias("timestamp"),
+        *CONTENT,
+    )
+    return (
+        validate_records(timed)
+        .withColumn("payload", F.when(~is_valid(), F.to_json(as_sent)))
+        .drop("pair_as_sent", "timestamp_text")
+    )
 
 
 def valid_arrivals(arrivals: DataFrame) -> DataFrame:

@@ -114,13 +114,13 @@ def backfill(store: RateStore, arrivals: DataFrame, run: Run) -> DataFrame:
     Validation is stricter than the table's constraints, and a key is written once, so they hold.
     """
     valid = validate_arrivals(arrivals).where(is_valid())
-    return merge_records(store, materialize(valid), run)
+    return merge_records(store, materialize(valid.drop("run_id", "received_at")), run)
 
 
 def gate_arrivals(store: RateStore, arrivals: DataFrame, run: Run) -> None:
     """Split arrivals into the `valid_arrivals` table and the quarantine, loading nothing."""
     validated = materialize(validate_arrivals(distinct_arrivals(arrivals)))
-    valid = validated.where(is_valid()).drop("failure_reason")
+    valid = validated.where(is_valid()).drop("failure_reason", "payload")
     run_together(
         store.spark,
         lambda: publish(valid, f"{store.folder}/valid_arrivals"),

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratewright.operators.as_of import greatest_as_of
-from ratewright.operators.relational import last_rows, lookup, matching
+from ratewright.operators.relational import last_rows, lookup, stored_rows
 from ratewright.sizing import BROADCAST_BYTES, fits_broadcast
 from tests.support import assert_rows, settings
 
@@ -31,8 +31,14 @@ def test_the_rows_of_a_hot_key_stay_spread_out(spark, rows, table, crowded):
     assert per_task.agg(F.max("count")).first()[0] <= 50
 
 
-def test_matching_keeps_each_wanted_row_once(rows, table, crowded):
-    assert_rows(matching(table, rows, ["key"]), table.join(rows, "key", "semi"))
+@pytest.mark.parametrize("limit", ["0", "1000", "1000000"])
+def test_stored_rows_are_found_once_whatever_can_be_broadcast(spark, limit):
+    rates = spark.range(1000).selectExpr(
+        "'s' AS data_source", "'A/B' AS currency_pair", "timestamp_seconds(id * 30000) AS timestamp"
+    )
+    wanted = rates.sample(0.3, seed=1)
+    with settings(spark, {BROADCAST_BYTES: limit}):
+        assert_rows(stored_rows(rates, wanted.union(wanted)), wanted)
 
 
 def test_broadcasts_are_checked_by_bytes_rather_than_rows(spark):
