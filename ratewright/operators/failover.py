@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.functions.pairs import pair_of
@@ -12,10 +12,12 @@ from ratewright.operators.sequences import Sequences, max_of
 
 # The texts that callers see when a request fails.
 NONE_ELIGIBLE = "No provider satisfies the requested capabilities"
-ALL_FAILED = "All eligible providers failed: "
+ALL_FAILED = "All eligible providers failed"
 FAILURE = "%s: attempt %d: %s"
 FAILURE_SEPARATOR = " | "
 
+_TURN = ["place", "attempt", "response_id"]
+
 
 def shortlist(requests: DataFrame, providers: DataFrame) -> DataFrame:
     """One row per request with `eligible`: its providers that can serve it, in the caller's order.
@@ -51,15 +53,14 @@ def eligible_providers(shortlists: DataFrame) -> DataFrame:
     )
 
 
-def resolve_requests(
+def tried_calls(
     shortlists: DataFrame, calls: DataFrame, max_attempts: int = Backoff.max_attempts
 ) -> DataFrame:
-    """One outcome per request: the winning call, the failures before it, or the final error.
+    """Each request's calls up to its first good one, with a `failure` text that is null for that.
 
     A provider uses all its attempts before the next one gets a turn. Calls after the winner,
-    beyond `max_attempts`, to ineligible providers or without a request are ignored.
+    beyond `max_attempts`, to ineligible providers or without a request are left out.
     """
-    turn = ["place", "attempt", "response_id"]
     candidates = (
         lookup(
             calls.where(F.col("attempt").between(1, max_attempts)),
@@ -71,29 +72,26 @@ def resolve_requests(
         .where(F.col("place") > 0)
     )
     good = F.isnull("error_category")
-    tried = (
-        Sequences.of(candidates, ["request_id"], turn, max_rows=calls.count())
+    cause = F.coalesce("transport_error", "error_category")
+    failure = F.when(~good, F.format_string(FAILURE, "data_source", "attempt", cause))
+    return (
+        Sequences.of(candidates, ["request_id"], _TURN, max_rows=calls.count())
         .earlier(already_served=max_of(good))
         .to_frame()
         .where(~F.col("already_served").eqNullSafe(True))
+        .select("request_id", *_TURN, "data_source", "row_count", failure.alias("failure"))
     )
 
-    cause = F.coalesce("transport_error", "error_category")
-    text = F.format_string(FAILURE, "data_source", "attempt", cause)
-    failure = F.struct(*turn, text.alias("text"))
+
+def resolve_requests(shortlists: DataFrame, tried: DataFrame) -> DataFrame:
+    """One outcome per request: its winning call or its `error`, and how many calls failed first."""
+    winner = F.when(F.isnull("failure"), F.struct("data_source", "response_id", "row_count"))
     summaries = tried.groupBy("request_id").agg(
-        F.max(F.when(good, F.struct("data_source", "response_id", "row_count"))).alias("winner"),
-        F.count_if(~good).alias("failure_count"),
-        F.sort_array(F.collect_list(F.when(~good, failure)))["text"].alias("failures"),
+        F.max(winner).alias("winner"), F.count("failure").alias("failure_count")
     )
-    return shortlists.join(summaries, "request_id", "left").select(_outcome_columns())
-
-
-def _outcome_columns() -> list[Column | str]:
     served, none_eligible = F.isnotnull("winner"), F.size("eligible") == 0
-    all_failed = F.concat(F.lit(ALL_FAILED), F.concat_ws(FAILURE_SEPARATOR, "failures"))
     status = F.when(served, "served").when(none_eligible, "none eligible").otherwise("unserved")
-    return [
+    return shortlists.join(summaries, "request_id", "left").select(
         "request_id",
         "requested_at",
         "currency_pair",
@@ -102,14 +100,31 @@ def _outcome_columns() -> list[Column | str]:
         F.col("winner.response_id").alias("response_id"),
         F.coalesce("winner.row_count", F.lit(0)).alias("record_count"),
         F.coalesce("failure_count", F.lit(0)).alias("failure_count"),
-        F.coalesce("failures", F.array()).alias("failures"),
-        F.when(none_eligible, NONE_ELIGIBLE).when(~served, all_failed).alias("error"),
-    ]
+        F.when(none_eligible, NONE_ELIGIBLE).when(~served, ALL_FAILED).alias("error"),
+    )
+
+
+def with_failure_lists(outcomes: DataFrame, tried: DataFrame) -> DataFrame:
+    """Add each request's `failures` in order, and spell them out in the error of an unserved one.
+
+    This puts all of a request's failures into one row, so it is for reports that are read that
+    way. Jobs that only keep a record write the failures as rows.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct(*_TURN, "failure")))["failure"]
+    failed = tried.where(F.isnotnull("failure"))
+    lists = failed.groupBy("request_id").agg(in_order.alias("failures"))
+    spelled_out = F.concat("error", F.lit(": "), F.concat_ws(FAILURE_SEPARATOR, "failures"))
+    return outcomes.join(lists, "request_id", "left").withColumns(
+        {
+            "error": F.when(F.col("status") == "unserved", spelled_out).otherwise(F.col("error")),
+            "failures": F.coalesce("failures", F.array()),
+        }
+    )
 
 
-def winning_records(records: DataFrame, outcomes: DataFrame) -> DataFrame:
+def winning_records(records: DataFrame, tried: DataFrame) -> DataFrame:
     """The records of the calls that won, so a request's rows never mix two answers."""
-    return records.join(outcomes.select("response_id"), "response_id", "semi")
+    return records.join(tried.where(F.isnull("failure")), "response_id", "semi")
 
 
 def route_requests(shortlists: DataFrame, health: DataFrame) -> DataFrame:

@@ -23,7 +23,8 @@ from ratewright.operators.relational import settled
 from ratewright.sizing import slice_rows
 from ratewright.sources.folders import materialize
 
-# Slices grow rather than multiply beyond this number, which bounds everything broadcast here.
+# Slices grow rather than multiply beyond this number. The cuts are counted against it before use,
+# and that bounds both things broadcast here: the cuts, and one row of totals per slice.
 MAX_SLICES = 100_000
 _SAMPLES_PER_SLICE = 32
 _SLICES_WORTH_CUTTING = 4
@@ -99,9 +100,13 @@ class Sequences:
         if whole.max_rows <= _SLICES_WORTH_CUTTING * size:
             return whole
         cuts = materialize(whole._sample_cuts(size))
-        most_cuts, cuts_repeat = cuts.agg(F.max(F.size(_CUTS)), F.bool_or(_REPEATS)).first()
-        if most_cuts is None:
+        all_cuts, most_cuts, cuts_repeat = cuts.agg(
+            F.sum(F.size(_CUTS)), F.max(F.size(_CUTS)), F.bool_or(_REPEATS)
+        ).first()
+        if not all_cuts:
             return whole
+        if all_cuts > 2 * MAX_SLICES:
+            return cls.of(rows, keys, order, reach=reach, ties=ties, max_rows=2 * all_cuts * size)
         if ties and (reach or cuts_repeat):
             # A cut can only separate equal rows once each has an identity that survives a retry.
             named = materialize(rows.withColumn(_COPY, F.monotonically_increasing_id()))

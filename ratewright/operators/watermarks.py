@@ -131,8 +131,8 @@ def stored_since(
     )
     # No bound divides the other months, so their rows can be counted before the shuffle.
     month = utc_month("timestamp")
-    divided = questions.agg(F.collect_set(month)).first()[0]
-    place = F.when(month.isin(divided), F.col("timestamp")).otherwise(midnight(month))
+    divided = questions.agg(F.collect_set(F.unix_date(month))).first()[0]
+    place = F.when(F.unix_date(month).isin(divided), F.col("timestamp")).otherwise(midnight(month))
     stored = rates.groupBy(*SERIES, place.alias("timestamp")).agg(
         F.lit(True).alias("is_stored"),
         F.count("*").alias("row_count"),

@@ -19,10 +19,11 @@ from ratewright.sources.tables import publish
 
 @dataclass(frozen=True)
 class Extraction:
-    """Every call's verdict, every request's outcome, and the records of the winning calls."""
+    """Every call's verdict, every request's outcome and failures, and the winners' records."""
 
     calls: DataFrame
     outcomes: DataFrame
+    failures: DataFrame
     records: DataFrame
 
 
@@ -37,13 +38,14 @@ def request_outcomes(
     providers: DataFrame,
     max_attempts: int = Backoff.max_attempts,
 ) -> DataFrame:
-    """Every request's outcome, without keeping the decoded records."""
+    """Every request's outcome with its list of failures, without keeping the decoded records."""
     calls, shortlists = run_together(
         requests.sparkSession,
         lambda: classified_calls(responses, providers),
         lambda: materialize(failover.shortlist(requests, providers)),
     )
-    return failover.resolve_requests(shortlists, calls, max_attempts)
+    tried = materialize(failover.tried_calls(shortlists, calls, max_attempts))
+    return failover.with_failure_lists(failover.resolve_requests(shortlists, tried), tried)
 
 
 def extract(
@@ -62,18 +64,23 @@ def extract(
         lambda: materialize(failover.shortlist(requests, providers)),
     )
     calls = materialize(decoding.classify_calls(decoded, tolerate_invalid=tolerate_invalid))
-    outcomes = materialize(failover.resolve_requests(shortlists, calls, max_attempts))
-    records = failover.winning_records(decoding.records_of(decoded), outcomes)
-    return Extraction(calls, outcomes, records)
+    tried = materialize(failover.tried_calls(shortlists, calls, max_attempts))
+    return Extraction(
+        calls=calls,
+        outcomes=failover.resolve_requests(shortlists, tried),
+        failures=tried.dropna(subset="failure"),
+        records=failover.winning_records(decoding.records_of(decoded), tried),
+    )
 
 
 def write_extraction(extraction: Extraction, folder: str) -> DataFrame:
-    """Write the `winning_records` and the `request_outcomes`; return the records as written."""
+    """Write `winning_records`, `request_outcomes` and `request_failures`; return the first."""
     records = extraction.records.select("request_id", "response_id", "position", *RECORD)
-    written, _ = run_together(
+    written, *_ = run_together(
         records.sparkSession,
         lambda: publish(records, f"{folder}/winning_records"),
         lambda: publish(extraction.outcomes, f"{folder}/request_outcomes"),
+        lambda: publish(extraction.failures, f"{folder}/request_failures"),
     )
     return written
 

@@ -149,6 +149,7 @@ def load_extraction(
         store.spark,
         lambda: commit_watermarks(store, propose_watermarks(changes, run)),
         lambda: _record_once(extraction.outcomes, f"{store.folder}/request_outcomes", run),
+        lambda: _record_once(extraction.failures, f"{store.folder}/request_failures", run),
         lambda: _record_once(metrics, f"{store.folder}/run_metrics", run),
     )
     return Load(screened, changes)

@@ -116,6 +116,6 @@ class FailoverStream:
             lambda: recall(self._shortlists, "request_id"),
             lambda: recall(self._calls, "response_id"),
         )
-        outcomes = failover.resolve_requests(shortlists, calls, self._max_attempts)
-        decided = materialize(outcomes.drop("failures", "error"))
+        tried = failover.tried_calls(shortlists, calls, self._max_attempts)
+        decided = materialize(failover.resolve_requests(shortlists, tried))
         self.outcomes.upsert(decided, ["request_id"])

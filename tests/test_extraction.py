@@ -102,7 +102,10 @@ def test_extraction_writes_the_winners_records_and_every_outcome(spark, data, tm
     actual = extraction.extract_with_failover(spark, data.path, output_dir=tmp_path)
 
     assert_rows(actual, [row for request in outcomes for row in request["records"]])
-    assert_rows(Table(spark, f"{tmp_path}/request_outcomes").read().drop("currency_pair"), outcomes)
+    brief = [row | {"error": row["error"] and row["error"].split(":")[0]} for row in outcomes]
+    assert_rows(Table(spark, f"{tmp_path}/request_outcomes").read().drop("currency_pair"), brief)
+    failures = Table(spark, f"{tmp_path}/request_failures").read().select("request_id", "failure")
+    assert_rows(failures, [row | {"failure": text} for row in outcomes for text in row["failures"]])
 
 
 def expected_health(data) -> list[dict]:

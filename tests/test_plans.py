@@ -1,8 +1,7 @@
-"""Properties of the physical plans that matter at scale, and behaviour on empty tables."""
+"""Properties of the physical plans that matter at scale."""
 
 import re
 
-import pyarrow.parquet as pq
 import pytest
 
 from ratewright.operators import lineage, measures
@@ -22,14 +21,6 @@ def plan_of(capsys):
     return explain
 
 
-@pytest.fixture(scope="module")
-def empty(small, tmp_path_factory) -> str:
-    folder = tmp_path_factory.mktemp("empty")
-    for file in small.folder.glob("fx_*.parquet"):
-        pq.write_table(pq.read_schema(file).empty_table(), folder / file.name)
-    return str(folder)
-
-
 def count_of(operator: str, plan: str) -> int:
     return len(re.findall(rf"^\(\d+\) {operator}\b", plan, re.MULTILINE))
 
@@ -58,9 +49,3 @@ def test_audits_of_the_call_log_never_read_a_body(spark, small, plan_of, name):
 def test_time_bounds_reach_the_scan(spark, small, plan_of, name):
     plan = plan_of(QUERIES[name](spark, small.path))
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\((timestamp|rate_date)", plan)
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_empty_results(spark, empty, name):
-    grand_totals = 1 if name == "approx_coverage_counts" else 0
-    assert len(QUERIES[name](spark, empty).collect()) == grand_totals

@@ -81,6 +81,12 @@ def test_no_window_holds_much_of_a_long_group_even_of_copies(spark, time, ties):
     assert tuple(positions.first()) == (300_000, 299_999)
 
 
+def test_slices_grow_when_there_would_be_too_many_to_broadcast(spark, crowded, monkeypatch):
+    monkeypatch.setattr("ratewright.operators.sequences.MAX_SLICES", 10)
+    many = spark.range(5000).selectExpr("'hot' AS group", "id AS time")
+    assert 250 < largest_window(Sequences.of(many, ["group"], ["time"], max_rows=80)) < 2500
+
+
 def test_short_groups_are_left_whole(spark, crowded):
     pairs = spark.range(1000).selectExpr("id div 2 AS group", "id AS time")
     assert not Sequences.of(pairs, ["group"], ["time"]).is_sliced
