@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ratewright.functions import json_values
 from ratewright.model import REFERENCE_RATE, SERIES
 from ratewright.operators import decoding
+from ratewright.operators.failover import with_failure_lists
 from ratewright.plans.extraction import extract
 from ratewright.queries import extraction, monitoring
 from ratewright.queries.defaults import AS_OF
@@ -205,7 +206,7 @@ def extract_from(spark, names, require_ohlc, **options):
         spark.createDataFrame(providers, schemas.PROVIDERS),
         **options,
     )
-    return result.outcomes.first(), rows_of(result.records)
+    return with_failure_lists(result.outcomes, result.failures).first(), rows_of(result.records)
 
 
 def test_a_request_for_bars_passes_over_an_outage_and_a_rate_provider(spark):
