@@ -28,6 +28,7 @@ from ratewright.sources.folders import materialize
 MAX_SLICES = 100_000
 _SAMPLES_PER_SLICE = 32
 _SLICES_WORTH_CUTTING = 4
+_MAX_NAMED_GROUPS = 100
 
 _GROUP = "_group"
 _CUTS = "_cuts"
@@ -72,7 +73,7 @@ class Sequences:
     order: Sequence[str]
     reach: int
     max_rows: int
-    is_sliced: bool = False
+    in_cut_group: Column | None = None
 
     @classmethod
     def of(
@@ -113,6 +114,11 @@ class Sequences:
             return cls.of(named, keys, [*order, _COPY], reach=reach, max_rows=whole.max_rows)
         return whole._cut_at(cuts.drop(_REPEATS), most_cuts)
 
+    @property
+    def is_sliced(self) -> bool:
+        """Whether any group was cut."""
+        return self.in_cut_group is not None
+
     def with_columns(self, **columns: Column) -> Sequences:
         """Add columns computed from the row alone."""
         return replace(self, rows=self.rows.withColumns(columns))
@@ -166,6 +172,15 @@ class Sequences:
         """The rows with every column added so far."""
         return self.rows.drop(_IS_CUT, _SLICE, _COPY)
 
+    def per_slice(self, by: Column, *aggregates: Column) -> DataFrame:
+        """Aggregate each slice by a further key, which needs no shuffle after a window.
+
+        The result has the keys, that further key, the aggregates, and whether the group `is_cut`.
+        """
+        grouped = self.rows.groupBy(*self._partition(), by).agg(*aggregates)
+        is_cut = F.col(_IS_CUT) if self.is_sliced else F.lit(False)
+        return grouped.withColumn("is_cut", is_cut).drop(_IS_CUT, _SLICE)
+
     def _sample_cuts(self, size: int) -> DataFrame:
         """Every n-th row of a sample, for the groups that have so many.
 
@@ -196,18 +211,31 @@ class Sequences:
             reached = F.try_element_at(_CUTS, further) <= F.struct(*self.order)
             rows = rows.withColumn(_SLICE, F.when(reached, further).otherwise(F.col(_SLICE)))
         # Unless it is settled, the optimizer unfolds the search, which triples with every step.
-        return replace(self, rows=settled(rows.drop(_GROUP, _CUTS), _SLICE), is_sliced=True)
+        rows = settled(rows.drop(_GROUP, _CUTS), _SLICE)
+        return replace(self, rows=rows, in_cut_group=self._cut_group_filter(cuts))
+
+    def _cut_group_filter(self, cuts: DataFrame) -> Column:
+        """With few cut groups it also names their text keys, so that scans can skip the others."""
+        condition = F.col(_IS_CUT)
+        texts = [key for key, kind in self.rows.select(*self.keys).dtypes if kind == "string"]
+        groups = cuts.select(*(f"{_GROUP}.{key}" for key in texts)).take(_MAX_NAMED_GROUPS + 1)
+        if len(groups) <= _MAX_NAMED_GROUPS:
+            for key in texts:
+                condition &= F.col(key).isin({group[key] for group in groups}) | F.isnull(key)
+        return condition
+
+    def _partition(self) -> list[str]:
+        return [*self.keys, _IS_CUT, _SLICE] if self.is_sliced else list(self.keys)
 
     def _window(self, backwards: bool = False) -> WindowSpec:
-        partition = [*self.keys, _IS_CUT, _SLICE] if self.is_sliced else self.keys
         direction = F.desc if backwards else F.asc
-        return Window.partitionBy(*partition).orderBy(*map(direction, self.order))
+        return Window.partitionBy(self._partition()).orderBy(*map(direction, self.order))
 
     def _lend(self, count: int, step: int) -> DataFrame:
         """Copies of each slice's last rows for the next slice, or first rows for the previous."""
         near_border = F.row_number().over(self._window(backwards=step > 0)) <= count
         return (
-            self.rows.where(_IS_CUT)
+            self.rows.where(self.in_cut_group)
             .withColumn(_BORROWED, near_border)
             .where(_BORROWED)
             .withColumn(_SLICE, F.col(_SLICE) + step)
@@ -241,7 +269,7 @@ class Sequences:
         within = [fold.aggregate(fold.value).alias(name) for name, fold in folds.items()]
         across = [fold.aggregate(name).over(slices).alias(name) for name, fold in folds.items()]
         return (
-            self.rows.where(_IS_CUT)
+            self.rows.where(self.in_cut_group)
             .groupBy(*self.keys, _IS_CUT, _SLICE)
             .agg(*within)
             .select(F.struct(*self.keys, _SLICE).alias(_GROUP), F.struct(*across).alias(_CARRY))

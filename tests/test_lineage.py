@@ -11,9 +11,10 @@ from ratewright.operators.sequences import Sequences
 from ratewright.queries import lineage
 from ratewright.queries.defaults import AS_OF, HISTORY_END
 from ratewright.queries.sql import definition
+from ratewright.sizing import SLICE_ROWS
 from ratewright.sources import schemas
 from tests.brute_force import merkle_root, merkle_siblings, sha256
-from tests.support import assert_rows, at, grouped
+from tests.support import assert_rows, at, grouped, settings
 
 
 def with_leaves(rows: list[dict]) -> list[dict]:
@@ -36,12 +37,16 @@ def sealed(rows: list[dict]) -> dict[tuple, dict]:
     }
 
 
-@pytest.mark.parametrize("block_levels", [1, 2, 10])
-def test_roots_and_proofs_of_trees_of_every_size(spark, block_levels):
+@pytest.mark.parametrize(
+    ("block_levels", "slice_rows"), [(1, 100), (2, 100), (10, 100), (2, 7), (3, 3)]
+)
+def test_roots_and_proofs_of_trees_of_every_size(spark, block_levels, slice_rows):
     trees = {size: [sha256(f"{size}-{n}") for n in range(size)] for size in range(1, 40)}
     rows = [(size, n, leaf) for size, leaves in trees.items() for n, leaf in enumerate(leaves)]
     frame = spark.createDataFrame(rows, "size int, n int, leaf string")
-    groups = Sequences.of(frame, ["size"], ["n"], max_rows=max(trees))
+    with settings(spark, {SLICE_ROWS: str(slice_rows)}):
+        groups = Sequences.of(frame, ["size"], ["n"], max_rows=max(trees))
+    assert groups.is_sliced == (slice_rows < max(trees))
 
     roots = merkle.roots(groups, F.col("leaf"), block_levels).collect()
     assert sorted(roots) == [(size, size, merkle_root(leaves)) for size, leaves in trees.items()]
