@@ -10,13 +10,14 @@ from ratewright.queries import streams
 from ratewright.queries.defaults import AS_OF
 from ratewright.queries.loading import open_store
 from ratewright.queries.sql import definition
+from ratewright.sources import schemas
 from ratewright.sources.inputs import Inputs
 from ratewright.streaming.extraction import DecodeStream, FailoverStream
 from ratewright.streaming.loading import LatestRateStream, LoadStream, TrendStream
 from ratewright.streaming.monitoring import AlertStream, QualityStream
 from ratewright.streaming.runtime import read_landing
 from tests import brute_force
-from tests.support import assert_rows, failing_writes
+from tests.support import assert_rows, at, failing_writes
 
 
 @pytest.fixture
@@ -108,3 +109,15 @@ def test_trend_stream(spark, inputs, odd, rough_ride, tmp_path):
     job = TrendStream(spark, tmp_path / "job")
     rough_ride(job, "trends", inputs.rates())
     assert_rows(job.mart.read(), odd.sql(definition("stream_volatility_trends")))
+
+
+def test_a_corrected_close_revises_the_trend_rows_after_it(spark, tmp_path):
+    def rates(closes: dict[str, float]):
+        rows = [("s", "CHF/SEK", at(f"2025-{day}"), close, AS_OF) for day, close in closes.items()]
+        return spark.createDataFrame(rows, f"{schemas.KEY}, close double, updated_at timestamp")
+
+    job = TrendStream(spark, tmp_path)
+    job.handle(rates({"01-06": 1.0, "02-03": 2.0, "03-03": 6.0}), 0)
+    for _ in range(2):
+        job.handle(rates({"02-03": 5.0}), 1)
+    assert [row.ma_7 for row in job.mart.read().sort("timestamp").collect()] == [1.0, 3.0, 4.0]
