@@ -166,8 +166,9 @@ def _stretches(origins: set[int], item: _Item) -> list[list[int]]:
 
 
 def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[int | None, str]]]:
+    items = benchmark.select("item_id", "text").dropna(subset="text")
     block, size = [], 0
-    for item_id, text in benchmark.select("item_id", "text").dropna(subset="text").toLocalIterator():
+    for item_id, text in items.toLocalIterator():
         if block and size + len(text) > block_chars:
             yield block
             block, size = [], 0

@@ -88,7 +88,7 @@ def learn_profiles(docs: DataFrame, size: int = 1000, text_size: int = 300) -> L
 
 
 def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
-    """For each row: `doc_id`, `lang_pred` and a `score` from 0 to 1, judged by the whole text alone.
+    """For each row: `doc_id`, `lang_pred` and a `score` from 0 to 1, by its whole text alone.
 
     A text that is null or has no letter is `und` with score 0, as is every text if no language was
     learned. Ties go to the language that sorts first. Ids are only handed on and may be null,

@@ -87,9 +87,8 @@ def plan_mix(
     no rows.
     """
     key = _sampling_key(prose_quality() if quality is None else quality, seed)
-    measured = store(
-        docs.select("doc_id", _origin().alias("origin"), word_count().alias("size"), key.alias("key"))
-    )
+    measures = _origin().alias("origin"), word_count().alias("size"), key.alias("key")
+    measured = store(docs.select("doc_id", *measures))
 
     def quotas() -> DataFrame:
         sources = store(_weighed_sources(measured, weights))
@@ -116,7 +115,8 @@ def _sampling_key(quality: Column, seed: int) -> Column:
 def _weighed_sources(measured: DataFrame, weights: DataFrame) -> DataFrame:
     given = weights.groupBy(_origin().alias("origin")).agg(F.max("weight").alias("weight"))
     sizes = measured.groupBy("origin").agg(F.sum("size").alias("source_size"))
-    return sizes.join(given, "origin", "left").withColumn("weight", F.greatest("weight", F.lit(0.0)))
+    weighed = sizes.join(given, "origin", "left")
+    return weighed.withColumn("weight", F.greatest("weight", F.lit(0.0)))
 
 
 def _with_targets(sources: DataFrame, budget_share: float, max_epochs: int) -> DataFrame:

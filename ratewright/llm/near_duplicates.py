@@ -120,8 +120,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         docs.sparkSession, lambda: _groups(docs, store(_sketches(docs, similarity)), similarity)
     )
     rows = lookup(beside_row(docs, digest=_digest()), groups, ["digest"])
-    firsts = last_rows(rows.where(F.col("row.doc_id") == F.col("component_id")), ["group"], ["digest"])
-    return rows.where(F.col("group").isNull()).union(firsts).select("row.*")
+    alone = rows.where(F.col("group").isNull())
+    firsts = rows.where(F.col("row.doc_id") == F.col("component_id"))
+    return alone.union(last_rows(firsts, ["group"], ["digest"])).select("row.*")
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:
@@ -156,17 +157,17 @@ def _groups(docs: DataFrame, sketches: DataFrame, similarity: Similarity) -> Dat
     texts = store(
         sketches.where(F.col("digest").isNotNull() & (F.col("n_shingles") > 0))
         .groupBy("digest", "n_shingles", "signature")
-        .agg(F.min("row").alias("node"), F.min("doc_id").alias("doc_id"), F.count("*").alias("rows"))
+        .agg(F.min("row").alias("node"), F.min("doc_id").alias("doc_id"), F.count("*").alias("n"))
     )
     join = HammingJoin(similarity.permutations, similarity.radius(), 1, similarity.block_rows)
     neighbours = store(
-        texts.drop("signature", "rows").join(connected_components(join.links(texts)), "node")
+        texts.drop("signature", "n").join(connected_components(join.links(texts)), "node")
     )
     components = connected_components(_confirmed_links(docs, neighbours, similarity))
 
     grouped = store(
         texts.join(components, "node", "left")
-        .where(F.col("component").isNotNull() | (F.col("rows") > 1))
+        .where(F.col("component").isNotNull() | (F.col("n") > 1))
         .select("digest", "doc_id", F.coalesce("component", "node").alias("group"))
     )
     firsts = store(grouped.groupBy("group").agg(F.min("doc_id").alias("component_id")))

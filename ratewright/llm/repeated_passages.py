@@ -25,7 +25,7 @@ from ratewright.llm.parcels import (
 )
 from ratewright.llm.recompression import anchors
 from ratewright.llm.runtime import Batches, map_batches, store, store_result
-from ratewright.llm.words import RunHasher, Words, chunks, mix, ranges
+from ratewright.llm.words import RunHasher, Words, chunks, ranges
 
 # A document is its id and a hash of its text, which tells apart different texts under one id.
 _DOCUMENT = ["doc_id", "variant"]
@@ -36,7 +36,7 @@ _SHARED_ANCHORS = RepeatFinder([("key", "u8")], _WINDOWS)
 _LATER_WINDOWS = RepeatFinder([("key", "u8"), ("check", "u4")], _WINDOWS, later_only=True)
 
 _CHECK_BASE = 0xD1342543DE82EF95
-_BYTES_PER_ANCHOR = 16
+_BYTES_PER_ANCHOR = 24
 _WINDOWS_AT_ONCE = 1 << 17
 
 
@@ -61,7 +61,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     )
     removed = F.arrays_zip(F.col("starts").alias("start"), F.col("ends").alias("end"))
     total = F.aggregate(removed, F.lit(0).cast("long"), lambda n, cut: n + cut.end - cut.start)
-    return cut.select("doc_id", "text", "n_words", total.alias("n_removed"), removed.alias("removed"))
+    return cut.withColumns({"n_removed": total, "removed": removed}).drop("starts", "ends")
 
 
 def _later_windows(texts: DataFrame, window: int) -> DataFrame:

@@ -20,17 +20,18 @@ _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 def store(rows: DataFrame) -> DataFrame:
     """Write rows to shared scratch space and read them back, so they outlive any executor."""
-    return _write(rows, scratch_folder(rows.sparkSession, "stage"))
+    return append(rows, scratch_folder(rows.sparkSession, "stage"))
 
 
 def store_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """Store what `build` returns, and free the tables that it stored on the way."""
     path = scratch_folder(spark, "stage")
     with scratch_scope(spark):
-        return _write(build(), path)
+        return append(build(), path)
 
 
-def _write(rows: DataFrame, path: str) -> DataFrame:
+def append(rows: DataFrame, path: str) -> DataFrame:
+    """Add rows to a Parquet folder and return the folder's table."""
     spark = rows.sparkSession
     # Once the table is written, the shuffle files behind it are only taking up disk.
     before = spark.conf.get(_FREE_SHUFFLES)

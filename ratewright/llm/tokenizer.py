@@ -11,6 +11,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 
 from ratewright.llm.words import NOT_SPACE, cut_bytes, flat_bytes
@@ -21,6 +22,8 @@ DEFAULT_FILE = "byte_bpe_50k.tiktoken"
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Longer unbroken stretches are encoded in parts, because they can exhaust the splitter's stack.
 _LONGEST_STRETCH = 1 << 15
+# Texts are cut between a visible character and white space, so no piece can hold this.
+_SEPARATOR = "~\v"
 
 
 @dataclass(frozen=True)
@@ -37,7 +40,7 @@ class Tokenizer:
     @cached_property
     def end_of_text(self) -> int:
         """The id that ends a document: the first one that the vocabulary leaves free."""
-        return _encoding(self.ranks).n_vocab
+        return _encoding(self.ranks).max_token_value
 
     @property
     def dtype(self) -> np.dtype:
@@ -61,10 +64,7 @@ class Tokenizer:
         there, and each distinct piece is encoded only once.
         """
         data, offsets = flat_bytes(texts)
-        opens = np.zeros(len(data), bool)
-        opens[1:] = ~NOT_SPACE[data[1:]] & (data[:-1] > 0x20) & (data[:-1] < 0x7F)
-        opens[offsets[offsets < len(data)]] = True
-        starts = np.flatnonzero(opens)
+        starts = _piece_starts(data, offsets)
         # An empty piece after each text stands for its end.
         ends_at = np.searchsorted(starts, offsets[1:])
         cuts = np.append(np.insert(starts, ends_at, offsets[1:]), len(data))
@@ -75,22 +75,31 @@ class Tokenizer:
         return cut_bytes(tokens, token_offsets[np.r_[0, ends_at + np.arange(1, len(texts) + 1)]])
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
-        encode_short, end = _encoding(self.ranks).encode_ordinary, [self.end_of_text]
-        lengths = [0]
-
-        def ids(piece: bytes) -> list[int]:
-            encode = encode_short if len(piece) <= _LONGEST_STRETCH else self.encode
-            tokens = encode(piece.decode(errors="replace")) or end
-            lengths.append(len(tokens))
-            return tokens
-
-        each = map(ids, pieces.to_numpy(zero_copy_only=False))
-        tokens = np.fromiter(chain.from_iterable(each), self.dtype)
-        return cut_bytes(tokens, np.cumsum(lengths) * self.dtype.itemsize)
+        """Encode all pieces in one call, kept apart by separators. Only empty ones keep theirs."""
+        joined, _ = flat_bytes(pc.binary_join_element_wise(pieces, b"", _SEPARATOR.encode()))
+        text = joined.tobytes().decode(errors="replace")
+        tokens = _encoding(self.ranks).encode_to_numpy(text, allowed_special="all")
+        ends = np.flatnonzero(tokens == self.end_of_text)
+        has_text = np.diff(ends, prepend=-1) > 1
+        kept = np.delete(tokens, ends[has_text]).astype(self.dtype)
+        return cut_bytes(kept, np.r_[0, ends + 1 - np.cumsum(has_text)] * self.dtype.itemsize)
+
+
+def _piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    opens = np.zeros(len(data) + 1, bool)
+    opens[1:-1] = ~NOT_SPACE.take(data[1:]) & (data[:-1] > 0x20) & (data[:-1] < 0x7F)
+    opens[offsets] = True
+    starts = np.flatnonzero(opens)
+    for long in np.flatnonzero(np.diff(starts) > _LONGEST_STRETCH):
+        stretch = slice(starts[long], starts[long + 1])
+        characters = np.flatnonzero(data[stretch] & 0xC0 != 0x80)
+        opens[stretch][characters[::_LONGEST_STRETCH]] = True
+    return np.flatnonzero(opens[:-1])
 
 
 @lru_cache(maxsize=2)
 def _encoding(ranks: bytes) -> tiktoken.Encoding:
     pairs = map(bytes.split, ranks.splitlines())
     table = {base64.b64decode(token): int(rank) for token, rank in pairs}
-    return tiktoken.Encoding("ranks", pat_str=_SPLIT, mergeable_ranks=table, special_tokens={})
+    special = {_SEPARATOR: max(table.values()) + 1}
+    return tiktoken.Encoding("ranks", pat_str=_SPLIT, mergeable_ranks=table, special_tokens=special)

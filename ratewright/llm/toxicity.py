@@ -239,8 +239,8 @@ class _Sample:
         bias = float(np.log(toxic_rows / (self._count.sum() + 1 - toxic_rows)))
         logits = np.full(len(self._toxic), bias)
         # Telling features go first, and leave nothing for their chance companions to explain.
-        slopes, curves = np.reshape([self._derivatives(logits, at) for at in self._holders], (-1, 2)).T
-        order = np.argsort(-(slopes**2) / curves, kind="stable")
+        at_start = (self._derivatives(logits, at) for at in self._holders)
+        order = np.argsort([-(slope**2) / curve for slope, curve in at_start], kind="stable")
 
         for sweep in range(_SWEEPS):
             before, complete = weights.copy(), sweep % 10 == 0

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from ratewright.llm.feistel import Permutation
 from ratewright.llm.ordering import running_total
-from ratewright.llm.runtime import Batches, map_batches, store, store_result
+from ratewright.llm.runtime import Batches, append, map_batches, store, store_result
 from ratewright.llm.tokenizer import Tokenizer
 from ratewright.llm.words import chunks, cut_bytes, flat_bytes, ranges
 from ratewright.sources.folders import Folder, scratch_scope
@@ -104,16 +104,12 @@ def write_training_shards(
     with scratch_scope(spark):
         stream = store_result(spark, lambda: _token_stream(docs, tokenizer, seed))
         tokens = stream.agg(F.sum("n_tokens")).first()[0] or 0
-        layout = Layout(
-            tokens, sequence_length, shard_sequences, tokenizer.dtype.str, tokenizer.end_of_text, seed
-        )
+        dtype, end_of_text = tokenizer.dtype.str, tokenizer.end_of_text
+        layout = Layout(tokens, sequence_length, shard_sequences, dtype, end_of_text, seed)
         per_wave = max(1, math.ceil(layout.shards / waves))
         for first in range(0, layout.shards, per_wave):
             shards = range(first, min(first + per_wave, layout.shards))
-            pieces = map_batches(stream, partial(_pieces, layout=layout, shards=shards), _PIECES)
-            by_shard = pieces.repartitionById(len(shards), F.col("shard") - first)
-            written = map_batches(by_shard, partial(_write_shard, layout=layout, folder=folder), _INDEX)
-            store(written).write.parquet(f"{folder}/index", mode="append")
+            append(_written(stream, layout, shards, folder), f"{folder}/index")
 
     _publish(folder, MANIFEST, json.dumps(asdict(layout), indent=2).encode())
     return spark.read.schema(_INDEX).parquet(f"{folder}/index")
@@ -160,6 +156,13 @@ def _token_stream(docs: DataFrame, tokenizer: Tokenizer, seed: int) -> DataFrame
     return placed.select("doc_id", "before", "n_tokens", "tokens")
 
 
+def _written(stream: DataFrame, layout: Layout, shards: range, folder: str) -> DataFrame:
+    """The index rows of some shards, whose files are written as these rows are computed."""
+    pieces = map_batches(stream, partial(_pieces, layout=layout, shards=shards), _PIECES)
+    by_shard = pieces.repartitionById(len(shards), F.col("shard") - shards.start)
+    return map_batches(by_shard, partial(_write_shard, layout=layout, folder=folder), _INDEX)
+
+
 def _pieces(batches: Batches, layout: Layout, shards: range) -> Batches:
     """Cut documents at the ends of sequences, and keep the pieces that belong in these shards."""
     length, width = layout.sequence_length, np.dtype(layout.dtype).itemsize
@@ -187,7 +190,8 @@ def _pieces(batches: Batches, layout: Layout, shards: range) -> Batches:
 
 def _write_shard(batches: Batches, layout: Layout, folder: str) -> Batches:
     """Write the file of the one shard that these pieces make up, and return its index rows."""
-    pieces = pa.concat_batches(list(batches)).sort_by([("slot", "ascending"), ("offset", "ascending")])
+    in_order = [("slot", "ascending"), ("offset", "ascending")]
+    pieces = pa.concat_batches(list(batches)).sort_by(in_order)
     shard = pieces["shard"][0].as_py()
     slots = np.array(layout.slots(shard))
     bounds = np.searchsorted(pieces["slot"].to_numpy(), np.append(slots, slots[-1] + 1))

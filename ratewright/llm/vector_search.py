@@ -38,9 +38,7 @@ def quantize(embeddings: DataFrame, scale: int) -> DataFrame:
     )
 
 
-def top_k(
-    queries: DataFrame, candidates: DataFrame, k: int, block_rows: int = 8192
-) -> DataFrame:
+def top_k(queries: DataFrame, candidates: DataFrame, k: int, block_rows: int = 8192) -> DataFrame:
     """Each query's `k` highest inner products: `query_id`, `rank` from 1, `vec_id` and `score`.
 
     Both sides are as `quantize` returns them. A query never finds its own id, ties go to the
@@ -49,7 +47,8 @@ def top_k(
     ranked each time. If either side has no rows, neither has the result.
     """
     queries = store(queries.select("vec_id", "vector").distinct())
-    candidates = store(candidates.select("vec_id", "vector", F.monotonically_increasing_id().alias("row")))
+    row = F.monotonically_increasing_id().alias("row")
+    candidates = store(candidates.select("vec_id", "vector", row))
     across, down = (max(1, math.ceil(side.count() / block_rows)) for side in (queries, candidates))
 
     query = F.xxhash64("vec_id", "vector")

@@ -101,8 +101,8 @@ class Words:
     def without(self, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
         """The texts without some sorted, disjoint runs of words and the spacing after each run."""
         text_ends = self.offsets[1:] - 1
-        cut_from = self.starts[starts]
-        cut_to = np.minimum(np.r_[self.starts, len(self.data)][ends], text_ends[self.text_of(starts)])
+        cut_from, next_word = self.starts[starts], np.r_[self.starts, len(self.data)][ends]
+        cut_to = np.minimum(next_word, text_ends[self.text_of(starts)])
         gone = np.sort(np.r_[ranges(cut_from, cut_to - cut_from), text_ends], kind="stable")
         offsets = self.offsets - np.searchsorted(gone, self.offsets)
         return cut_bytes(np.delete(self.data, gone), offsets).view(pa.string())
