@@ -77,7 +77,8 @@ class Words:
     @classmethod
     def split(cls, texts: pa.Array, word_bytes: np.ndarray = NOT_SPACE) -> Words:
         """Words as written, between ASCII white space. A null text has none."""
-        data, offsets = flat_bytes(pc.binary_join_element_wise(texts.cast(pa.string()), "", " "))
+        spaced = pc.binary_join_element_wise(texts.cast(pa.string()).fill_null(""), "", " ")
+        data, offsets = flat_bytes(spaced)
         edges = np.flatnonzero(np.diff(word_bytes.take(data), prepend=False))
         starts, ends = edges[0::2].copy(), edges[1::2].copy()
         return cls(data, offsets, starts, ends, np.searchsorted(starts, offsets))
