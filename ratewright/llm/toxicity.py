@@ -1,6 +1,6 @@
 """A toxicity classifier with counterfactual logit pairing (Garg et al., 2019).
 
-It is a sparse logistic regression on which words and word stems a text has. Because abuse often
+It is a logistic regression on which telling words and word stems a text has. Because abuse often
 names a group, a plain classifier learns the group's name as a sign of it. Here every identity term
 in a labelled text is also swapped for each other term of its kind, and the squared change of the
 logit is added to the loss, so a neutral mention of a group does not raise the score.
@@ -16,9 +16,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratewright.llm.near_duplicates import Similarity
 from ratewright.llm.runtime import Batches, map_batches, map_column, store
 from ratewright.llm.words import Words, chunks
-from ratewright.operators.relational import lookup
+from ratewright.operators.relational import last_rows, lookup
 from ratewright.sources.folders import scratch_scope
 
 # Words that name a group of people. Those in one entry can stand in for each other.
@@ -34,7 +35,11 @@ IDENTITY_TERMS = (
 )
 
 _STEM_BYTES = 5
-_SWEEPS = 60
+# The log-likelihood ratio that a feature needs. Chance gives as much to one in ten thousand.
+_LEAST_EVIDENCE = 7.5
+# One imagined row, toxic to this degree, keeps the odds finite.
+_PRIOR = 0.1
+_SWEEPS = 200
 _CONVERGED = 1e-3
 
 
@@ -42,14 +47,14 @@ _CONVERGED = 1e-3
 class Training:
     """How the classifier is fitted.
 
-    All labelled rows are counted to find the `max_features` features that say most about the label.
-    The weights are then fitted on a sample by hash, with about `max_sample_values` feature values
-    and labels in all. `sparsity` and `fairness` weigh the L1 and the counterfactual penalty.
+    All labelled texts are counted to find up to `max_features` features that say most about the
+    label. The weights are then fitted on a sample by hash, with about `max_sample_values` feature
+    values and labels in all. `ridge` and `fairness` weigh the L2 and the counterfactual penalty.
     """
 
     max_features: int = 2048
     max_sample_values: int = 2_000_000
-    sparsity: float = 0.5
+    ridge: float = 1.0
     fairness: float = 10.0
     identity_terms: Sequence[str] = IDENTITY_TERMS
 
@@ -99,7 +104,8 @@ def train_toxicity(
     """Fit the classifier on the texts whose `doc_id` has `toxic` as 0 or 1 in `labels`.
 
     Other labels and null ids are ignored. An id that is labelled twice is toxic if either label
-    says so, and repeated documents count each time. Without any label, all scores are 0.1.
+    says so. Copies of a text count once, as do most near copies, or the ordinary words of one
+    much-copied insult would pass for abuse. Without any label, all scores are 0.1.
     """
     groups = training.identity_groups()
     identities = np.unique(np.concatenate([np.empty(0, np.uint64), *groups]))
@@ -107,15 +113,17 @@ def train_toxicity(
         marks = labels.select("doc_id", F.col("toxic").cast("int")).where(F.col("toxic").isin(0, 1))
         marks = store(marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
         labelled = lookup(docs.select("doc_id", "text"), marks, ["doc_id"], "inner")
-        labelled = store(labelled.select("text", "toxic"))
+        family = map_column("text", _least_shingles, "binary").alias("family")
+        labelled = labelled.select("text", "toxic", family, F.xxhash64("text").alias("draw"))
+        labelled = store(last_rows(labelled, ["family", "toxic"], ["draw"]).select("text", "toxic"))
         telling = _telling_features(labelled, identities, training.max_features)
         vocabulary = Vocabulary(np.union1d(telling, identities), identities)
         sample = _Sample(_examples(labelled, vocabulary, training), len(vocabulary.features))
 
     swaps = [np.searchsorted(vocabulary.features, group) for group in groups]
-    weights, bias = sample.fit(training.sparsity, training.fairness * sample.pairing(swaps))
-    used = weights != 0
-    return ToxicityModel(Vocabulary(vocabulary.features[used], identities), weights[used], bias)
+    expected = np.where(np.isin(vocabulary.features, identities), 0, sample.lone_weights())
+    pairing = training.fairness * sample.pairing(swaps)
+    return ToxicityModel(vocabulary, *sample.fit(expected, training.ridge, pairing))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -131,6 +139,11 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(logits / 2)
 
 
+def _least_shingles(texts: pa.Array) -> pa.Array:
+    sets = (one for rows in chunks(texts) for one in Similarity().shingle_sets(texts[rows]))
+    return pa.array([shingles[:1].tobytes() for shingles in sets], pa.binary())
+
+
 def _find(known: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which of the hashes are among the sorted `known` ones, and where they are there."""
     low_bits = np.zeros(1 << 16, bool)
@@ -181,8 +194,8 @@ def _telling_features(labelled: DataFrame, identities: np.ndarray, limit: int) -
     best = (
         map_batches(labelled, count, "feature long, toxic_count long, toxic_sum long")
         .groupBy("feature")
-        .agg(texts.alias("texts"), evidence.alias("evidence"))
-        .where(F.col("texts") > 1)
+        .agg(evidence.alias("evidence"))
+        .where(F.col("evidence") > _LEAST_EVIDENCE)
         .orderBy(F.desc("evidence"), "feature")
         .limit(limit)
     )
@@ -230,39 +243,45 @@ class _Sample:
                     pairing[[term, other], [other, term]] -= weight
         return pairing
 
-    def fit(self, sparsity: float, pairing: np.ndarray) -> tuple[np.ndarray, float]:
-        """Minimise log loss + sparsity * |w| + w'Pw / 2 by Newton steps on one weight at a time."""
-        weights = np.zeros(len(self._holders))
-        # A tenth of a toxic row and nine tenths of a clean one keep the bias finite.
-        prior = 0.1
-        toxic_rows = self._count @ self._toxic + prior
-        bias = float(np.log(toxic_rows / (self._count.sum() + 1 - toxic_rows)))
+    def lone_weights(self) -> np.ndarray:
+        """The weight that each feature of mostly toxic texts would have on its own; else 0."""
+        alone = np.array([self._log_odds(at) for at in self._holders])
+        return np.where(alone > 0, alone - self._log_odds(slice(None)), 0)
+
+    def fit(
+        self, expected: np.ndarray, ridge: float, pairing: np.ndarray
+    ) -> tuple[np.ndarray, float]:
+        """Minimise log loss + (ridge * |w - expected|^2 + w'Pw) / 2, one weight at a time.
+
+        Insults come in company. Shrunk towards zero, each would be left too weak to count alone.
+        """
+        weights, bias = expected.astype(float), self._log_odds(slice(None))
         logits = np.full(len(self._toxic), bias)
-        # Telling features go first, and leave nothing for their chance companions to explain.
-        at_start = (self._derivatives(logits, at) for at in self._holders)
-        order = np.argsort([-(slope**2) / curve for slope, curve in at_start], kind="stable")
-
-        for sweep in range(_SWEEPS):
-            before, complete = weights.copy(), sweep % 10 == 0
-            for feature in order if complete else order[weights[order] != 0]:
-                slope, curve = self._derivatives(logits, self._holders[feature])
-                slope += pairing[feature] @ weights
-                curve += pairing[feature, feature]
-                free = weights[feature] - slope / curve
-                shrunk = np.sign(free) * max(abs(free) - sparsity / curve, 0)
-                step = np.clip(shrunk - weights[feature], -1, 1)
+        for weight, at in zip(weights, self._holders):
+            logits[at] += weight
+
+        for _ in range(_SWEEPS):
+            before = weights.copy()
+            for feature, at in enumerate(self._holders):
+                slope, curve = self._derivatives(logits, at)
+                slope += ridge * (weights[feature] - expected[feature]) + pairing[feature] @ weights
+                step = np.clip(-slope / (curve + ridge + pairing[feature, feature]), -1, 1)
                 weights[feature] += step
-                logits[self._holders[feature]] += step
+                logits[at] += step
 
             slope, curve = self._derivatives(logits, slice(None))
             base = _sigmoid(bias)
-            step = np.clip(-(slope + base - prior) / (curve + base * (1 - base)), -1, 1)
+            step = np.clip(-(slope + base - _PRIOR) / (curve + base * (1 - base)), -1, 1)
             bias += float(step)
             logits += step
-            if complete and np.abs(weights - before).max(initial=abs(step)) < _CONVERGED:
+            if np.abs(weights - before).max(initial=abs(step)) < _CONVERGED:
                 break
         return weights, bias
 
+    def _log_odds(self, at: np.ndarray | slice) -> float:
+        toxic = self._count[at] @ self._toxic[at] + _PRIOR
+        return float(np.log(toxic / (self._count[at].sum() + 1 - toxic)))
+
     def _derivatives(self, logits: np.ndarray, at: np.ndarray | slice) -> tuple[float, float]:
         """The slope and curvature of the log loss when the logits of some examples move as one."""
         chance, count = _sigmoid(logits[at]), self._count[at]

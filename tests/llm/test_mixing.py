@@ -22,7 +22,7 @@ def test_weights_follow_code_points_with_null_last(spark):
 
 
 def test_the_excess_is_shared_again_until_no_target_is_above_its_limit(spark, crowded):
-    # Of 2,000 words, a is held at 30. That lifts b over its limit of 480, and c and d share the rest.
+    # Of 2,000 words, a is held at 30. That lifts b over its limit of 480; c and d share the rest.
     docs = corpus(spark, a=1, b=16, c=100, d=83)
     mix = plan_mix(docs, cycled_weights(docs, [5, 2, 1]))
     report = mix.report().collect()

@@ -38,7 +38,8 @@ def test_components_of_a_chain_a_star_and_noise(spark):
     draw = random.Random(0)
     links = [(n, n + 1) for n in range(60)] + [(n, 400) for n in range(100, 400)] + [(7, 7)]
     links += [(draw.randrange(500, 700), draw.randrange(700, 900)) for _ in range(150)]
-    found = dict(connected_components(spark.createDataFrame(links, "node long, other long")).collect())
+    table = spark.createDataFrame(links, "node long, other long")
+    found = dict(connected_components(table).collect())
     nodes = {node for link in links for node in link}
     expected = least_reachable(nodes, links)
     assert least_reachable(nodes, found.items()) == expected
@@ -73,7 +74,7 @@ def test_groups_equal_those_of_all_pairs(spark, request, width, block_rows):
     texts += [prose(3, 60) + " " + prose(n, n % 25) for n in range(40)]
     texts += ["É", "é", "Two words", "two\n\tWORDS", "", " ", None]
     # Sets of 40 and 50 shingles, which are linked, and of 39 and 49, which are not.
-    texts += [prose(4, 39 + width), prose(4, 49 + width), prose(5, 38 + width), prose(5, 48 + width)]
+    texts += [prose(seed, size + width - 1) for seed, size in [(4, 40), (4, 50), (5, 39), (5, 49)]]
     rows = list(zip(random.Random(0).sample(range(-50, 1000), len(texts)), texts))
     similarity = Similarity(shingle_words=width, block_rows=block_rows)
     found = near_duplicate_groups(documents(spark, rows), similarity).collect()

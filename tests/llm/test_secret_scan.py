@@ -16,7 +16,8 @@ from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents
 
 KEY = "q7Xv2LpR9zKw4TnB8mYc3HdF"
 ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-FRAGMENTS = ["Token", "api_KEY", "ſecret", "=", ":", " ", '"', "\n", "😀", "AKIA", "Z9" * 4, "a0" * 6]
+FRAGMENTS = ["Token", "api_KEY", "ſecret", "=", ":", " ", '"', "\n", "😀"]
+FRAGMENTS += ["AKIA", "Z9" * 4, "a0" * 6, "passwd=", "abc"]
 
 
 def plain_spans(text):
@@ -40,18 +41,16 @@ def scanner():
     return SecretScanner(Tokenizer.load())
 
 
-@given(st.lists(st.sampled_from([*FRAGMENTS, "passwd=", "abc"]), max_size=20).map("".join))
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=20).map("".join))
 @settings(deadline=None, max_examples=300)
 def test_fixed_shapes_equal_plain_matching(scanner, text):
     [spans] = scanner.spans(pa.array([text]))
     assert [span for span in spans if span.kind != "random"] == plain_spans(text)
 
 
-@pytest.mark.parametrize(
-    "alphabet", [string.ascii_letters + string.digits + "+/", string.ascii_lowercase + string.digits]
-)
-def test_random_keys_tokenize_badly(scanner, alphabet):
-    draw = random.Random(0)
+@pytest.mark.parametrize("letters", [string.ascii_letters + "+/", string.ascii_lowercase])
+def test_random_keys_tokenize_badly(scanner, letters):
+    draw, alphabet = random.Random(0), letters + string.digits
     keys = ["".join(draw.choices(alphabet, k=draw.randint(24, 60))) for _ in range(500)]
     assert sum(map(scanner.is_random, keys)) >= 490
 

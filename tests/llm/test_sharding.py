@@ -23,7 +23,8 @@ def loads(rows):
 @pytest.mark.parametrize("slack", [0.0, 0.1])
 def test_a_row_passes_only_full_shards_on_its_way_clockwise(spark, slack):
     ring = Ring(shards=7, replicas=4, slack=slack)
-    rows = assign_shards(numbered(spark, 1000), ring).withColumn("at", F.xxhash64("doc_id")).collect()
+    assigned = assign_shards(numbered(spark, 1000), ring)
+    rows = assigned.withColumn("at", F.xxhash64("doc_id")).collect()
     points, owners, _ = ring.nodes()
     counts, capacity, overflowed = loads(rows), ring.capacities(1000), 0
     assert all(counts[shard] <= capacity[shard] for shard in counts) and len(rows) == 1000

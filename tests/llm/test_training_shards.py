@@ -23,8 +23,8 @@ def texts_in(folder, tokenizer):
     """Undo the permutation and decode the documents."""
     layout = json.loads((folder / MANIFEST).read_text())
     sequences = np.array(list(read_sequences(str(folder))))
-    stream = sequences[Permutation(len(sequences), layout["seed"])(np.arange(len(sequences)))].ravel()
-    stream, padding = np.split(stream, [layout["tokens"]])
+    slots = Permutation(len(sequences), layout["seed"])(np.arange(len(sequences)))
+    stream, padding = np.split(sequences[slots].ravel(), [layout["tokens"]])
     assert (padding == tokenizer.end_of_text).all()
     *texts, rest = np.split(stream, np.flatnonzero(stream == tokenizer.end_of_text) + 1)
     assert not len(rest)
@@ -54,7 +54,8 @@ def test_shards_hold_every_document_and_resume_anywhere(spark, tmp_path, tokeniz
     rows = [(n, prose(n, n % 50 + 1)) for n in range(120)] + [(7, "again <|endoftext|>")] * 5
     one, other = tmp_path / "one", tmp_path / "other"
     docs = documents(spark, rows)
-    index = write_training_shards(docs, str(one), tokenizer, 32, 50, seed=5).orderBy("slot").collect()
+    written = write_training_shards(docs, str(one), tokenizer, 32, 50, seed=5)
+    index = written.orderBy("slot").collect()
 
     texts = texts_in(one, tokenizer)
     assert Counter(texts) == Counter(text for _, text in rows)
