@@ -59,6 +59,7 @@ class HammingJoin:
         shared = store(
             _SHARED_KEYS.find(
                 signatures.select("node", "signature"),
+                ["node"],
                 self._entries,
                 signatures.count() * len(self.kept_positions()),
                 lambda found: pa.record_batch({"group": found["key"], "node": found["node"]}),

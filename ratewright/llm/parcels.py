@@ -104,6 +104,7 @@ class RepeatFinder:
     def find(
         self,
         rows: DataFrame,
+        identity: Sequence[str],
         produce: Callable[[Batches], Iterable[np.ndarray]],
         expected: int,
         receive: Receiver,
@@ -112,7 +113,8 @@ class RepeatFinder:
         """Pass the repeats among the entries that `produce` makes of `rows` to `receive`.
 
         Repeats within a task are recognised before the shuffle. Only the first of them goes to its
-        key's partition and the others go anywhere, so no partition fills up with one hot key.
+        key's partition and the others go anywhere, so no partition fills up with one hot key. Rows
+        are read in the order of their `identity`, so that a retried task routes each entry alike.
         """
         parcels = Parcels.sized(rows.sparkSession, self.layout, expected)
 
@@ -127,7 +129,8 @@ class RepeatFinder:
             self._mark(entries)
             return receive(entries.compress(entries["repeat"]))
 
-        return parcels.deliver(map_batches(rows, send, PARCEL_SCHEMA), select, schema)
+        sent = map_batches(rows.sortWithinPartitions(*identity), send, PARCEL_SCHEMA)
+        return parcels.deliver(sent, select, schema)
 
     def _mark(self, entries: np.ndarray) -> np.ndarray:
         """Set `repeat` as far as these entries show. Return those that follow a key's first."""

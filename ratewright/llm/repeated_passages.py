@@ -52,7 +52,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     different texts under one id are ordered by a hash. No rows give no rows, and texts of any
     length count in full.
     """
-    texts = docs.select("doc_id", F.hash("text").alias("variant"), "text")
+    texts = docs.select(F.col("doc_id").cast("long"), F.hash("text").alias("variant"), "text")
     later = store_result(docs.sparkSession, lambda: _later_windows(texts, window))
     cut = map_batches(
         texts.join(later.hint("shuffle_hash"), _DOCUMENT, "left"),
@@ -88,7 +88,7 @@ def _repeats(
         places = entries_of(homeward.layout, **{name: found[name] for name, _ in _WINDOWS})
         return homeward.pack(places, hash_fields(places, _DOCUMENT))
 
-    parcels = finder.find(rows, produce, expected, send_home, PARCEL_SCHEMA)
+    parcels = finder.find(rows, _DOCUMENT, produce, expected, send_home, PARCEL_SCHEMA)
     schema = "doc_id long, variant int, starts array<int>, counts array<int>"
     return homeward.deliver(parcels, _ranges_by_document, schema)
 

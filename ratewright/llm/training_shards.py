@@ -138,7 +138,7 @@ def _token_stream(docs: DataFrame, tokenizer: Tokenizer, seed: int) -> DataFrame
                 yield batch[rows].drop_columns("text").append_column("tokens", tokens)
 
     content = F.xxhash64(F.lit(seed), "doc_id", "text").alias("content")
-    texts = docs.where(F.col("text") != "").select("doc_id", content, "text")
+    texts = docs.where(F.col("text") != "").select(F.col("doc_id").cast("long"), content, "text")
     n_tokens = (F.length("tokens") / tokenizer.dtype.itemsize).cast("long")
     encoded = store(
         map_batches(texts, tokenize, "doc_id long, content long, tokens binary").withColumns(
