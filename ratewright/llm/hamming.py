@@ -22,17 +22,18 @@ _SHARED_KEYS = RepeatFinder(key=[("key", "i8")], place=[("node", "i8")])
 
 @dataclass(frozen=True)
 class HammingJoin:
-    """Connects all signatures of `length` one-byte symbols that differ in at most `radius`.
+    """Connects all signatures of `length` symbols that differ in at most `radius`.
 
     The signature is cut into so many chunks that `radius` differences leave one chunk with at most
     `chunk_errors` of them. Each way to blank that many symbols of a chunk is an index key, so two
-    signatures within the radius are certain to share a key.
+    signatures within the radius are certain to share a key. `symbol` is their NumPy type.
     """
 
     length: int
     radius: int
     chunk_errors: int = 1
     block_rows: int = 1024
+    symbol: str = "u1"
 
     def kept_positions(self) -> list[list[int]]:
         """For each index, the positions of the symbols in its key."""
@@ -45,7 +46,7 @@ class HammingJoin:
 
     def keys(self, signatures: np.ndarray) -> np.ndarray:
         """The keys of a matrix of signatures: a row per index, a column per signature."""
-        symbols = mix(256 * np.arange(self.length)[:, None] + np.ascontiguousarray(signatures.T))
+        symbols = mix(np.arange(self.length)[:, None] << 32 | np.ascontiguousarray(signatures.T))
         return np.stack([symbols[kept].sum(axis=0) for kept in self.kept_positions()])
 
     def links(self, signatures: DataFrame) -> DataFrame:
@@ -55,32 +56,34 @@ class HammingJoin:
         return Linker(payloads, self._compare).links(members)
 
     def _buckets(self, signatures: DataFrame) -> DataFrame:
-        """The nodes of each shared key. Of keys with the same nodes, one stands for all."""
+        """Groups that hold the nodes of every shared key.
+
+        Near copies share most of their keys. Keys with the same least node therefore make one
+        group, which has each of its nodes once and not once per key.
+        """
         shared = store(
             _SHARED_KEYS.find(
                 signatures.select("node", "signature"),
                 ["node"],
                 self._entries,
                 signatures.count() * len(self.kept_positions()),
-                lambda found: pa.record_batch({"group": found["key"], "node": found["node"]}),
-                "group long, node long",
+                lambda found: pa.record_batch({"key": found["key"], "node": found["node"]}),
+                "key long, node long",
             )
         )
-        digests = [F.bit_xor(F.xxhash64(F.lit(half), "node")).alias(half) for half in "ab"]
-        by_nodes = shared.groupBy("group").agg(*digests).groupBy("a", "b")
-        distinct = store(by_nodes.agg(F.min("group").alias("group")).select("group"))
-        return store(lookup(shared, distinct, ["group"], "semi"))
+        groups = store(shared.groupBy("key").agg(F.min("node").alias("group")))
+        return store(lookup(shared, groups, ["key"], "inner").select("group", "node").distinct())
 
     def _entries(self, batches: Batches) -> Iterator[np.ndarray]:
         for batch in batches:
             for rows in chunks(batch["signature"], 1 << 18):
                 data, _ = flat_bytes(batch["signature"][rows])
-                keys = self.keys(data.reshape(-1, self.length))
+                keys = self.keys(data.view(self.symbol).reshape(-1, self.length))
                 nodes = np.tile(batch["node"][rows].to_numpy(), len(keys))
                 yield entries_of(_SHARED_KEYS.layout, key=keys.ravel().view(np.int64), node=nodes)
 
     def _compare(self, payloads: Sequence[bytes]) -> Comparison:
-        tile = np.frombuffer(b"".join(payloads), np.uint8).reshape(-1, self.length)
+        tile = np.frombuffer(b"".join(payloads), self.symbol).reshape(-1, self.length)
 
         def within_radius(one: int, others: np.ndarray) -> np.ndarray:
             differs = tile.take(others, axis=0) != tile[one]

@@ -25,7 +25,7 @@ from ratewright.llm.runtime import Batches, beside_row, map_batches, map_column,
 from ratewright.llm.words import RunHasher, Words, chunks, cut_bytes, mix, ranges
 from ratewright.operators.relational import last_rows, lookup
 
-_SYMBOL_BITS = 8
+_SYMBOL, _SYMBOL_BITS = "<u2", 16
 _BLOCK_SHINGLES = 1 << 17
 
 
@@ -66,13 +66,13 @@ class Similarity:
         return [_distinct(part) for part in np.split(hashes, np.cumsum(counts)[:-1])]
 
     def signatures(self, sets: Sequence[np.ndarray]) -> np.ndarray:
-        """For each set, eight bits of its minimum under each permutation; zeros if it is empty."""
+        """For each set, 16 bits of its minimum under each permutation; zeros if it is empty."""
         sizes = np.array([len(shingles) for shingles in sets])
         firsts = (np.cumsum(sizes) - sizes)[sizes > 0]
         values = np.concatenate(sets).astype(np.uint32) | 1
         factors = mix(np.arange(self.permutations)).astype(np.uint32) | 1
         minima = np.stack([np.minimum.reduceat(values * factor, firsts) for factor in factors])
-        signatures = np.zeros((len(sets), self.permutations), np.uint8)
+        signatures = np.zeros((len(sets), self.permutations), _SYMBOL)
         signatures[sizes > 0] = (mix(minima) >> 64 - _SYMBOL_BITS).T
         return signatures
 
@@ -139,15 +139,16 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
         for batch in batches:
             for rows in chunks(batch["text"], 1 << 19):
                 sets = similarity.shingle_sets(batch["text"][rows])
-                offsets = similarity.permutations * np.arange(len(sets) + 1)
+                signatures = similarity.signatures(sets)
+                offsets = signatures.strides[0] * np.arange(len(sets) + 1)
                 yield (
                     batch[rows]
                     .drop_columns("text")
                     .append_column("n_shingles", pa.array(map(len, sets), pa.int64()))
-                    .append_column("signature", cut_bytes(similarity.signatures(sets), offsets))
+                    .append_column("signature", cut_bytes(signatures, offsets))
                 )
 
-    texts = docs.select("doc_id", _digest().alias("digest"), "text")
+    texts = docs.select(F.col("doc_id").cast("long"), _digest().alias("digest"), "text")
     schema = "doc_id long, digest binary, n_shingles long, signature binary"
     return map_batches(texts, sketch, schema).withColumn("row", F.monotonically_increasing_id())
 
@@ -159,7 +160,8 @@ def _groups(docs: DataFrame, sketches: DataFrame, similarity: Similarity) -> Dat
         .groupBy("digest", "n_shingles", "signature")
         .agg(F.min("row").alias("node"), F.min("doc_id").alias("doc_id"), F.count("*").alias("n"))
     )
-    join = HammingJoin(similarity.permutations, similarity.radius(), 1, similarity.block_rows)
+    length, radius = similarity.permutations, similarity.radius()
+    join = HammingJoin(length, radius, block_rows=similarity.block_rows, symbol=_SYMBOL)
     neighbours = store(
         texts.drop("signature", "n").join(connected_components(join.links(texts)), "node")
     )
