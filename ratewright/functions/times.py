@@ -11,9 +11,11 @@ _DAY_SECONDS = 86_400
 
 # Spark's casts also accept text such as '2025' or '2025-12-1', so shapes are checked first.
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
-_DATE_TIME = rf"{_DATE}[T ]\d\d:\d\d:\d\d(\.\d+)?"
-_ZONED_TIME = rf"{_DATE_TIME}(Z|[+-]\d\d:\d\d)"
-_ANY_ISO_TIME = rf"{_DATE}([T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?)?"
+_CLOCK = r"[T ]\d\d:\d\d(:\d\d(\.\d+)?)?"
+_ZONE = r"(Z|[+-]\d\d(:?\d\d)?)"
+_DATE_TIME = f"{_DATE}{_CLOCK}"
+_ZONED_TIME = f"{_DATE_TIME}{_ZONE}"
+_ANY_ISO_TIME = f"{_DATE}({_CLOCK}{_ZONE}?)?"
 
 
 def _has_shape(text: Column, shape: str) -> Column:
@@ -25,23 +27,28 @@ def parse_date(text: Column) -> Column:
     return F.when(_has_shape(text, _DATE), text.try_cast("date"))
 
 
+def _with_seconds(text: Column) -> Column:
+    has_them = F.substring(text, 17, 1) == ":"
+    return F.when(has_them, text).otherwise(F.overlay(text, F.lit(":00"), 17, 0))
+
+
 def parse_zoned_time(text: Column) -> Column:
-    """The instant of a full ISO date-time that ends in Z or an offset, else null."""
-    return F.when(_has_shape(text, _ZONED_TIME), text.try_cast("timestamp"))
+    """The instant of an ISO date-time, with or without seconds, that ends in Z or an offset.
+
+    The offset may be written +01:00, +0100 or +01. Any other text gives null.
+    """
+    return F.when(_has_shape(text, _ZONED_TIME), _with_seconds(text).try_cast("timestamp"))
 
 
 def assume_utc(text: Column) -> Column:
-    """Mark a full ISO date-time that has no zone as UTC; other text is left alone."""
+    """Mark an ISO date-time that has no zone as UTC; other text is left alone."""
     return F.when(_has_shape(text, _DATE_TIME), F.concat(text, F.lit("Z"))).otherwise(text)
 
 
 def parse_iso_time(text: Column) -> Column:
     """The instant of an ISO date or date-time, read as UTC unless it names an offset."""
-    with_seconds = (
-        F.when(F.length(text) == 10, F.concat(text, F.lit("T00:00:00")))
-        .when(F.substring(text, 17, 1) != ":", F.overlay(text, F.lit(":00"), 17, 0))
-        .otherwise(text)
-    )
+    at_midnight = F.when(F.length(text) == 10, F.concat(text, F.lit("T00:00:00")))
+    with_seconds = at_midnight.otherwise(_with_seconds(text))
     missing_zone = F.when(text.rlike(":.*[Z+-]"), "").otherwise("Z")
     instant = F.concat(with_seconds, missing_zone).try_cast("timestamp")
     return F.when(_has_shape(text, _ANY_ISO_TIME), instant)

@@ -10,8 +10,11 @@ normalised AS (
         CASE WHEN length(slashed) = 6 AND NOT contains(slashed, '/')
             THEN left(slashed, 3) || '/' || right(slashed, 3) ELSE slashed END AS currency_pair,
         CASE WHEN regexp_full_match(
-                timestamp_text, '\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)')
-            THEN TRY_CAST(timestamp_text AS TIMESTAMPTZ) END AS timestamp,
+                timestamp_text,
+                '\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)')
+            THEN TRY_CAST(
+                regexp_replace(timestamp_text, '^(.{16})([Z+-])', '\1:00\2') AS TIMESTAMPTZ)
+            END AS timestamp,
         nullif(open, 'NaN') AS o, nullif(high, 'NaN') AS h, nullif(low, 'NaN') AS l,
         nullif(close, 'NaN') AS c
     FROM spelled
