@@ -40,11 +40,14 @@ def fixed_decimals(number: Column, places: int) -> Column:
     """A number's binary value rounded to `places` decimals, without exponent or grouping.
 
     `format_string` rounds the shortest decimal form instead, which other languages do not, so
-    hashes of its text could not be verified elsewhere. Splitting off the fraction is exact.
+    hashes of its text could not be verified elsewhere. Splitting off the fraction is exact. A tie,
+    which only an odd multiple of 2^-(places + 1) can be, goes away from zero.
     """
     size = F.abs(number)
     whole = F.floor(size)
-    fraction = F.format_number(size - whole, places)
+    is_tie = (size - whole) * 2.0 ** (places + 1) % 2 == 1
+    nudge = F.when(is_tie, 10.0 ** -(places + 1)).otherwise(0.0)
+    fraction = F.format_number(size - whole + nudge, places)
     exact = F.concat(
         F.when(number < 0, "-").otherwise(""),
         (whole + fraction.startswith("1").cast("long")).cast("string"),

@@ -7,6 +7,7 @@ import json
 import math
 import re
 from datetime import UTC, datetime, timedelta
+from decimal import ROUND_HALF_UP, Decimal, localcontext
 from functools import cache
 from operator import itemgetter
 
@@ -237,3 +238,9 @@ def merkle_root(leaves: list[str]) -> str:
 def merkle_siblings(leaves: list[str], position: int) -> list[str]:
     heights = range((len(leaves) - 1).bit_length())
     return [merkle_node(leaves, height, (position >> height) ^ 1) for height in heights]
+
+
+def ten_decimals(number: float) -> str:
+    """The exact binary value to ten decimals, with a tie away from zero."""
+    with localcontext(rounding=ROUND_HALF_UP):
+        return f"{Decimal(number + 0.0):.10f}"

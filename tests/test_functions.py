@@ -15,6 +15,7 @@ from ratewright.model import OHLC, Run
 from ratewright.operators.validation import to_canonical, validate_records
 from ratewright.sources import schemas
 from tests import brute_force
+from tests.brute_force import ten_decimals
 from tests.support import at, rows_of
 
 
@@ -48,11 +49,11 @@ def test_reading_text(apply, crowded, function, cases):
 
 def test_fixed_decimals_round_the_binary_value(apply):
     noise = random.Random(0)
-    values = [1.15620000005, 0.99999999996, 12345678.9, -1e-12, 0.0, 2.0**62]
+    values = [1.15620000005, 1.00048828125, 0.99999999996, 12345678.9, -1e-12, 0.0, 2.0**62]
     values += [noise.uniform(-1, 1) * 10 ** noise.randint(-12, 17) for _ in range(3000)]
     values += [float(f"1.{noise.randrange(10**10):010d}5") for _ in range(3000)]
     written = apply(lambda value: numbers.fixed_decimals(value, 10), values, "double")
-    assert written == [f"{value:.10f}" for value in values]
+    assert written == list(map(ten_decimals, values))
 
 
 def test_weekdays_between(apply):
