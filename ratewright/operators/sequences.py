@@ -7,7 +7,9 @@ slice. Results stay exact, because each slice is given what it needs from the ot
 * for a frame of nearby rows, copies of the few rows across its borders;
 * for a running or overall aggregate, one precomputed value that stands for the other slices.
 
-Short groups are one slice. When no group is long, the plan is just the plain window.
+Short groups are one slice. When no group is long, the plan is just the plain window. Before a
+second window, the long groups are split off and materialized, so that what their slices need from
+each other is read instead of being computed again.
 """
 
 from __future__ import annotations
@@ -73,7 +75,11 @@ class Sequences:
     order: Sequence[str]
     reach: int
     max_rows: int
+    largest_group: int
     in_cut_group: Column | None = None
+    # The groups that were not cut, which `rows` includes until the cut ones are split off.
+    uncut: DataFrame | None = None
+    windows: int = 0
 
     @classmethod
     def of(
@@ -85,6 +91,7 @@ class Sequences:
         reach: int = 0,
         ties: bool = False,
         max_rows: int | None = None,
+        largest_group: int | None = None,
     ) -> Sequences:
         """Look for long groups and cut them. This counts and, if need be, samples `rows`.
 
@@ -95,10 +102,12 @@ class Sequences:
             reach: The furthest that `nearby` will look, in rows.
             ties: Whether rows may be equal in `keys` and `order`; their order is then arbitrary.
             max_rows: An upper bound on the number of rows, if that is cheaper than counting.
+            largest_group: An upper bound on the rows of one group, if one is known.
         """
-        whole = cls(rows, keys, order, reach, rows.count() if max_rows is None else max_rows)
+        max_rows = rows.count() if max_rows is None else max_rows
+        whole = cls(rows, keys, order, reach, max_rows, largest_group or max_rows)
         size = max(slice_rows(rows.sparkSession), whole.max_rows // MAX_SLICES)
-        if whole.max_rows <= _SLICES_WORTH_CUTTING * size:
+        if whole.largest_group <= _SLICES_WORTH_CUTTING * size:
             return whole
         cuts = materialize(whole._sample_cuts(size))
         all_cuts, most_cuts, cuts_repeat = cuts.agg(
@@ -121,7 +130,8 @@ class Sequences:
 
     def with_columns(self, **columns: Column) -> Sequences:
         """Add columns computed from the row alone."""
-        return replace(self, rows=self.rows.withColumns(columns))
+        uncut = self.uncut.withColumns(columns) if self.is_sliced else None
+        return replace(self, rows=self.rows.withColumns(columns), uncut=uncut)
 
     def nearby(
         self,
@@ -140,12 +150,13 @@ class Sequences:
             raise ValueError(f"these sequences were cut for a reach of {self.reach} rows")
         if not self.is_sliced:
             return replace(self, rows=compute(self.rows, self._window()))
-        padded = self.rows.withColumn(_BORROWED, F.lit(False))
+        ready = self._before_window()
+        padded = ready.rows.withColumn(_BORROWED, F.lit(False))
         for count, step in ((before, 1), (after, -1)):
             if count:
-                padded = padded.unionByName(self._lend(count, step))
-        own_rows = compute(padded, self._window()).where(~F.col(_BORROWED))
-        return replace(self, rows=own_rows.drop(_BORROWED))
+                padded = padded.unionByName(ready._lend(count, step))
+        own_rows = compute(padded, self._window()).where(~F.col(_BORROWED)).drop(_BORROWED)
+        return replace(ready, rows=own_rows, uncut=compute(self.uncut, self._window()))
 
     def running(self, **folds: Fold) -> Sequences:
         """Add aggregates over the row and all earlier rows of its group."""
@@ -170,17 +181,26 @@ class Sequences:
 
     def to_frame(self) -> DataFrame:
         """The rows with every column added so far."""
-        return self.rows.drop(_IS_CUT, _SLICE, _COPY)
+        return self._of_all(lambda rows: rows.drop(_IS_CUT, _SLICE, _COPY))
 
     def per_slice(self, by: Column, *aggregates: Column) -> DataFrame:
         """Aggregate each slice by a further key, which needs no shuffle after a window.
 
         The result has the keys, that further key, the aggregates, and whether the group `is_cut`.
         """
-        grouped = self.rows.groupBy(*self._partition(), by).agg(*aggregates)
+        grouped = self._of_all(lambda rows: rows.groupBy(*self._partition(), by).agg(*aggregates))
         is_cut = F.col(_IS_CUT) if self.is_sliced else F.lit(False)
         return grouped.withColumn("is_cut", is_cut).drop(_IS_CUT, _SLICE)
 
+    def _before_window(self) -> Sequences:
+        rows = materialize(self.rows.where(self.in_cut_group)) if self.windows else self.rows
+        return replace(self, rows=rows, windows=self.windows + 1)
+
+    def _of_all(self, finish: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        if self.windows > 1:
+            return finish(self.uncut).unionByName(finish(self.rows))
+        return finish(self.rows)
+
     def _sample_cuts(self, size: int) -> DataFrame:
         """Every n-th row of a sample, for the groups that have so many.
 
@@ -212,7 +232,8 @@ class Sequences:
             rows = rows.withColumn(_SLICE, F.when(reached, further).otherwise(F.col(_SLICE)))
         # Unless it is settled, the optimizer unfolds the search, which triples with every step.
         rows = settled(rows.drop(_GROUP, _CUTS), _SLICE)
-        return replace(self, rows=rows, in_cut_group=self._cut_group_filter(cuts))
+        uncut = rows.where(~F.col(_IS_CUT))
+        return replace(self, rows=rows, uncut=uncut, in_cut_group=self._cut_group_filter(cuts))
 
     def _cut_group_filter(self, cuts: DataFrame) -> Column:
         """With few cut groups it also names their text keys, so that scans can skip the others."""
@@ -248,15 +269,16 @@ class Sequences:
             return self.with_columns(**local)
 
         whole_group = end == Window.unboundedFollowing
-        carries = F.broadcast(self._carries(folds, whole_group, backwards))
+        ready = self._before_window()
+        carries = F.broadcast(ready._carries(folds, whole_group, backwards))
 
         def merged(name: str) -> Column:
             combine = F.coalesce if whole_group else folds[name].combine
             return combine(F.col(_CARRY)[name], local[name])
 
-        rows = self.rows.join(carries, F.struct(*self.keys, _SLICE) == F.col(_GROUP), "left")
+        rows = ready.rows.join(carries, F.struct(*self.keys, _SLICE) == F.col(_GROUP), "left")
         rows = rows.withColumns({name: merged(name) for name in folds})
-        return replace(self, rows=rows.drop(_GROUP, _CARRY))
+        return replace(ready, rows=rows.drop(_GROUP, _CARRY), uncut=self.uncut.withColumns(local))
 
     def _carries(self, folds: dict[str, Fold], whole_group: bool, backwards: bool) -> DataFrame:
         """One row per slice, with the folds over the slices that come first or over all slices."""
