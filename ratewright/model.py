@@ -11,6 +11,11 @@ PRICES = ["open", "high", "low", "close"]
 NUMBERS = [*PRICES, "volume"]
 CONTENT = ["source_kind", *NUMBERS]
 RECORD = [*KEY, *CONTENT]
+STORED = [*RECORD, "provider_payload_hash", "ingested_at", "updated_at"]
+
+# A record of this version says what produced it. One without such a lineage is of version 1.
+RECORD_VERSION = 2
+LINEAGE = ["decoder_version", "response_id", "position", "run_id", "fetched_at", "payload_sha256"]
 
 # The two kinds of record: a full bar, or a single published rate held in `close`.
 OHLC = "ohlc"
@@ -41,3 +46,15 @@ class Backoff:
     first_wait_ms: int = 250
     longest_wait_ms: int = 2000
     jitter_percent: int = 15
+
+
+@dataclass(frozen=True)
+class Breaker:
+    """A provider is down after `threshold` failures in a row, until `cooldown` after the last."""
+
+    threshold: int = 3
+    cooldown: timedelta = timedelta(hours=24)
+
+    def __post_init__(self) -> None:
+        if self.threshold < 1:
+            raise ValueError("the failure threshold must be at least 1")

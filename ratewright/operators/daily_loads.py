@@ -22,7 +22,8 @@ from ratewright.model import CONTENT, KEY, SERIES
 from ratewright.operators.relational import last_rows, lookup, stored_rows
 from ratewright.operators.validation import is_valid
 from ratewright.operators.watermarks import lookback_verdict
-from ratewright.sources.folders import materialize
+
+SERIES_DAY = [*SERIES, "load_date"]
 
 
 def run_time() -> Column:
@@ -30,44 +31,66 @@ def run_time() -> Column:
     return midnight(F.date_add("load_date", 1))
 
 
-def screen_by_day(records: DataFrame, watermarks: DataFrame, lookback: timedelta) -> DataFrame:
-    """Give validated records the lookback verdict of the load on their `load_date`."""
+def opening_marks(records: DataFrame, watermarks: DataFrame) -> DataFrame:
+    """The `watermark` of each series before each `load_date` on which it has validated records."""
     could_move_mark = is_valid() & (F.col("timestamp") <= run_time())
     earlier_days = (
         Window.partitionBy(SERIES).orderBy("load_date").rowsBetween(Window.unboundedPreceding, -1)
     )
     mark = F.greatest("watermark", F.max("newest").over(earlier_days))
-    daily_marks = materialize(
+    return (
         records.where(could_move_mark)
-        .groupBy(*SERIES, "load_date")
+        .groupBy(SERIES_DAY)
         .agg(F.max("timestamp").alias("newest"))
         .join(watermarks, SERIES, "left")
-        .select(*SERIES, "load_date", mark.alias("watermark"))
+        .select(*SERIES_DAY, mark.alias("watermark"))
     )
-    marked = lookup(records, daily_marks, [*SERIES, "load_date"])
+
+
+def screen_by_day(records: DataFrame, marks: DataFrame, lookback: timedelta) -> DataFrame:
+    """Give validated records the lookback verdict of their day's load, by its opening marks."""
+    marked = lookup(records, marks, SERIES_DAY)
     return marked.withColumns(lookback_verdict(run_time(), lookback)).drop("watermark")
 
 
 def final_writes(kept: DataFrame, stored: DataFrame) -> DataFrame:
-    """For each key that any of the loads wrote: the row as last written, and its `write_count`."""
+    """For each key that any of the loads wrote: the row as last written, and its `write_count`.
+
+    A record does not count if the stored row came from it or from one loaded after it. A day that
+    is loaded in several parts counts as one write.
+    """
     sender_hash = F.struct("provider_payload_hash")
-    current = stored_rows(stored, kept).select(*KEY, "ingested_at", sender_hash.alias("stored"))
+    current = stored_rows(stored, kept).select(
+        *KEY,
+        "ingested_at",
+        "updated_at",
+        "write_count",
+        F.col("arrival_seq").alias("stored_seq"),
+        sender_hash.alias("stored"),
+    )
+    same_load = run_time().eqNullSafe(F.col("updated_at"))
+    is_later = F.when(same_load, F.col("arrival_seq") > F.col("stored_seq")).otherwise(
+        run_time() > F.col("updated_at")
+    )
     days = Window.partitionBy(KEY).orderBy("load_date")
     hash_before = F.coalesce(F.lag(sender_hash).over(days), "stored")
     writes = (
         last_rows(kept, [*KEY, "load_date"], ["arrival_seq"])
         .join(current, KEY, "left")
+        .where(F.isnull("stored_seq") | is_later)
         .withColumn("writes", ~sender_hash.eqNullSafe(hash_before))
         .where("writes")
     )
     written = F.struct(*CONTENT, "provider_payload_hash", "arrival_seq")
+    was_counted = same_load & F.isnotnull("write_count")
+    count = F.zeroifnull(F.max("write_count")) + F.count_if(~was_counted)
     return (
         writes.groupBy(KEY)
         .agg(
             F.max_by(written, "load_date").alias("last"),
             F.min(F.coalesce("ingested_at", run_time())).alias("ingested_at"),
             F.max(run_time()).alias("updated_at"),
-            F.count("*").cast("int").alias("write_count"),
+            count.cast("int").alias("write_count"),
             F.bool_or(F.isnotnull("stored")).alias("was_stored"),
         )
         .select(*KEY, "last.*", "ingested_at", "updated_at", "write_count", "was_stored")

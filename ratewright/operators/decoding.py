@@ -1,7 +1,7 @@
 """Turning logged provider answers into canonical records and a verdict on every call.
 
-All formats are decoded in one pass over the log. The only shuffle removes repeated deliveries,
-and it leaves each call's records together, so counting them per call needs no other.
+All formats are decoded in one pass over the log, where it is read. Repeated deliveries are removed
+afterwards, from the verdicts and records, so that the bodies need not be shuffled.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from ratewright.functions import json_values as json
 from ratewright.functions.pairs import normalize_pair, pair_of
 from ratewright.functions.rules import failure_reason, is_incomplete_bar
 from ratewright.model import CONTENT, NUMBERS, RECORD
-from ratewright.operators.relational import lookup, settled
+from ratewright.operators.relational import last_rows, lookup, settled
 from ratewright.operators.validation import is_valid
 from ratewright.sources.folders import materialize
 from ratewright.sources.payloads import FORMATS, PayloadFormat, by_format
@@ -47,11 +47,11 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
 def decode_responses(
     responses: DataFrame, providers: DataFrame, formats: Formats = FORMATS
 ) -> DataFrame:
-    """One row per entry of each distinct answer, and one for an answer without any.
+    """One row per entry of each delivered answer, and one for an answer without any.
 
     Pass the result to `records_of` and `classify_calls`. No payload, however broken, raises.
     """
-    return _decode(_distinct_calls(responses, _using(providers, formats), "left"), formats)
+    return _decode(_with_formats(responses, _using(providers, formats), "left"), formats)
 
 
 def decode_records(
@@ -62,8 +62,9 @@ def decode_records(
 
 
 def records_of(decoded: DataFrame) -> DataFrame:
-    """The decoded records, valid or not, with `readable`, `failure_reason` and their call."""
-    return decoded.where("is_record").drop("is_record", "error_without_records")
+    """Each decoded record once, valid or not, with `readable`, `failure_reason` and its call."""
+    records = decoded.where("is_record").drop("is_record", "error_without_records")
+    return last_rows(records, ["response_id", "position"], ["attempt"])
 
 
 def classify_calls(decoded: DataFrame, *, tolerate_invalid: bool = False) -> DataFrame:
@@ -73,9 +74,11 @@ def classify_calls(decoded: DataFrame, *, tolerate_invalid: bool = False) -> Dat
     such records, one valid record is enough to make it good.
     """
     is_record = F.col("is_record")
+    # Deliveries of a call are equal, and each has exactly one first row.
+    deliveries = F.count_if(F.zeroifnull("position") == 0)
     calls = decoded.groupBy(*CALL, "error_without_records").agg(
-        F.count_if(is_record).alias("row_count"),
-        F.count_if(is_record & ~is_valid()).alias("invalid_count"),
+        (F.count_if(is_record) / deliveries).cast("long").alias("row_count"),
+        (F.count_if(is_record & ~is_valid()) / deliveries).cast("long").alias("invalid_count"),
         F.max(F.when(is_record & is_valid(), F.col("timestamp"))).alias("newest_timestamp"),
     )
     too_many_invalid = F.col("invalid_count") >= (F.col("row_count") if tolerate_invalid else 1)
@@ -102,7 +105,10 @@ def payload_schema_drift(
         F.array(F.lit(None)), _shapes(answer, "top"), F.coalesce(record_shapes, F.array())
     )
     seen = materialize(
-        answers.withColumn("shape", F.explode(F.array_distinct(shapes)))
+        answers.withColumn("shapes", F.array_distinct(shapes))
+        .select("response_id", "data_source", "fetched_at", "shapes")
+        .distinct()
+        .withColumn("shape", F.explode("shapes"))
         .groupBy("data_source", "shape")
         .agg(
             F.count("*").alias("responses"),
@@ -136,13 +142,13 @@ def _using(providers: DataFrame, formats: Formats) -> DataFrame:
     return providers.where(F.col("payload_format").isin(*formats))
 
 
-def _distinct_calls(responses: DataFrame, providers: DataFrame, how: str) -> DataFrame:
+def _with_formats(responses: DataFrame, providers: DataFrame, how: str) -> DataFrame:
     registry = providers.select("data_source", "payload_format")
-    return distinct_responses(lookup(responses, registry, ["data_source"], how))
+    return lookup(responses, registry, ["data_source"], how)
 
 
 def _answered_calls(responses: DataFrame, providers: DataFrame) -> DataFrame:
-    return _distinct_calls(responses.where(F.isnull("transport_error")), providers, "inner")
+    return _with_formats(responses.where(F.isnull("transport_error")), providers, "inner")
 
 
 def _answer() -> Column:
@@ -159,7 +165,8 @@ def _decode(calls: DataFrame, formats: Formats) -> DataFrame:
         entries = entries.withColumns(columns)
     record = ["position", "timestamp", *CONTENT, "readable", "failure_reason", "payload"]
     entries = settled(entries, "is_record", "failure_reason")
-    return entries.select(*CALL, "error_without_records", "is_record", *record)
+    origin = ["decoder_version", "payload_sha256"]
+    return entries.select(*CALL, *origin, "error_without_records", "is_record", *record)
 
 
 @cache
@@ -176,6 +183,7 @@ def _call_steps(formats: Formats) -> Steps:
         .when(F.isnull("entries"), "wrong shape")
         .otherwise(by_format(formats, lambda layout: layout.without_records))
     )
+    version = by_format(formats, lambda layout: layout.version)
     return [
         {"answer": _answer(), "currency_pair": pair_of(), "quote": F.upper("quote")},
         {"entries": by_format(formats, lambda layout: layout.entries(F.col("answer")))},
@@ -183,6 +191,8 @@ def _call_steps(formats: Formats) -> Steps:
             "error_without_records": error,
             "normal_pair": normalize_pair(F.col("currency_pair")),
             "source_kind": by_format(formats, lambda layout: layout.source_kind),
+            "decoder_version": F.concat_ws("/", "payload_format", version),
+            "payload_sha256": F.sha2("body", 256),
         },
     ]
 

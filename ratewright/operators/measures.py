@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ratewright.functions.numbers import is_usable_rate, log_change, relative_change
@@ -19,7 +19,6 @@ from ratewright.model import KEY, SERIES
 from ratewright.operators.relational import last_rows, lookup
 from ratewright.operators.rolling import with_means, with_moments
 from ratewright.operators.sequences import Sequences, max_of
-from ratewright.sources.folders import materialize
 
 AVERAGE_LENGTHS = (7, 30, 90)
 VOLATILITY_LENGTH = 30
@@ -153,22 +152,46 @@ def _period_returns(series: Sequences, **periods: Callable[[str], Column]) -> Se
     return series.running(**openings).with_columns(**returns)
 
 
-def revision_context(history: DataFrame, changed: DataFrame) -> DataFrame:
-    """The part of `history` that is needed to measure it again after some keys have `changed`.
+def revision_starts(changed: DataFrame) -> DataFrame:
+    """Per series, `revise_from`: a change affects it from the earliest changed key on."""
+    return changed.groupBy(SERIES).agg(F.min("timestamp").alias("revise_from"))
 
-    A change affects its series from the earliest changed key on, which is added as `revise_from`.
-    Those rows depend on the rest of that week and month and on one longest frame before it. The
-    remaining history is never shuffled.
+
+def _period_start() -> Column:
+    return F.least(utc_week("revise_from"), utc_month("revise_from"))
+
+
+def revision_context(history: DataFrame, starts: DataFrame) -> DataFrame:
+    """The part of `history` that is needed to measure it again from the materialized `starts`.
+
+    Those rows depend on the rest of their week and month and on one longest frame before it.
     """
-    starts = materialize(changed.groupBy(SERIES).agg(F.min("timestamp").alias("revise_from")))
     touched = lookup(history, starts, SERIES, "inner")
-    period_start = midnight(F.least(utc_week("revise_from"), utc_month("revise_from")))
-    is_older = F.col("timestamp") < period_start
+    is_older = F.col("timestamp") < midnight(_period_start())
     lead_in = last_rows(touched.where(is_older), SERIES, ["timestamp"], _REACH)
     return touched.where(~is_older).unionByName(lead_in)
 
 
+def monthly_counts(rates: DataFrame) -> DataFrame:
+    """The `count` of each series' rows in each `month`."""
+    return rates.groupBy(*SERIES, utc_month("timestamp").alias("month")).count()
+
+
+def months_needed(counts: DataFrame, starts: DataFrame) -> DataFrame:
+    """The first instant of each month of `monthly_counts` that a `revision_context` can reach."""
+    is_older = F.col("month") < F.trunc(_period_start(), "month")
+    later_months = Window.partitionBy(SERIES).orderBy(F.desc("month"))
+    lead_in = F.sum(F.when(is_older, F.col("count")))
+    lead_in = lead_in.over(later_months.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        counts.join(starts, SERIES)
+        .withColumn("lead_in", F.coalesce(lead_in, F.lit(0)))
+        .where(F.col("lead_in") < _REACH)
+        .select(*SERIES, midnight("month").alias("timestamp"))
+    )
+
+
 def revised_measures(context: DataFrame) -> DataFrame:
-    """`series_measures` of just those rows of a `revision_context` that the change can affect."""
-    measured = series_measures(materialize(context))
+    """`series_measures` of just the rows of a materialized context that the change can affect."""
+    measured = series_measures(context)
     return measured.where(F.col("timestamp") >= F.col("revise_from")).drop("revise_from")

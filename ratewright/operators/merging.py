@@ -1,7 +1,7 @@
 """Deciding what a batch of valid records changes in the stored table.
 
 The result is a list of changes as long as the batch. Writing it is left to the store, which then
-rewrites only the months that something was updated in.
+rewrites only the files in which something was updated.
 """
 
 from __future__ import annotations
@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.functions.hashing import content_hash
-from ratewright.model import CONTENT, KEY
-from ratewright.operators.relational import last_rows, lookup, stored_rows
+from ratewright.model import CONTENT, KEY, LINEAGE, RECORD, RECORD_VERSION
+from ratewright.operators.relational import last_rows, lookup, split_by_series_months, stored_rows
+from ratewright.sizing import fits_broadcast
 from ratewright.sources.folders import materialize
 
 ACTIONS = ["inserted", "updated", "unchanged"]
@@ -46,7 +47,8 @@ def plan_changes(
 ) -> DataFrame:
     """The record that counts for each key, with its `action` and the audit times to write."""
     incoming, existing = F.struct(*rule.compare), F.col("stored")
-    current = stored_rows(stored, records).select(*KEY, "ingested_at", incoming.alias("stored"))
+    carried = [name for name in ("ingested_at", "write_count") if name in stored.columns]
+    current = stored_rows(stored, records).select(*KEY, *carried, incoming.alias("stored"))
     replaces = incoming > existing if rule.must_exceed else incoming != existing
     action = F.when(existing.isNull(), "inserted").when(replaces, "updated").otherwise("unchanged")
     return (
@@ -65,10 +67,27 @@ def plan_changes(
 
 def with_actions(table: DataFrame, changes: DataFrame) -> DataFrame:
     """Label each row of a merged table with its `action`; 'retained' if the batch had no record."""
-    labelled = table.join(changes.select(*KEY, "action"), KEY, "left")
+    actions = changes.select(*KEY, "action")
+    if fits_broadcast(actions):
+        return table.join(F.broadcast(actions), KEY, "left").fillna("retained", ["action"])
+    touched, untouched = split_by_series_months(table, actions)
+    labelled = touched.join(actions, KEY, "left").unionByName(untouched, allowMissingColumns=True)
     return labelled.fillna("retained", ["action"])
 
 
+def with_lineage(records: DataFrame) -> DataFrame:
+    """Gather what produced each decoded record into the `lineage` that is stored with it."""
+    version = F.lit(RECORD_VERSION).alias("record_version")
+    return records.withColumn("lineage", F.struct(version, *LINEAGE))
+
+
+def spell_out_lineage(table: DataFrame) -> DataFrame:
+    """Stored rows of both versions with `record_version` and their lineage as plain columns."""
+    version = F.coalesce("lineage.record_version", F.lit(1)).alias("record_version")
+    parts = [f"lineage.{name}" for name in LINEAGE]
+    return table.select(*RECORD, "ingested_at", "updated_at", version, *parts)
+
+
 def compare_fingerprints(records: DataFrame, stored: DataFrame) -> DataFrame:
     """Add our own `content_hash`, and whether content and sender's hash differ from the stored row.
 

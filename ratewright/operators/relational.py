@@ -54,11 +54,18 @@ def stored_rows(rates: DataFrame, records: DataFrame) -> DataFrame:
     keys = records.select(KEY)
     if fits_broadcast(keys):
         return rates.join(F.broadcast(keys), KEY, "semi")
+    touched, _ = split_by_series_months(rates, keys)
+    return touched.join(keys.distinct(), KEY, "semi")
+
+
+def split_by_series_months(rates: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle, the rates that may have one of the keys and those that cannot."""
     series_month = F.xxhash64(*SERIES, utc_month("timestamp"))
     touched = materialize(keys.select(series_month.alias("_touched")).distinct())
-    if fits_broadcast(touched):
-        rates = rates.join(F.broadcast(touched), series_month == F.col("_touched"), "semi")
-    return rates.join(keys.distinct(), KEY, "semi")
+    if not fits_broadcast(touched):
+        return rates, rates.limit(0)
+    on = series_month == F.col("_touched")
+    return tuple(rates.join(F.broadcast(touched), on, how) for how in ("semi", "anti"))
 
 
 def last_rows(

@@ -18,7 +18,13 @@ from ratewright.functions.hashing import content_hash
 from ratewright.functions.times import utc_date
 from ratewright.model import DEFAULT_LOOKBACK, KEY, Run
 from ratewright.operators import daily_loads, monitoring
-from ratewright.operators.merging import BY_CONTENT, BY_SENDER_HASH, MergeRule, plan_changes
+from ratewright.operators.merging import (
+    BY_CONTENT,
+    BY_SENDER_HASH,
+    MergeRule,
+    plan_changes,
+    with_lineage,
+)
 from ratewright.operators.quarantine import rejected_arrivals, rejected_records
 from ratewright.operators.validation import distinct_arrivals, is_valid, validate_arrivals
 from ratewright.operators.watermarks import advance_watermarks, is_kept, propose_watermarks, screen
@@ -93,10 +99,9 @@ def merge_records(
 ) -> DataFrame:
     """Upsert valid, materialized records and return the change for each of their keys.
 
-    Only the months that the records fall in are read.
+    Only the partitions that the records fall in are read.
     """
-    stored = store.rates.read(store.rates.months_of(records))
-    changes = materialize(plan_changes(records, stored, run.time, rule))
+    changes = materialize(plan_changes(records, store.rates.read(near=records), run.time, rule))
     action = F.col("action")
     written, updated = changes.where(action != "unchanged"), changes.where(action == "updated")
     store.rates.upsert(written, KEY, replaced=updated)
@@ -133,11 +138,10 @@ def load_extraction(
 ) -> Load:
     """Load the winning calls' records, and record the request outcomes and the run's metrics.
 
-    Providers send no fingerprint, so content decides what is a correction.
+    Providers send no fingerprint, so content decides what is a correction. Each row that is
+    written keeps the lineage of its record.
     """
-    records = extraction.records.withColumns(
-        {"provider_payload_hash": content_hash(), "arrival_seq": F.lit(None).cast("long")}
-    )
+    records = with_lineage(extraction.records).withColumn("provider_payload_hash", content_hash())
     screened = materialize(screen(records, store.watermarks.read(), run.time, lookback))
     _, changes = run_together(
         store.spark,
@@ -168,29 +172,27 @@ def catch_up(
     arrivals: DataFrame,
     lookback: timedelta = DEFAULT_LOOKBACK,
     through: date | None = None,
-) -> DataFrame:
+) -> None:
     """Leave the store as one load per UTC day of `received_at` would, taken in day order.
 
-    It goes on after the last day that the store has loaded. Pass `through` to leave out a day that
-    is not over yet. Returns the rows written, each with the `write_count` of loads that wrote it.
+    It loads every arrival that the store has not handled yet, so a day that was not over at the
+    last start is completed, by the marks that it began with. `through` is the last day to load.
     """
-    pending = arrivals.withColumn("load_date", utc_date("received_at"))
-    if last_loaded := store.loaded_days.read().agg(F.max("load_date")).first()[0]:
-        pending = pending.where(F.col("load_date") > last_loaded)
+    pending = distinct_arrivals(arrivals).withColumn("load_date", utc_date("received_at"))
     if through:
         pending = pending.where(F.col("load_date") <= through)
+    pending = pending.join(store.handled.read(), "arrival_seq", "anti")
+    validated = materialize(validate_arrivals(pending))
+
+    def keep_timely() -> DataFrame:
+        marks = daily_loads.opening_marks(validated, store.watermarks.read())
+        store.opening_marks.add_missing(marks, daily_loads.SERIES_DAY)
+        screened = daily_loads.screen_by_day(validated, store.opening_marks.read(), lookback)
+        return materialize(screened.where(is_kept()))
 
-    validated = materialize(validate_arrivals(distinct_arrivals(pending)))
     rejected = rejected_arrivals(validated, daily_loads.run_time())
-    screened = daily_loads.screen_by_day(validated, store.watermarks.read(), lookback)
-    _, kept = run_together(
-        store.spark,
-        lambda: store.add_to_quarantine(rejected),
-        lambda: materialize(screened.where(is_kept())),
-    )
-    stored = store.rates.read(store.rates.months_of(kept))
-    writes = materialize(daily_loads.final_writes(kept, stored))
+    _, kept = run_together(store.spark, lambda: store.add_to_quarantine(rejected), keep_timely)
+    writes = materialize(daily_loads.final_writes(kept, store.rates.read(near=kept)))
     store.rates.upsert(writes, KEY, replaced=writes.where("was_stored"))
     commit_watermarks(store, daily_loads.final_watermarks(kept))
-    store.loaded_days.append(validated.select("load_date").distinct())
-    return writes
+    store.handled.append(validated.select("arrival_seq"))

@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratewright.functions.times import utc_month
 from ratewright.model import KEY, SERIES
 from ratewright.operators import measures, quality
 from ratewright.operators.measures import AVERAGES, RETURNS, ROLLING, VOLATILITY
@@ -16,7 +17,7 @@ from ratewright.operators.validation import stage_rates
 from ratewright.session import run_together
 from ratewright.sources import schemas
 from ratewright.sources.folders import materialize
-from ratewright.sources.tables import Table
+from ratewright.sources.tables import Table, by_month
 
 _log = logging.getLogger(__name__)
 
@@ -29,51 +30,90 @@ ROLLING_SCHEMA = f"{_doubles(VOLATILITY, *AVERAGES)}, rolling_sample_count bigin
 _PERFORMANCE = f"{schemas.KEY}, {_doubles('close', *RETURNS)}"
 _TRENDS = f"""
     {schemas.KEY}, source_kind string, close double, intraday_spread_pct double, {ROLLING_SCHEMA}"""
-_QUALITY = """
+_COUNTED = """
     data_source string, source_kind string, total_records bigint, duplicate_records bigint,
     invalid_close_records bigint, invalid_currency_pair_records bigint,
-    invalid_ohlc_records bigint, latest_record_timestamp timestamp, freshness_lag_seconds double"""
+    invalid_ohlc_records bigint, latest_record_timestamp timestamp"""
+_QUALITY = f"{_COUNTED}, freshness_lag_seconds double"
+_MONTHLY_QUALITY = f"{_COUNTED}, month date"
+_MONTH_COUNTS = f"{schemas.SERIES}, month date, count bigint"
 _STAGING_TESTS = "test string, failing_rows bigint"
 
 
+class MonthIndex:
+    """The rows of each series by month, from which a revision knows which months to read."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._counts = Table(spark, f"{folder}/series_months", _MONTH_COUNTS, order=["month"])
+
+    def exists(self) -> bool:
+        """Whether anything has been counted."""
+        return self._counts.exists()
+
+    def rebuild(self, rates: DataFrame) -> None:
+        """Count the whole history."""
+        self._counts.replace(measures.monthly_counts(rates))
+
+    def needed(self, starts: DataFrame) -> DataFrame:
+        """A key in each counted month that revising the series from their `starts` has to read."""
+        return measures.months_needed(self._counts.read(), starts)
+
+    def update(self, context: DataFrame) -> None:
+        """Count again the months that a revision changes, which its context holds in full."""
+        changed = context.where(utc_month("timestamp") >= utc_month("revise_from"))
+        self._counts.upsert(materialize(measures.monthly_counts(changed)), [*SERIES, "month"])
+
+
 class Marts:
     """The performance, trend and quality marts under one folder."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
-        self.performance = Table(spark, f"{folder}/currency_performance", _PERFORMANCE, "timestamp")
-        self.trends = Table(spark, f"{folder}/volatility_trends", _TRENDS, "timestamp")
+        layout = by_month("timestamp"), KEY
+        self.performance = Table(spark, f"{folder}/currency_performance", _PERFORMANCE, *layout)
+        self.trends = Table(spark, f"{folder}/volatility_trends", _TRENDS, *layout)
         self.quality = Table(spark, f"{folder}/data_quality_metrics", _QUALITY)
         self.staging_tests = Table(spark, f"{folder}/staging_tests", _STAGING_TESTS)
+        self._monthly_quality = Table(spark, f"{folder}/monthly_quality", _MONTHLY_QUALITY)
+        self._months = MonthIndex(spark, folder)
 
     def build(self, rates: DataFrame, as_of: datetime) -> None:
         """Stage and test the rates and replace all three marts. Failed tests are only reported."""
         staged = stage_rates(rates)
-        run_together(
-            self.spark,
-            lambda: self.build_series_marts(staged),
-            lambda: self.quality.replace(quality.data_quality_metrics(staged, as_of)),
-            lambda: self._test(staged),
-        )
+
+        def test_and_measure() -> None:
+            self.build_quality(staged, as_of, unique_keys=not self._test(staged)["unique_key"])
+
+        run_together(self.spark, lambda: self.build_series_marts(staged), test_and_measure)
+
+    def has_series_marts(self) -> bool:
+        """Whether `build_series_marts` has completed."""
+        return self.performance.exists() and self.trends.exists() and self._months.exists()
 
     def build_series_marts(self, rates: DataFrame) -> None:
-        """Replace the two marts that have a row per observation."""
+        """Replace the two marts that have a row per observation, from one pass of windows."""
+        measured = measures.series_measures(_measurable(rates))
+        measured = materialize(self.trends.arrange(measured))
         run_together(
             self.spark,
-            lambda: self.performance.replace(measures.currency_performance(rates)),
-            lambda: self.trends.replace(measures.volatility_trends(rates)),
+            lambda: self.performance.replace(measured, arranged=True),
+            lambda: self.trends.replace(measured, arranged=True),
+            lambda: self._months.rebuild(measured),
         )
 
-    def refresh(self, rates: DataFrame, changed: DataFrame) -> DataFrame:
+    def refresh(self, rates: Table, changed: DataFrame) -> DataFrame:
         """Bring those two marts in line with `rates`, of which the keys `changed` were written.
 
         The outcome equals a full rebuild. Returns the rows that were computed anew.
         """
-        history = measures.intraday_spread(rates).select(
-            *KEY, "source_kind", "close", "intraday_spread_pct"
+        starts = materialize(measures.revision_starts(changed))
+        history = rates.read(near=self._months.needed(starts).unionByName(changed.select(KEY)))
+        context = materialize(measures.revision_context(_measurable(history), starts))
+        revised, _ = run_together(
+            self.spark,
+            lambda: materialize(measures.revised_measures(context)),
+            lambda: self._months.update(context),
         )
-        context = measures.revision_context(history, changed)
-        revised = materialize(measures.revised_measures(context))
         run_together(
             self.spark,
             lambda: self.performance.upsert(revised, KEY),
@@ -81,6 +121,17 @@ class Marts:
         )
         return revised
 
+    def build_quality(self, rates: DataFrame, as_of: datetime, unique_keys: bool = False) -> None:
+        """Replace the quality mart, and the monthly figures that it adds up."""
+        self._monthly_quality.replace(quality.monthly_quality(rates, unique_keys))
+        self.quality.replace(quality.total_quality(self._monthly_quality.read(), as_of))
+
+    def refresh_quality(self, rates: Table, changed: DataFrame, as_of: datetime) -> None:
+        """Bring the quality mart in line with `rates`, reading only the partitions that changed."""
+        recounted = quality.monthly_quality(rates.read(near=changed), unique_keys=True)
+        self._monthly_quality.upsert(materialize(recounted), ["data_source", "month"])
+        self.quality.replace(quality.total_quality(self._monthly_quality.read(), as_of))
+
     def overview(self) -> DataFrame:
         """One row per series from the written marts: row counts, newest values and quality."""
 
@@ -106,8 +157,15 @@ class Marts:
             )
         )
 
-    def _test(self, staged: DataFrame) -> None:
+    def _test(self, staged: DataFrame) -> dict[str, int]:
         self.staging_tests.replace(quality.staging_tests(staged))
-        for test, failing_rows in self.staging_tests.read().collect():
+        results = dict(self.staging_tests.read().collect())
+        for test, failing_rows in results.items():
             if failing_rows:
                 _log.warning("staging test %s fails for %d rows", test, failing_rows)
+        return results
+
+
+def _measurable(rates: DataFrame) -> DataFrame:
+    spreads = measures.intraday_spread(rates)
+    return spreads.select(*KEY, "source_kind", "close", "intraday_spread_pct")

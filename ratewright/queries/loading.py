@@ -10,7 +10,7 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratewright.model import DEFAULT_LOOKBACK, KEY, Backoff, Run
+from ratewright.model import DEFAULT_LOOKBACK, KEY, STORED, Backoff, Run
 from ratewright.operators import history, merging, watermarks
 from ratewright.operators.validation import distinct_arrivals, valid_arrivals
 from ratewright.plans import loading
@@ -30,7 +30,7 @@ def open_store(inputs: Inputs, output_dir: str | None) -> RateStore:
 
 
 def _table_with_actions(store: RateStore, changes: DataFrame) -> DataFrame:
-    return merging.with_actions(store.rates.read().drop("arrival_seq"), changes)
+    return merging.with_actions(store.rates.read().select(STORED), changes)
 
 
 def incremental_load(
@@ -58,15 +58,34 @@ def ingest_responses(
     max_attempts: int = Backoff.max_attempts,
 ) -> DataFrame:
     """Take raw provider answers all the way to the rate table, and return it with its actions."""
-    inputs = Inputs(spark, data_dir)
+    store, load = _ingest(Inputs(spark, data_dir), output_dir, run, lookback, max_attempts)
+    return _table_with_actions(store, load.changes).drop("provider_payload_hash")
+
+
+def record_lineage(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    run: Run = RUN,
+    lookback: timedelta = DEFAULT_LOOKBACK,
+    max_attempts: int = Backoff.max_attempts,
+) -> DataFrame:
+    """Ingest provider answers; return each stored rate with the decoder and call behind it."""
+    store, _ = _ingest(Inputs(spark, data_dir), output_dir, run, lookback, max_attempts)
+    return merging.spell_out_lineage(store.rates.read())
+
+
+def _ingest(
+    inputs: Inputs, output_dir: str | None, run: Run, lookback: timedelta, max_attempts: int
+) -> tuple[RateStore, loading.Load]:
     call_log = inputs.requests(), inputs.responses(), inputs.providers()
     store, extraction = run_together(
-        spark,
+        inputs.spark,
         lambda: open_store(inputs, output_dir),
         lambda: extract(*call_log, max_attempts, tolerate_invalid=True),
     )
-    load = loading.load_extraction(store, extraction, run, lookback)
-    return _table_with_actions(store, load.changes).drop("provider_payload_hash")
+    return store, loading.load_extraction(store, extraction, run, lookback)
 
 
 def upsert_rates(
@@ -89,9 +108,8 @@ def scheduled_load_runs(
     """Catch up on daily loads; return the final table and how many of them wrote each row."""
     inputs = Inputs(spark, data_dir)
     store = open_store(inputs, output_dir)
-    writes = loading.catch_up(store, inputs.arrivals(), lookback, through)
-    table = store.rates.read().drop("arrival_seq")
-    return table.join(writes.select(*KEY, "write_count"), KEY, "left").fillna(0, ["write_count"])
+    loading.catch_up(store, inputs.arrivals(), lookback, through)
+    return store.rates.read().select(*STORED, "write_count").fillna(0, ["write_count"])
 
 
 def resume_interrupted_load(

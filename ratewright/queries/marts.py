@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewright.model import DEFAULT_LOOKBACK, KEY, Run
-from ratewright.operators import measures, validation
+from ratewright.operators import measures, quality, validation
 from ratewright.plans.loading import Load, load_arrivals
 from ratewright.plans.marts import Marts
-from ratewright.queries.defaults import AS_OF, RUN, output_folder
+from ratewright.queries.defaults import AS_OF, HISTORY_END, RUN, output_folder
 from ratewright.session import run_together
+from ratewright.sources.folders import materialize
 from ratewright.sources.inputs import Inputs
 from ratewright.sources.store import RateStore
+from ratewright.sources.tables import Table
 
 
 def stage_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,20 +107,55 @@ def load_and_refresh_marts(
     """
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir)
     store, marts = RateStore(spark, folder), Marts(spark, folder)
-    is_new = not store.rates.exists()
-    before_load = inputs.rates() if is_new else store.rates.read()
 
-    def build_missing_marts() -> None:
-        if not (marts.performance.exists() and marts.trends.exists()):
-            marts.build_series_marts(before_load)
+    def build_missing_marts(rates: DataFrame) -> None:
+        if not marts.has_series_marts():
+            marts.build_series_marts(rates)
 
-    def seed_and_load() -> Load:
+    changed = _prepare_and_load(build_missing_marts, store, inputs, run, lookback)
+    shown = [*measures.RETURNS, "intraday_spread_pct", *measures.ROLLING]
+    return marts.refresh(store.rates, changed).select(*KEY, "close", *shown)
+
+
+def refresh_quality_mart(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    run: Run = RUN,
+    lookback: timedelta = DEFAULT_LOOKBACK,
+) -> DataFrame:
+    """Load the arrivals and update the quality mart; return it with its growth since it began."""
+    inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir)
+    store, marts = RateStore(spark, folder), Marts(spark, folder)
+    first = Table(spark, f"{folder}/first_quality_metrics", marts.quality.schema)
+
+    def build_first_mart(rates: DataFrame) -> None:
+        if not first.exists():
+            marts.build_quality(rates, HISTORY_END, unique_keys=True)
+            first.replace(marts.quality.read())
+
+    changed = _prepare_and_load(build_first_mart, store, inputs, run, lookback)
+    marts.refresh_quality(store.rates, changed, run.time)
+    return quality.quality_changes(marts.quality.read(), first.read())
+
+
+def _prepare_and_load(
+    prepare: Callable[[DataFrame], None],
+    store: RateStore,
+    inputs: Inputs,
+    run: Run,
+    lookback: timedelta,
+) -> DataFrame:
+    """Call `prepare` with the rates before the load, and return the rows that the run wrote."""
+
+    def load() -> Load:
         store.seed(inputs.rates(), inputs.watermarks())
         return load_arrivals(store, inputs.arrivals(), run, lookback)
 
-    _, load = run_together(spark, build_missing_marts, seed_and_load)
-    rates = store.rates.read()
-    changed = load.written() if is_new else rates.where(F.col("updated_at") == run.time)
-    revised = marts.refresh(rates, changed)
-    shown = [*measures.RETURNS, "intraday_spread_pct", *measures.ROLLING]
-    return revised.select(*KEY, "close", *shown)
+    if not store.rates.exists():
+        _, loaded = run_together(store.spark, lambda: prepare(inputs.rates()), load)
+        return loaded.written()
+    prepare(store.rates.read())
+    load()
+    return materialize(store.rates.read().where(F.col("updated_at") == run.time).select(KEY))

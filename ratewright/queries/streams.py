@@ -78,4 +78,4 @@ def stream_volatility_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     rates = Inputs(spark, data_dir).rates().select(*KEY, "close", "ingested_at", "updated_at")
     job = TrendStream(spark, scratch_folder(spark, "stream"))
     play(job.start, Replay(rates, "ingested_at"))
-    return job.mart.read()
+    return job.mart.read().drop("updated_at")

@@ -20,6 +20,8 @@ _SESSION_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # A job has more generated classes than the default cache holds, and streams repeat them all.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A load names its partitions, and listing a few hundred is quicker than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
     # Recording a Python call site per expression costs several JVM calls each time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

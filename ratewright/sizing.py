@@ -1,4 +1,4 @@
-"""How much one task or one broadcast may hold. Both limits are Spark settings."""
+"""How much one task, one broadcast or one file may hold. The limits are Spark settings."""
 
 from __future__ import annotations
 
@@ -8,8 +8,9 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 
 SLICE_ROWS = "spark.ratewright.sliceRows"
 BROADCAST_BYTES = "spark.ratewright.broadcastBytes"
+FILE_ROWS = "spark.ratewright.fileRows"
 
-_DEFAULTS = {SLICE_ROWS: 50_000, BROADCAST_BYTES: 64 * 1024 * 1024}
+_DEFAULTS = {SLICE_ROWS: 50_000, BROADCAST_BYTES: 64 * 1024 * 1024, FILE_ROWS: 1_000_000}
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 
@@ -22,6 +23,11 @@ def slice_rows(spark: SparkSession) -> int:
     return _setting(spark, SLICE_ROWS)
 
 
+def file_rows(spark: SparkSession) -> int:
+    """The most rows in a file of a written table, and so the most that one correction rewrites."""
+    return _setting(spark, FILE_ROWS)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a table's uncompressed size and say whether it may be broadcast."""
     row_bytes = F.lit(8 * (len(table.columns) + 2)).cast("long")

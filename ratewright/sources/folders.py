@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
+from functools import cache
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -21,22 +23,56 @@ class Folder:
         self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def has(self, name: str) -> bool:
+        """Whether there is a file or subfolder of this name."""
+        return self._files.exists(self._at(name))
+
+    def count(self, subfolder: str) -> int:
+        """The number of entries in a subfolder."""
+        return len(self._entries(subfolder))
+
     def names(self, subfolder: str = ".") -> list[str]:
         """The sorted names inside the folder or a subfolder; none if it does not exist."""
-        path = self._new_path(self._path, subfolder)
-        if not self._files.exists(path):
-            return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(path))
+        return sorted(entry.getPath().getName() for entry in self._entries(subfolder))
+
+    def sizes(self, subfolder: str) -> dict[str, int]:
+        """The bytes of each entry in a subfolder."""
+        return {entry.getPath().getName(): entry.getLen() for entry in self._entries(subfolder)}
 
     def move(self, source: str, target: str) -> None:
         """Rename one entry of the folder."""
-        paths = [self._new_path(self._path, name) for name in (source, target)]
-        if not self._files.rename(*paths):
-            raise OSError(f"could not move {paths[0]} to {paths[1]}")
+        if not self._files.rename(self._at(source), self._at(target)):
+            raise OSError(f"could not move {self._at(source)} to {self._at(target)}")
+
+    def merge(self, source: str, target: str) -> None:
+        """Move into one subfolder whatever another has that it lacks, at any depth."""
+        for entry in self._entries(source):
+            name = entry.getPath().getName()
+            if not self.has(f"{target}/{name}"):
+                self.move(f"{source}/{name}", f"{target}/{name}")
+            elif entry.isDirectory():
+                self.merge(f"{source}/{name}", f"{target}/{name}")
 
     def create(self, subfolder: str = ".") -> None:
         """Make the folder or a subfolder."""
-        self._files.mkdirs(self._new_path(self._path, subfolder))
+        self._files.mkdirs(self._at(subfolder))
+
+    def write_text(self, name: str, text: str) -> None:
+        """Make a new, small file."""
+        with closing(self._files.create(self._at(name), False)) as file:
+            file.write(text.encode())
+
+    def read_text(self, name: str) -> str:
+        """The content of a small file."""
+        with closing(self._files.open(self._at(name))) as file:
+            return file.readAllBytes().decode()
+
+    def _at(self, name: str) -> JavaObject:
+        return self._new_path(self._path, name)
+
+    def _entries(self, subfolder: str) -> Sequence[JavaObject]:
+        path = self._at(subfolder)
+        return self._files.listStatus(path) if self._files.exists(path) else []
 
 
 class _ScratchFolder(Folder):
@@ -86,10 +122,14 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ratewright-"))
-    return context.getCheckpointDir()
+    return _single_machine_root()
+
+
+@cache
+def _single_machine_root() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='ratewright-')}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

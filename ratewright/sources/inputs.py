@@ -62,3 +62,7 @@ class Inputs:
     def policy_rates(self) -> DataFrame:
         """Interest-rate decisions and what had been expected of them."""
         return self._read("policy_rates", schemas.POLICY_RATES)
+
+    def event_quotes(self) -> DataFrame:
+        """Market quotes captured around interest-rate decisions, delivered at least once."""
+        return self._read("event_quotes", schemas.EVENT_QUOTES)

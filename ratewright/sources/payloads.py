@@ -41,6 +41,7 @@ class PayloadFormat:
         lower_bound: From a request's `since` to the bound that such a provider really applies.
         without_records: The error category of a well-formed answer with nothing wanted in it.
         has_record_objects: Whether entries are objects whose keys are watched for drift.
+        version: Stored with every record. Raise it when the same answer would decode differently.
     """
 
     source_kind: str
@@ -51,6 +52,7 @@ class PayloadFormat:
     lower_bound: Expression = lambda since: F.lit(None).cast("timestamp")
     without_records: str = "empty response"
     has_record_objects: bool = True
+    version: int = 1
 
 
 def object_fields(**keys: str) -> Expression:

@@ -25,6 +25,10 @@ ARRIVALS = f"""
 
 RATES = f"{RECORD}, provider_payload_hash string, ingested_at timestamp, updated_at timestamp"
 
+LINEAGE = """struct<
+    record_version: int, decoder_version: string, response_id: bigint, position: int,
+    run_id: string, fetched_at: timestamp, payload_sha256: string>"""
+
 WATERMARKS = f"{SERIES}, watermark timestamp, last_successful_run_id string, updated_at timestamp"
 
 REJECTION = f"""
@@ -38,3 +42,5 @@ DATED_RATES = "rate_date string, base string, quote string, rate double"
 POLICY_RATES = """
     decision_id bigint, currency string, announced_at timestamp, rate_pct double,
     expected_pct double"""
+
+EVENT_QUOTES = "quote_id bigint, currency_pair string, quoted_at timestamp, rate double"

@@ -7,26 +7,35 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratewright.model import KEY
 from ratewright.session import run_together
 from ratewright.sources import schemas
-from ratewright.sources.tables import Table
+from ratewright.sources.tables import Table, by_id_range, by_month, by_provider
 
-# `arrival_seq` names the arrival behind a row, and is null for rows that came another way.
-_RATES = f"{schemas.RATES}, arrival_seq bigint"
+# `arrival_seq` names the arrival behind a row and `lineage` the provider's answer; each is null for
+# rows that came another way. `write_count` is the number of daily loads that wrote the row.
+_RATES = f"{schemas.RATES}, arrival_seq bigint, write_count int, lineage {schemas.LINEAGE}"
 _QUARANTINE = f"quarantine_id string, arrival_seq bigint, {schemas.REJECTION}"
-_LOADED_DAYS = "load_date date"
+_OPENING_MARKS = f"{schemas.SERIES}, load_date date, watermark timestamp"
 
 
 class RateStore:
-    """The tables that loads maintain. A folder with nothing in it is an empty store."""
+    """The tables that loads maintain. A folder with nothing in it is an empty store.
+
+    Daily loads also keep the ids of the arrivals that they have `handled`, and the `opening_marks`
+    that each day began with.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
-        self.rates = Table(spark, f"{folder}/rates", _RATES, monthly_by="timestamp")
+        by_source_and_month = {**by_provider(), **by_month("timestamp")}
+        by_arrival = by_id_range("arrival_seq")
+        self.rates = Table(spark, f"{folder}/rates", _RATES, by_source_and_month, KEY)
         self.watermarks = Table(spark, f"{folder}/watermarks", schemas.WATERMARKS)
-        self.quarantine = Table(spark, f"{folder}/quarantine", _QUARANTINE)
-        self.loaded_days = Table(spark, f"{folder}/loaded_days", _LOADED_DAYS)
+        self.quarantine = Table(spark, f"{folder}/quarantine", _QUARANTINE, by_arrival)
+        self.handled = Table(spark, f"{folder}/handled", "arrival_seq bigint", by_arrival)
+        self.opening_marks = Table(spark, f"{folder}/opening_marks", _OPENING_MARKS)
 
     def seed(
         self,
@@ -38,7 +47,7 @@ class RateStore:
 
         def copy(table: Table, rows: DataFrame | None) -> None:
             if rows is not None and not table.exists():
-                table.replace(rows.withColumn("arrival_seq", F.lit(None).cast("long")))
+                table.replace(rows)
 
         run_together(
             self.spark,
@@ -50,7 +59,7 @@ class RateStore:
 
     def add_to_quarantine(self, entries: DataFrame) -> None:
         """Append the entries whose id the quarantine does not hold yet."""
-        self.quarantine.append(entries.join(self.quarantine.read(), "quarantine_id", "anti"))
+        self.quarantine.add_missing(entries, ["quarantine_id"])
 
     def census(self, run_time: datetime) -> DataFrame:
         """Per provider, the rows of each table and how many of them were written at `run_time`."""

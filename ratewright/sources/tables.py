@@ -1,168 +1,200 @@
-"""Parquet tables whose writes are all-or-nothing and never destroy earlier data.
+"""Plain, partitioned Parquet tables that can be upserted, and that survive a failed write.
 
-Overwriting Parquet in place loses rows when a job dies half way, and cannot read the rows that it
-replaces. So every write goes to a new numbered subfolder, which counts once Spark has put its
-`_SUCCESS` marker there. Whatever is marked `whole` hides what came before it:
-
-    rates/00000001-whole/period=2025-10-01/
-    rates/00000001-whole/period=2025-11-01/           hidden by the next write
-    rates/00000002-part/period=2025-10-01/            more rows for October
-    rates/00000002-part/period=2025-11-01-whole/      all of November
-
-A table has one writer at a time. Hidden folders stay until a retention job removes them.
+`spark.read.parquet(path)` gives a table's current rows. A write is first staged in a subfolder that
+Spark's readers ignore. Only when it is complete are its files moved in, and those that they replace
+moved aside to `_replaced`, where they stay for whoever may want them back. If the moving is
+interrupted, the next use of the table finishes it. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+import threading
+import uuid
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ratewright.functions.times import utc_month
-from ratewright.sizing import fits_broadcast
-from ratewright.sources.folders import Folder, materialize
+from ratewright.sizing import file_rows, fits_broadcast
+from ratewright.sources.folders import Folder
 
-_WHOLE, _PART = "-whole", "-part"
-_WRITE_NAME = re.compile(rf"(?P<number>\d{{8}})(?P<extent>{_WHOLE}|{_PART})(-(?P<batch>\d+))?")
+Partitions = Mapping[str, Column]
+
+_STAGED, _READY, _REPLACED = "_staged", "_ready", "_replaced"
+_OUTDATED = "_outdated"
 _COMPLETE = "_SUCCESS"
-_PERIOD = "period"
 
+_IDS_PER_RANGE = 1 << 20
+# A write takes a partition's small files in once there are so many. Small is by bytes per file row.
+_MAX_SMALL_FILES = 8
+_SMALL_BYTES_PER_ROW = 4
+
+_moving = threading.Lock()
+
+
+def by_month(time: str) -> Partitions:
+    """A partition per UTC month of a column."""
+    return {"period": utc_month(time)}
 
-@dataclass(frozen=True)
-class Table:
-    """A table at `path`, split into UTC months of the column `monthly_by` if one is named.
 
-    Writes that could not safely be repeated take a `batch_id`, which must grow from write to write.
-    One that the table has already reached is skipped, which makes it an exactly-once sink.
-    """
+def by_provider() -> Partitions:
+    """A partition per provider, under a form of its name that is safe in any path."""
+    name = F.regexp_replace(F.lower(F.substring("data_source", 1, 40)), "[^a-z0-9]", "_")
+    return {"source": F.nullif(name, F.lit(""))}
+
+
+def by_id_range(column: str) -> Partitions:
+    """A partition per range of ids. A batch of recent ids falls into few of them."""
+    return {"id_range": F.floor(F.col(column) / _IDS_PER_RANGE)}
+
+
+@dataclass(frozen=True, eq=False)
+class Table:
+    """A table at `path`, in folders by `partitions`, with its files sorted by `order`."""
 
     spark: SparkSession
     path: str
-    schema: StructType | str | None = None
-    monthly_by: str | None = None
+    schema: StructType | str
+    partitions: Partitions = field(default_factory=dict)
+    order: Sequence[str] = ()
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        folder = Folder(self.spark, self.path)
-        return any(_COMPLETE in folder.names(write.string) for write in _newest_first(folder))
-
-    def live_folders(self, months: Collection[str] | None = None) -> list[str]:
-        """The plain Parquet folders that hold the current rows, optionally of some months only."""
-        folder = Folder(self.spark, self.path)
-        live, finished = [], set()
-        for write in _newest_first(folder):
-            names = folder.names(write.string)
-            if _COMPLETE not in names:
-                continue
-            periods = [name for name in names if name.startswith(f"{_PERIOD}=")]
-            if not periods:
-                live.append(f"{self.path}/{write.string}")
-            for name in periods:
-                month = name.removeprefix(f"{_PERIOD}=").removesuffix(_WHOLE)
-                if month not in finished and (months is None or month in months):
-                    live.append(f"{self.path}/{write.string}/{name}")
-                if name.endswith(_WHOLE):
-                    finished.add(month)
-            if write["extent"] == _WHOLE:
-                break
-        return live
-
-    def read(self, months: Collection[str] | None = None) -> DataFrame:
-        """The rows as of this call; later writes do not affect the returned DataFrame."""
-        folders = self.live_folders(months)
-        if self.schema is None:
-            if not folders:
-                raise FileNotFoundError(f"no table has been written at {self.path}")
-            return self.spark.read.parquet(*folders)
-        if not folders:
-            return self.spark.range(0).select().limit(0).to(self._columns)
-        return self.spark.read.schema(self._columns).parquet(*folders)
+        return self._settled().has(_COMPLETE)
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """All rows, or only the partitions into which the rows of `near` would fall.
 
-    def months_of(self, rows: DataFrame) -> list[str]:
-        """The months of this table into which `rows` fall, as the text of their first day."""
-        return rows.agg(F.collect_set(utc_month(self.monthly_by)).cast("array<string>")).first()[0]
+        As with any Parquet folder, the result must be used before the table is written again.
+        """
+        return self._scan(["."] if near is None else self._folders_of(near))
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the whole content of the table. `replace(read())` compacts it."""
-        self._write(self._laid_out(rows), _WHOLE)
+    def replace(self, rows: DataFrame, *, arranged: bool = False) -> None:
+        """Make `rows` the whole table. If they are `arranged` already, they are not shuffled."""
+        rows = self._conformed(rows)
+        self._write(rows if arranged else self.arrange(rows), self._names_of(self.read()))
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+    def append(self, rows: DataFrame) -> None:
         """Add rows."""
-        self._write(self._laid_out(rows), _PART, batch_id)
+        self._rewrite(rows, [])
 
-    def replace_months(
-        self, rows: DataFrame, months: Sequence[str], batch_id: int | None = None
-    ) -> None:
-        """Make `rows` the whole content of `months`, each of which they must have a row for."""
-        self._write(self._laid_out(rows, months), _PART, batch_id)
+    def add_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Add the rows whose key is not stored yet, so that adding them again changes nothing."""
+        if folders := self._folders_of(rows):
+            self._rewrite(rows.join(self._scan(folders), list(key), "anti"), self._crumbs(folders))
 
     def upsert(
         self, rows: DataFrame, key: Sequence[str], replaced: DataFrame | None = None
     ) -> None:
-        """Add materialized rows in place of the stored rows with the same key and month.
+        """Add materialized rows in place of the stored rows with the same key and partition.
 
-        Only months in which a row is replaced are rewritten; to the others the rows are appended.
-        A caller that knows which stored rows are `replaced` saves the search for them.
+        Only files that hold such a row are rewritten, and no file has more than a set number of
+        rows, so the cost follows the change. A caller that knows which of the rows are stored
+        already can name them as `replaced`.
         """
-        key = list(key)
-        if not self.monthly_by:
-            others = self.read().join(rows, key, "anti")
-            self.replace(others.unionByName(rows.select(others.columns)))
+        folders = self._folders_of(rows)
+        if not folders:
             return
-        if replaced is None:
-            found = self.read(self.months_of(rows)).join(rows, key, "semi")
-            replaced = materialize(found.select(*dict.fromkeys([*key, self.monthly_by])))
+        keys = (rows if replaced is None else replaced).select(*key)
+        keys = F.broadcast(keys) if fits_broadcast(keys) else keys
+        name = F.substring_index("_metadata.file_path", "/", -len(self.partitions) - 1)
+        files = self._crumbs(folders)
+        if any(map(self._folder.has, folders)) and self.exists():
+            hit = self._scan(folders).withColumn("_file", name).join(keys, list(key), "semi")
+            files += hit.agg(F.collect_set("_file")).first()[0]
+        self._rewrite(rows, sorted(set(files)), without=keys)
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Bring the rows of each partition together; a large one stays spread over many tasks."""
+        if not self.partitions:
+            return rows
+        return rows.withColumns(self._labels).hint("rebalance", *self._labels).drop(*self._labels)
 
-        months, keys = self.months_of(replaced), replaced.select(key)
-        if not months and rows.isEmpty():
-            return
-        stored = self.read(months)
-        rows = rows.select(stored.columns)
-        if fits_broadcast(keys):
-            # The stored rows are laid out by month already, so they need no shuffle at all.
-            others = self._with_period(stored.join(F.broadcast(keys), key, "anti"), months)
-            self._write(self._laid_out(rows, months).unionByName(others), _PART)
-        else:
-            self.replace_months(rows.unionByName(stored.join(keys, key, "anti")), months)
+    @cached_property
+    def _folder(self) -> Folder:
+        return Folder(self.spark, self.path)
 
     @cached_property
     def _columns(self) -> StructType:
         declared = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
         return declared.toNullable()
 
-    def _with_period(self, rows: DataFrame, whole_months: Sequence[str]) -> DataFrame:
-        month = utc_month(self.monthly_by).cast("string")
-        extent = F.when(month.isin(list(whole_months)), _WHOLE).otherwise("")
-        return rows.withColumn(_PERIOD, F.concat(month, extent))
-
-    def _laid_out(self, rows: DataFrame, whole_months: Sequence[str] = ()) -> DataFrame:
-        if self.schema is not None:
-            rows = rows.select(self._columns.names).to(self._columns)
-        if not self.monthly_by:
-            return rows
-        # Unlike repartitioning, rebalancing spreads a large month over many tasks.
-        return self._with_period(rows, whole_months).hint("rebalance", _PERIOD)
-
-    def _write(self, rows: DataFrame, extent: str, batch_id: int | None = None) -> None:
-        folder = Folder(self.spark, self.path)
-        earlier = _newest_first(folder)
-        name = f"{int(earlier[0]['number']) + 1 if earlier else 1:08d}{extent}"
-        if batch_id is not None:
-            name += f"-{batch_id}"
-            reached = (write for write in earlier if int(write["batch"] or -1) >= batch_id)
-            if any(_COMPLETE in folder.names(write.string) for write in reached):
-                return
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{name}", partitionBy=_PERIOD if self.monthly_by else None)
-
-
-def _newest_first(folder: Folder) -> list[re.Match[str]]:
-    return [write for name in reversed(folder.names()) if (write := _WRITE_NAME.fullmatch(name))]
+    @cached_property
+    def _labels(self) -> dict[str, Column]:
+        values = self.partitions.items()
+        return {name: F.coalesce(value.cast("string"), F.lit("none")) for name, value in values}
+
+    def _folders_of(self, rows: DataFrame) -> list[str]:
+        if not self.partitions:
+            return ["."]
+        levels = [F.concat(F.lit(f"{name}="), label) for name, label in self._labels.items()]
+        return rows.agg(F.collect_set(F.concat_ws("/", *levels))).first()[0]
+
+    def _names_of(self, scan: DataFrame) -> list[str]:
+        depth = len(self.partitions) + 1
+        return ["/".join(file.split("/")[-depth:]) for file in scan.inputFiles()]
+
+    def _scan(self, names: Collection[str]) -> DataFrame:
+        paths = [f"{self.path}/{name}" for name in filter(self._settled().has, names)]
+        if not paths or not self._folder.has(_COMPLETE):
+            return self.spark.range(0).select().limit(0).to(self._columns)
+        reader = self.spark.read.schema(self._columns)
+        return reader.parquet(*paths, recursiveFileLookup=True)
+
+    def _crumbs(self, folders: Collection[str]) -> list[str]:
+        """The small files of those folders that have too many."""
+        limit = file_rows(self.spark) * _SMALL_BYTES_PER_ROW
+        crumbs = []
+        for folder in folders:
+            if self._settled().count(folder) >= _MAX_SMALL_FILES:
+                sizes = self._folder.sizes(folder).items()
+                small = [name for name, size in sizes if name.endswith(".parquet") and size < limit]
+                if len(small) >= _MAX_SMALL_FILES:
+                    crumbs += [f"{folder}/{name}".removeprefix("./") for name in small]
+        return crumbs
+
+    def _rewrite(self, rows: DataFrame, files: list[str], without: DataFrame | None = None) -> None:
+        rows = self._conformed(rows)
+        if files:
+            kept = self._scan(files)
+            kept = kept if without is None else kept.join(without, without.columns, "anti")
+            rows = rows.unionByName(kept)
+        self._write(self.arrange(rows), files)
+
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        """The table's columns; those that the rows lack are null."""
+        given = [name for name in self._columns.names if name in rows.columns]
+        return rows.select(given).to(self._columns)
+
+    def _write(self, rows: DataFrame, outdated: Sequence[str]) -> None:
+        rows = rows.withColumns(self._labels)
+        if self.order:
+            rows = rows.sortWithinPartitions(*self._labels, *self.order)
+        staged = f"{_STAGED}/{uuid.uuid4().hex}"
+        writer = rows.write.option("maxRecordsPerFile", file_rows(self.spark))
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(f"{self.path}/{staged}/rows", partitionBy=list(self._labels))
+        self._settled().write_text(f"{staged}/{_OUTDATED}", "\n".join(outdated))
+        self._folder.move(staged, _READY)
+        self._settled()
+
+    def _settled(self) -> Folder:
+        """The table's folder, once any write that is ready has been moved into place."""
+        folder = self._folder
+        if folder.has(_READY):
+            with _moving:
+                if folder.has(_READY):
+                    outdated = folder.read_text(f"{_READY}/{_OUTDATED}").splitlines()
+                    for name in filter(folder.has, outdated):
+                        folder.move(name, f"{_READY}/{name.replace('/', '-')}")
+                    folder.merge(f"{_READY}/rows", ".")
+                    folder.create(_REPLACED)
+                    folder.move(_READY, f"{_REPLACED}/{uuid.uuid4().hex}")
+        return folder
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:

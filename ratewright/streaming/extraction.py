@@ -13,8 +13,8 @@ from ratewright.operators.validation import is_valid
 from ratewright.session import run_together
 from ratewright.sources import schemas
 from ratewright.sources.folders import materialize
-from ratewright.sources.tables import Table
-from ratewright.streaming.runtime import SeenIds, start_stream, within_range_of
+from ratewright.sources.tables import Table, by_id_range
+from ratewright.streaming.runtime import start_stream
 
 _CALL = "response_id bigint, request_id bigint, run_id string, attempt int, fetched_at timestamp"
 _RAW_RECORDS = f"{_CALL}, position int, {schemas.RECORD}"
@@ -33,26 +33,24 @@ class DecodeStream:
 
     def __init__(self, spark: SparkSession, folder: str, providers: DataFrame) -> None:
         self._folder, self._providers = folder, providers
-        self._seen = SeenIds(spark, folder, "response_id")
-        self.raw_records = Table(spark, f"{folder}/raw_records", _RAW_RECORDS)
-        self.failed_calls = Table(spark, f"{folder}/failed_calls", _VERDICTS)
+        by_call = by_id_range("response_id")
+        self.raw_records = Table(spark, f"{folder}/raw_records", _RAW_RECORDS, by_call)
+        self.failed_calls = Table(spark, f"{folder}/failed_calls", _VERDICTS, by_call)
 
     def start(self, responses: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start, or go on from the saved progress."""
         return start_stream(responses, self.handle, self._folder, every)
 
     def handle(self, responses: DataFrame, batch_id: int) -> None:
-        """Decode the answers of one batch that have not been delivered before."""
-        new = self._seen.flag_new(decoding.distinct_responses(responses), responses).where("is_new")
-        decoded = materialize(decoding.decode_responses(new, self._providers))
-        calls = decoding.classify_calls(decoded)
-        valid = decoding.records_of(decoded).where(is_valid())
+        """Decode the answers of one batch, and keep those that have not been delivered before."""
+        decoded = materialize(decoding.decode_responses(responses, self._providers))
+        failed = decoding.classify_calls(decoded).where(F.isnotnull("error_category"))
+        valid = decoding.records_of(decoded.where(is_valid()))
         run_together(
             responses.sparkSession,
-            lambda: self.raw_records.append(valid, batch_id),
-            lambda: self.failed_calls.append(calls.where(F.isnotnull("error_category")), batch_id),
+            lambda: self.raw_records.add_missing(valid, ["response_id"]),
+            lambda: self.failed_calls.add_missing(failed, ["response_id"]),
         )
-        self._seen.remember(decoded.select("response_id").distinct(), batch_id)
 
 
 class FailoverStream:
@@ -70,9 +68,10 @@ class FailoverStream:
         max_attempts: int = Backoff.max_attempts,
     ) -> None:
         self._folder, self._providers, self._max_attempts = folder, providers, max_attempts
-        self._shortlists = Table(spark, f"{folder}/shortlists", _SHORTLISTS)
-        self._calls = Table(spark, f"{folder}/calls", _VERDICTS)
-        self.outcomes = Table(spark, f"{folder}/outcomes", _OUTCOMES, monthly_by="requested_at")
+        by_request = by_id_range("request_id")
+        self._shortlists = Table(spark, f"{folder}/shortlists", _SHORTLISTS, by_request)
+        self._calls = Table(spark, f"{folder}/calls", _VERDICTS, by_request)
+        self.outcomes = Table(spark, f"{folder}/outcomes", _OUTCOMES, by_request)
 
     def start(
         self, requests: DataFrame, responses: DataFrame, every: str | None = None
@@ -93,11 +92,12 @@ class FailoverStream:
 
         def keep_calls() -> None:
             decoded = decoding.decode_responses(responses, self._providers)
-            self._calls.append(decoding.classify_calls(decoded), batch_id)
+            self._calls.add_missing(materialize(decoding.classify_calls(decoded)), ["response_id"])
 
         def keep_requests() -> None:
             distinct = requests.dropDuplicates(["request_id"])
-            self._shortlists.append(failover.shortlist(distinct, self._providers), batch_id)
+            shortlists = failover.shortlist(distinct, self._providers)
+            self._shortlists.add_missing(materialize(shortlists), ["request_id"])
 
         *_, touched = run_together(
             spark,
@@ -106,15 +106,11 @@ class FailoverStream:
             lambda: materialize(events.select("request_id").distinct()),
         )
 
-        def recall(table: Table, identity: str) -> DataFrame:
-            nearby = within_range_of(table.read(), touched, "request_id")
-            rows = lookup(nearby, touched, ["request_id"], "semi")
-            return materialize(rows.dropDuplicates([identity]))
+        def recall(table: Table) -> DataFrame:
+            return materialize(lookup(table.read(near=touched), touched, ["request_id"], "semi"))
 
         shortlists, calls = run_together(
-            spark,
-            lambda: recall(self._shortlists, "request_id"),
-            lambda: recall(self._calls, "response_id"),
+            spark, lambda: recall(self._shortlists), lambda: recall(self._calls)
         )
         tried = failover.tried_calls(shortlists, calls, self._max_attempts)
         decided = materialize(failover.resolve_requests(shortlists, tried))

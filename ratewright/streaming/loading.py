@@ -10,17 +10,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ratewright.model import DEFAULT_LOOKBACK, KEY, SERIES, Run
-from ratewright.operators.measures import ROLLING, revised_measures, revision_context
+from ratewright.operators.measures import revised_measures, revision_context, revision_starts
 from ratewright.operators.merging import BY_ARRIVAL_ORDER
 from ratewright.operators.relational import last_rows
 from ratewright.operators.validation import is_not_future_dated, valid_arrivals
 from ratewright.operators.watermarks import propose_watermarks
 from ratewright.plans.loading import commit_watermarks, persist_arrivals
-from ratewright.plans.marts import ROLLING_SCHEMA
+from ratewright.plans.marts import ROLLING_SCHEMA, MonthIndex
+from ratewright.session import run_together
 from ratewright.sources import schemas
 from ratewright.sources.folders import materialize
 from ratewright.sources.store import RateStore
-from ratewright.sources.tables import Table
+from ratewright.sources.tables import Table, by_month
 from ratewright.streaming.runtime import start_stream
 
 
@@ -91,14 +92,17 @@ class LatestRateStream:
 class TrendStream:
     """Keeps returns, moving averages and volatility current in `mart` as rates come in any order.
 
-    The mart holds the closes, so it is its own history. A late row revises the rows after it.
+    The mart holds the closes, so it is its own history. A late row revises the rows after it. Of a
+    key's versions the last updated counts, whichever comes first.
     """
 
-    _SCHEMA = f"{schemas.KEY}, close double, daily_return double, {ROLLING_SCHEMA}"
+    _SCHEMA = f"""
+        {schemas.KEY}, close double, daily_return double, {ROLLING_SCHEMA}, updated_at timestamp"""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._folder = folder
-        self.mart = Table(spark, f"{folder}/trends", self._SCHEMA, monthly_by="timestamp")
+        self._months = MonthIndex(spark, folder)
+        self.mart = Table(spark, f"{folder}/trends", self._SCHEMA, by_month("timestamp"), KEY)
 
     def start(self, rates: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start, or go on from the saved progress."""
@@ -107,8 +111,15 @@ class TrendStream:
     def handle(self, rates: DataFrame, batch_id: int) -> None:
         """Work one batch of new or corrected rates into the mart."""
         closes = rates.select(*KEY, "close", "updated_at")
-        known = self.mart.read().select(*KEY, "close").unionByName(closes, allowMissingColumns=True)
-        # Rows from the mart have no `updated_at`, so a key in the batch always outranks them.
-        context = last_rows(revision_context(known, closes), KEY, ["updated_at"])
-        revised = revised_measures(context).select(*KEY, "close", "daily_return", *ROLLING)
-        self.mart.upsert(materialize(revised), KEY)
+        starts = materialize(revision_starts(closes))
+        history = self.mart.read(near=self._months.needed(starts)).select(closes.columns)
+        versions = history.withColumn("is_new", F.lit(False)).union(
+            closes.withColumn("is_new", F.lit(True))
+        )
+        context = revision_context(versions, starts)
+        context = materialize(last_rows(context, KEY, ["updated_at", "is_new", "close"]))
+        run_together(
+            rates.sparkSession,
+            lambda: self._months.update(context),
+            lambda: self.mart.upsert(materialize(revised_measures(context)), KEY),
+        )

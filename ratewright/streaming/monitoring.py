@@ -16,17 +16,35 @@ from ratewright.functions.times import shifted
 from ratewright.operators.decoding import distinct_responses
 from ratewright.operators.validation import is_valid, validate_arrivals
 from ratewright.sources.folders import materialize
-from ratewright.sources.tables import Table
+from ratewright.sources.tables import Table, by_month
 from ratewright.streaming.runtime import SeenIds, start_stream
 
 _WINDOW = ["data_source", "window_start"]
 _WINDOW_SCHEMA = "data_source string, window_start timestamp"
 
 
-def _add_to_totals(totals: Table, amounts: DataFrame, merge: list[Column], batch_id: int) -> None:
-    months = totals.months_of(amounts)
-    raised = totals.read(months).unionByName(amounts).groupBy(_WINDOW).agg(*merge)
-    totals.replace_months(raised, months, batch_id)
+class WindowTotals:
+    """A table of totals per window. Each row names the last batch in it, so none is added twice."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+        schema = f"{_WINDOW_SCHEMA}, {schema}, batch_id bigint"
+        self._table = Table(spark, path, schema, by_month("window_start"))
+
+    def read(self) -> DataFrame:
+        """The totals."""
+        return self._table.read().drop("batch_id")
+
+    def add(self, amounts: DataFrame, merge: list[Column], batch_id: int) -> None:
+        """Merge the amounts of one batch into the windows that do not have it yet."""
+        batch = F.col("batch_id")
+        raised = (
+            self._table.read(near=amounts)
+            .unionByName(amounts, allowMissingColumns=True)
+            .groupBy(_WINDOW)
+            .agg(*merge, F.bool_or(batch.isNull()).alias("touched"), F.max(batch).alias("batch_id"))
+            .where(F.col("touched") & (batch.isNull() | (batch < batch_id)))
+        )
+        self._table.upsert(materialize(raised.withColumn("batch_id", F.lit(batch_id))), _WINDOW)
 
 
 def _summed(*names: str) -> list[Column]:
@@ -40,8 +58,8 @@ def _one_if(condition: Column) -> Column:
 class QualityStream:
     """Keeps `windows`: arrivals delivered, repeated, rejected and late, per provider and hour."""
 
-    _SCHEMA = f"""
-        {_WINDOW_SCHEMA}, deliveries bigint, repeats bigint, rejected bigint, late bigint,
+    _SCHEMA = """
+        deliveries bigint, repeats bigint, rejected bigint, late bigint,
         latest_record_timestamp timestamp"""
 
     def __init__(
@@ -49,7 +67,7 @@ class QualityStream:
     ) -> None:
         self._folder, self._late_after = folder, late_after
         self._seen = SeenIds(spark, folder, "arrival_seq")
-        self.windows = Table(spark, f"{folder}/quality_windows", self._SCHEMA, "window_start")
+        self.windows = WindowTotals(spark, f"{folder}/quality_windows", self._SCHEMA)
 
     def start(self, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start, or go on from the saved progress."""
@@ -76,19 +94,19 @@ class QualityStream:
         )
         merge = _summed("deliveries", "repeats", "rejected", "late")
         merge.append(F.max("latest_record_timestamp").alias("latest_record_timestamp"))
-        _add_to_totals(self.windows, amounts.drop("arrival_seq", "is_new"), merge, batch_id)
-        self._seen.remember(amounts.where(is_new), batch_id)
+        self.windows.add(amounts.drop("arrival_seq", "is_new"), merge, batch_id)
+        self._seen.remember(amounts.where(is_new))
 
 
 class AlertStream:
     """Keeps `windows`: calls and transport failures per provider in sliding one-hour windows."""
 
-    _SCHEMA = f"{_WINDOW_SCHEMA}, calls bigint, failures bigint"
+    _SCHEMA = "calls bigint, failures bigint"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._folder = folder
         self._seen = SeenIds(spark, folder, "response_id")
-        self.windows = Table(spark, f"{folder}/call_windows", self._SCHEMA, "window_start")
+        self.windows = WindowTotals(spark, f"{folder}/call_windows", self._SCHEMA)
 
     def start(self, responses: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start, or go on from the saved progress. The bodies are never read."""
@@ -104,8 +122,8 @@ class AlertStream:
             F.lit(1).alias("calls"),
             _one_if(F.isnotnull("transport_error")).alias("failures"),
         )
-        _add_to_totals(self.windows, amounts, _summed("calls", "failures"), batch_id)
-        self._seen.remember(new, batch_id)
+        self.windows.add(amounts, _summed("calls", "failures"), batch_id)
+        self._seen.remember(new)
 
     def alerts(self, min_failures: int = 3, min_share: float = 0.5) -> DataFrame:
         """The windows that are over both limits now. Later good calls can clear an alert."""

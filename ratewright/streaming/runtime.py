@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ratewright.sources.folders import scratch_scope
-from ratewright.sources.tables import Table
+from ratewright.sources.tables import Table, by_id_range
 
 
 def read_landing(
@@ -30,7 +30,7 @@ def start_stream(
     """Feed a stream to `handle_batch`, going on from the progress saved under `folder`.
 
     With an interval such as '1 minute' it runs until stopped; without, until it has caught up.
-    Tables remember batch ids, so the progress and the tables beside it belong together.
+    Some rows name their batch, so the progress and the tables beside it belong together.
     """
 
     def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
@@ -42,25 +42,21 @@ def start_stream(
     return writer.option("checkpointLocation", f"{folder}/progress").start()
 
 
-def within_range_of(table: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """The rows between a batch's least and greatest id. Parquet statistics skip the others."""
-    least, greatest = batch.agg(F.min(column), F.max(column)).first()
-    return table.where(F.col(column).between(least, greatest))
-
-
 class SeenIds:
-    """The ids that a stream has handled, to recognise a repeated delivery however late it comes."""
+    """The ids that a stream has handled, to recognise a repeated delivery however late it comes.
+
+    They are kept by range, so a batch reads only the ranges of its own ids.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, column: str) -> None:
         self._column = column
-        self._table = Table(spark, f"{folder}/seen_ids", f"{column} bigint")
+        self._table = Table(spark, f"{folder}/seen_ids", f"{column} bigint", by_id_range(column))
 
     def flag_new(self, distinct_rows: DataFrame, batch: DataFrame) -> DataFrame:
         """Add `is_new` to the rows of `batch` that remain once its own repeats are merged."""
-        seen = within_range_of(self._table.read(), batch, self._column)
-        flagged = distinct_rows.join(seen.withColumn("is_new", F.lit(False)), self._column, "left")
-        return flagged.fillna(True, ["is_new"])
+        seen = self._table.read(near=batch).withColumn("is_new", F.lit(False))
+        return distinct_rows.join(seen, self._column, "left").fillna(True, ["is_new"])
 
-    def remember(self, new_rows: DataFrame, batch_id: int) -> None:
+    def remember(self, new_rows: DataFrame) -> None:
         """Record ids. This must be a batch's last write, or a replay would take them as repeats."""
-        self._table.append(new_rows, batch_id)
+        self._table.add_missing(new_rows, [self._column])

@@ -77,6 +77,10 @@ def failing_writes(table_name: str):
         yield
 
 
+def files_of(table: Table) -> set[str]:
+    return set(table.read().inputFiles())
+
+
 def grouped(rows, *names: str) -> dict[tuple, list[dict]]:
     groups = defaultdict(list)
     for row in rows:

@@ -75,7 +75,7 @@ def test_load_stream(inputs, odd, rough_ride, tmp_path):
 
 def test_decode_stream(spark, inputs, odd, rough_ride, tmp_path):
     job = DecodeStream(spark, tmp_path / "job", inputs.providers())
-    rough_ride(job, "seen_ids", inputs.responses())
+    rough_ride(job, "failed_calls", inputs.responses())
     assert_rows(job.raw_records.read(), valid_records(odd))
     failed = [call for call in brute_force.calls(odd) if call["error_category"]]
     assert_rows(job.failed_calls.read(), failed)
@@ -108,16 +108,17 @@ def test_alert_stream(spark, inputs, odd, rough_ride, tmp_path):
 def test_trend_stream(spark, inputs, odd, rough_ride, tmp_path):
     job = TrendStream(spark, tmp_path / "job")
     rough_ride(job, "trends", inputs.rates())
-    assert_rows(job.mart.read(), odd.sql(definition("stream_volatility_trends")))
+    assert_rows(job.mart.read().drop("updated_at"), odd.sql(definition("stream_volatility_trends")))
 
 
-def test_a_corrected_close_revises_the_trend_rows_after_it(spark, tmp_path):
-    def rates(closes: dict[str, float]):
-        rows = [("s", "CHF/SEK", at(f"2025-{day}"), close, AS_OF) for day, close in closes.items()]
+def test_a_corrected_close_revises_later_trend_rows_and_an_older_one_does_not(spark, tmp_path):
+    def rates(closes: dict[str, float], since=AS_OF):
+        rows = [("s", "CHF/SEK", at(f"2025-{day}"), close, since) for day, close in closes.items()]
         return spark.createDataFrame(rows, f"{schemas.KEY}, close double, updated_at timestamp")
 
     job = TrendStream(spark, tmp_path)
     job.handle(rates({"01-06": 1.0, "02-03": 2.0, "03-03": 6.0}), 0)
     for _ in range(2):
         job.handle(rates({"02-03": 5.0}), 1)
+    job.handle(rates({"02-03": 2.0}, since=at("2025-02-04")), 2)
     assert [row.ma_7 for row in job.mart.read().sort("timestamp").collect()] == [1.0, 3.0, 4.0]

@@ -1,21 +1,23 @@
-"""Tables are written atomically, keep their earlier data and ignore a replayed batch."""
+"""Tables are plain Parquet, an upsert costs what it changes, and a failed write loses nothing."""
 
 from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from ratewright.session import run_together
-from ratewright.sources.folders import materialize, scratch_folder, scratch_scope
-from ratewright.sources.tables import Table
-from tests.support import at
+from ratewright.sizing import FILE_ROWS
+from ratewright.sources.folders import Folder, materialize, scratch_folder, scratch_scope
+from ratewright.sources.tables import Table, by_id_range, by_month
+from tests.support import at, files_of, settings
 
 SCHEMA = "time timestamp, value int"
 
 
 @pytest.fixture
 def table(spark, tmp_path) -> Table:
-    return Table(spark, f"{tmp_path}/a table", SCHEMA, monthly_by="time")
+    return Table(spark, f"{tmp_path}/a table", SCHEMA, by_month("time"), ["time"])
 
 
 @pytest.fixture
@@ -35,33 +37,54 @@ def test_a_table_that_was_never_written_is_empty(table):
     assert values(table.read()) == []
 
 
-def test_an_upsert_rewrites_only_months_with_a_replaced_row(table, rows):
-    table.replace(rows({"01-01": 1, "02-01": 2}))
-    table.append(rows({"02-02": 3}))
-    before, [january] = table.read(), table.live_folders(["2025-01-01"])
-    table.upsert(rows({"01-02": 10, "02-01": 20, "03-01": 30}), ["time"])
+def test_an_upsert_rewrites_only_files_with_a_replaced_row(spark, table, rows):
+    with settings(spark, {FILE_ROWS: "2"}):
+        table.replace(rows({"01-01": 1, "02-01": 2, "02-02": 3, "02-03": 4}))
+        before = files_of(table)
+        table.upsert(rows({"01-02": 10, "02-01": 20, "03-01": 30}), ["time"])
 
-    assert values(table.read()) == [1, 3, 10, 20, 30]
-    assert values(table.read(["2025-02-01"])) == [3, 20]
-    assert january in table.live_folders()
-    assert values(before) == [1, 2, 3]
+    assert values(table.read()) == values(spark.read.parquet(table.path)) == [1, 3, 4, 10, 20, 30]
+    assert values(table.read(near=rows({"02-20": 0}))) == [3, 4, 20]
+    assert len(before) == 3 and len(before - files_of(table)) == 1
 
 
-def test_a_replacement_hides_months_that_it_does_not_have(table, rows):
+def test_a_replacement_drops_months_that_it_does_not_have(table, rows):
     table.replace(rows({"01-01": 1}))
     table.replace(rows({}))
     assert table.exists() and values(table.read()) == []
 
 
-def test_an_unfinished_write_is_invisible(table, rows):
-    table.append(rows({"01-01": 1}), batch_id=0)
-    table.append(rows({"01-02": 2}), batch_id=1)
-    max(Path(table.path).glob("*/_SUCCESS")).unlink()
-    assert values(table.read()) == [1]
+def test_a_write_that_fails_while_staging_is_invisible(spark, table, rows):
+    table.append(rows({"01-01": 1}))
+    with pytest.raises(Exception, match="made up"):
+        table.replace(rows({"01-02": 2}).withColumn("value", F.raise_error("made up").cast("int")))
+    assert values(table.read()) == values(spark.read.parquet(table.path)) == [1]
 
-    for batch_id, value in ((1, 2), (1, 3), (0, 4)):
-        table.append(rows({"01-02": value}), batch_id)
-    assert values(table.read()) == [1, 2]
+
+@pytest.mark.parametrize("moves", [1, 2, 4, 5])
+def test_a_write_that_stops_while_moving_is_finished_later(table, rows, moves):
+    table.replace(rows({"01-01": 1, "01-02": 2, "02-01": 3}))
+    move, allowed = Folder.move, iter(range(moves))
+
+    def move_or_fail(*arguments):
+        if next(allowed, None) is None:
+            raise OSError("the storage is down")
+        move(*arguments)
+
+    with mock.patch.object(Folder, "move", move_or_fail), pytest.raises(OSError):
+        table.upsert(rows({"01-01": 10, "02-01": 30}), ["time"])
+    assert values(table.read()) == [2, 10, 30]
+
+
+def test_the_files_that_a_batch_reads_do_not_grow_over_fifty_batches(spark, tmp_path):
+    table = Table(spark, str(tmp_path), "id bigint", by_id_range("id"))
+    files_read = []
+    for first in range(0, 5_000_000, 100_000):
+        batch = spark.range(first, first + 100_001, 50_000, numPartitions=1)
+        files_read.append(len(table.read(near=batch).inputFiles()))
+        table.add_missing(batch, ["id"])
+    assert max(files_read) <= 8
+    assert sorted(row.id for row in table.read().collect()) == list(range(0, 5_000_001, 50_000))
 
 
 def test_scratch_space_is_under_the_checkpoint_folder(spark):
