@@ -19,6 +19,17 @@ def is_pair(pair: Column) -> Column:
     return F.coalesce(pair.rlike(rf"\A{_CODE}/{_CODE}\z"), F.lit(False))
 
 
+def codes_of(pair: Column | str) -> dict[str, Column]:
+    """The `base` and the `quote` of a well-formed pair."""
+    return {"base": F.substring(pair, 1, 3), "quote": F.substring(pair, 5, 3)}
+
+
+def is_proper_pair(pair: Column) -> Column:
+    """Whether text is a well-formed pair of two different currencies; never null."""
+    base, quote = codes_of(pair).values()
+    return is_pair(pair) & (base != quote)
+
+
 def pair_of(base: Column | str = "base", quote: Column | str = "quote") -> Column:
     """The pair that two codes ask for, upper-cased but otherwise as typed."""
     return F.concat(F.upper(base), F.lit("/"), F.upper(quote))

@@ -12,6 +12,7 @@ on the starting regime, and it is simulated once per shock and regime instead of
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -24,6 +25,7 @@ from ratewright.functions.times import seconds_between
 from ratewright.model import KEY, SERIES
 from ratewright.operators.features import with_policy_factors
 from ratewright.operators.measures import log_return
+from ratewright.operators.policy_events import if_significant, slope_through_origin
 from ratewright.operators.regimes import REGIMES, label_regimes, learn_centres, volatility_scores
 from ratewright.operators.scenarios import Simulation
 from ratewright.operators.sequences import Sequences
@@ -32,15 +34,21 @@ from ratewright.session import run_together
 from ratewright.sources.folders import materialize
 
 _YEAR_SECONDS = 365.25 * 86_400
+# How far, in log volatility, a regime that the data does not show lies from its neighbour.
+_ASSUMED_STEP = math.log(2)
 
 
 @dataclass(frozen=True)
 class Shock:
-    """A change of the base-less-quote differential in percentage points, or a market-wide panic."""
+    """A change of the base-less-quote differential in percentage points, or a market-wide panic.
+
+    A stated `response`, the log move per point, is used in place of the one measured in the rates.
+    """
 
     name: str
     differential_change: float = 0.0
     holds_stressed: bool = False
+    response: float | None = None
 
 
 SHOCKS = (
@@ -59,8 +67,10 @@ def macro_regime_scenarios(
 ) -> DataFrame:
     """One row per series and shock: its regime, its carry and jump, and quantiles of its rate.
 
-    A series without a regime is taken as normal, at the deviation of all its returns. With fewer
-    than two returns its quantiles are null. An unknown differential counts as zero.
+    The `measured_response` to the differential moves the rate only if it is significant beside its
+    `response_error`. A series without a regime is taken as normal, at the deviation of all its
+    returns. If it has too few, `no_band_reason` says so. An unknown differential counts as zero.
+    With fewer than three `regimes_learned`, the others are assumed at half or twice the volatility.
     """
     closes = rates.where(is_usable_rate("close")).select(*KEY, "close")
     states, scores = run_together(
@@ -68,12 +78,11 @@ def macro_regime_scenarios(
         lambda: materialize(_series_states(closes, policy_rates)),
         lambda: materialize(volatility_scores(closes)),
     )
-    centres = learn_centres(scores)
-    if len(centres) < len(REGIMES):
-        centres, scores = [0.0] * len(REGIMES), scores.where(F.lit(False))
+    learned = learn_centres(scores)
+    centres = _all_centres(learned)
     labelled = label_regimes(scores, centres)
     switching = regime_transitions(labelled)
-    response = states.agg(F.try_divide(F.sum("co_movement"), F.sum("squared_change"))).first()[0]
+    response, error = (F.lit(value).cast("double") for value in _measure_response(states))
 
     current = labelled.groupBy(SERIES).agg(
         F.max_by("regime", "timestamp").alias("regime"),
@@ -83,7 +92,7 @@ def macro_regime_scenarios(
     change = F.col("differential_change")
     differential = F.coalesce("rate_differential", F.lit(0.0)) + change
     carry = -differential / 100 * F.col("years_per_period") * simulation.horizon
-    jump = change * (response or 0.0)
+    jump = change * F.coalesce("stated_response", if_significant(response, error)) + 0.0
     level = F.coalesce("usual_volatility", "sigma")
     noise = F.col("noise")[F.coalesce("regime", F.lit(REGIMES.index("normal")))]
     quantiles = [
@@ -102,11 +111,32 @@ def macro_regime_scenarios(
             "latest_close",
             carry.alias("carry"),
             jump.alias("jump"),
+            response.alias("measured_response"),
+            error.alias("response_error"),
+            F.lit(len(learned)).alias("regimes_learned"),
             *quantiles,
+            F.when(level.isNull(), "fewer than two returns").alias("no_band_reason"),
         )
     )
 
 
+def _all_centres(learned: list[float]) -> list[float]:
+    centres = learned or [0.0]
+    if len(centres) == 1:
+        centres = [centres[0] - _ASSUMED_STEP, *centres]
+    return centres if len(centres) == len(REGIMES) else [*centres, centres[-1] + _ASSUMED_STEP]
+
+
+def _measure_response(states: DataFrame) -> tuple[float | None, float | None]:
+    """The pooled slope of returns on changes of the differential, and its standard error.
+
+    Providers of one pair report the same moves, so together they count as one series.
+    """
+    sums = ("n", "xx", "xy", "yy")
+    pairs = states.where("n > 0").groupBy("currency_pair").agg(*(F.avg(s).alias(s) for s in sums))
+    return tuple(pairs.agg(*slope_through_origin(*map(F.sum, sums))).first())
+
+
 def regime_transitions(labelled: DataFrame) -> np.ndarray:
     """The chance of each regime (column) at the observation after each regime (row)."""
     steps = Sequences.of(labelled, reach=1).nearby(
@@ -129,7 +159,8 @@ def _series_states(closes: DataFrame, policy_rates: DataFrame) -> DataFrame:
 
     with_policy = with_policy_factors(closes, policy_rates)
     series = Sequences.of(with_policy, reach=1, max_rows=closes.count())
-    change = F.when(is_finite("change"), F.col("change"))
+    is_event = is_finite("change") & (F.col("change") != 0) & is_finite("log_return")
+    change, move = (F.when(is_event, F.col(name)) for name in ("change", "log_return"))
     years = seconds_between(F.min("timestamp"), F.max("timestamp")) / _YEAR_SECONDS
     return (
         series.nearby(add_changes)
@@ -140,8 +171,10 @@ def _series_states(closes: DataFrame, policy_rates: DataFrame) -> DataFrame:
             F.max_by("rate_differential", "timestamp").alias("rate_differential"),
             F.stddev_samp("log_return").alias("sigma"),
             F.try_divide(years, F.count("log_return")).alias("years_per_period"),
-            F.sum(change * F.col("log_return")).alias("co_movement"),
-            F.sum(change * change).alias("squared_change"),
+            F.count(move).alias("n"),
+            F.sum(change * change).alias("xx"),
+            F.sum(change * move).alias("xy"),
+            F.sum(move * move).alias("yy"),
         )
     )
 
@@ -158,6 +191,7 @@ def _case(
     return F.struct(
         F.lit(shock.name).alias("scenario"),
         F.lit(float(shock.differential_change)).alias("differential_change"),
+        F.lit(shock.response).cast("double").alias("stated_response"),
         F.lit(noise).alias("noise"),
     )
 

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.model import KEY
-from ratewright.operators import macro, measures, regimes, scenarios, statistics
+from ratewright.operators import macro, measures, policy_events, regimes, scenarios, statistics
 from ratewright.operators.scenarios import Simulation
 from ratewright.queries.defaults import AS_OF
 from ratewright.sources.inputs import Inputs
@@ -72,3 +72,9 @@ def macro_regime_scenarios(
     inputs = Inputs(spark, data_dir)
     rates, policy_rates = inputs.rates(), inputs.policy_rates()
     return macro.macro_regime_scenarios(rates, policy_rates, simulation=simulation)
+
+
+def policy_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each currency moves per point of interest-rate surprise, and how sure that is."""
+    inputs = Inputs(spark, data_dir)
+    return policy_events.policy_response(inputs.event_quotes(), inputs.policy_rates())

@@ -37,7 +37,7 @@ def test_empty_tables_give_empty_results(spark, small, tmp_path):
     for file in small.folder.glob("fx_*.parquet"):
         pq.write_table(pq.read_schema(file).empty_table(), tmp_path / file.name)
     not_empty = {name: count for name, count in row_counts(spark, tmp_path).items() if count}
-    assert not_empty == {"approx_coverage_counts": 1}
+    assert not_empty == {"approx_coverage_counts": 1, "policy_response": 1}
 
 
 def test_extreme_values_stop_nothing(spark, small, tmp_path):

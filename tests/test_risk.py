@@ -154,6 +154,7 @@ def test_macro_scenarios_cover_every_series_and_widen_with_stress(spark, data):
     rows = rows_of(risk.macro_regime_scenarios(spark, data.path))
     assert {series_of(row) for row in rows} == {series_of(row) for row in data.rows("rates")}
     assert {len(cases) for cases in grouped(rows, *SERIES).values()} == {len(macro.SHOCKS)}
+    assert all((row["p05"] is None) == bool(row["no_band_reason"]) for row in rows)
 
     widths = {
         (row["scenario"], row["regime"]): math.log(row["p95"] / row["p05"])
@@ -167,20 +168,43 @@ def test_macro_scenarios_cover_every_series_and_widen_with_stress(spark, data):
     assert baseline[-1] < widths["market stress", seen[0]]
 
 
-def test_macro_scenarios_recover_a_planted_policy_response(spark):
+@pytest.mark.parametrize("days", [10, 31, 32])
+def test_stress_is_wider_even_if_fewer_than_three_regimes_are_seen(spark, days):
+    levels = np.random.default_rng(0).normal(0, 0.01, days).cumsum()
+    rows = [("s", "EUR/USD", AS_OF + timedelta(n), math.exp(x)) for n, x in enumerate(levels)]
+    frames = map(spark.createDataFrame, (rows, []), (CLOSES, schemas.POLICY_RATES))
+    cases = {row.scenario: row for row in macro.macro_regime_scenarios(*frames).collect()}
+    stress, baseline = cases["market stress"], cases["baseline"]
+    assert baseline.regimes_learned == max(days - 30, 0)
+    assert stress.p95 - stress.p05 > 1.5 * (baseline.p95 - baseline.p05)
+
+
+def scenarios_with_response(spark, planted: float) -> dict:
     noise, start = np.random.default_rng(0), at("2024-01-01")
     policy = [(0, "USD", start, 1.0, None)]
     rows, level, rate = [], 0.0, 3.0
     for day in range(600):
         if day % 20 == 0:
             change = float(noise.choice([-0.5, 0.5]))
-            rate, level = rate + change, level + 0.02 * change
+            rate, level = rate + change, level + planted * change
             policy.append((day + 1, "EUR", start + timedelta(days=day), rate, None))
         level += noise.normal(0, 0.001)
         rows.append(("s", "EUR/USD", start + timedelta(days=day), math.exp(level)))
 
     frames = map(spark.createDataFrame, (rows, policy), (CLOSES, schemas.POLICY_RATES))
-    cases = {row.scenario: row for row in macro.macro_regime_scenarios(*frames).collect()}
+    shocks = [*macro.SHOCKS, macro.Shock("stated", differential_change=2, response=0.005)]
+    return {row.scenario: row for row in macro.macro_regime_scenarios(*frames, shocks).collect()}
+
+
+def test_without_a_policy_response_only_a_stated_one_moves_the_rate(spark):
+    cases = scenarios_with_response(spark, planted=0)
+    assert cases["base tightens"].jump == 0 < cases["base tightens"].response_error
+    assert cases["stated"].jump == 0.01
+
+
+def test_macro_scenarios_recover_a_planted_policy_response(spark):
+    cases = scenarios_with_response(spark, planted=0.02)
+    differential = cases["baseline"].rate_differential
     assert cases["base tightens"].jump == pytest.approx(0.02, abs=0.002)
-    assert cases["baseline"].carry == pytest.approx(-(rate - 1) / 100 * 30 / 365.25)
+    assert cases["baseline"].carry == pytest.approx(-differential / 100 * 30 / 365.25)
     assert cases["quote tightens"].p50 < cases["baseline"].p50 < cases["base tightens"].p50
