@@ -1,7 +1,7 @@
 """Tamper evidence for stored rates. A *batch* is one series in one UTC month.
 
 A proof shows that dates, pairs and closes have not changed since it was made. It says nothing about
-whether they were right, and it does not cover the other prices or the volume.
+whether they were right, and only a proof of full records covers the other fields.
 """
 
 from __future__ import annotations
@@ -9,13 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratewright.functions.hashing import record_leaf
+from ratewright.functions.hashing import FULL_LEAF_VERSION, full_record_leaf, record_leaf
 from ratewright.functions.numbers import is_finite
 from ratewright.functions.times import utc_month
 from ratewright.model import KEY, SERIES, Run
 from ratewright.operators import merkle
 from ratewright.operators.relational import lookup
 from ratewright.operators.sequences import Sequences
+from ratewright.sources.folders import materialize
 
 BATCH = [*SERIES, "month"]
 
@@ -36,17 +37,32 @@ def batch_roots(rates: DataFrame) -> DataFrame:
     return merkle.roots(Sequences.of(in_batches(rates), BATCH), record_leaf())
 
 
-def verify_batches(copy: DataFrame, proofs: DataFrame) -> DataFrame:
-    """Check a copy, which may hold anything, against sealed batch roots.
+def full_record_roots(rows: DataFrame) -> DataFrame:
+    """Batch roots over whole records, with their `leaf_version`. Rows may repeat or have nulls."""
+    leaves = in_batches(rows).select(*BATCH, "timestamp", full_record_leaf().alias("leaf"))
+    batches = Sequences.of(leaves, BATCH, ["timestamp", "leaf"], ties=True)
+    return merkle.roots(batches, F.col("leaf")).withColumn("leaf_version", F.lit(FULL_LEAF_VERSION))
 
-    Counts are compared as well as roots, because repeating the last row can leave a root as it was.
-    """
+
+def verify_full_records(copy: DataFrame, proofs: DataFrame) -> DataFrame:
+    """Check every field of every row of a copy against sealed `full_record_roots`."""
+    return _compare(proofs, full_record_roots(copy), [*BATCH, "leaf_version"])
+
+
+def verify_batches(copy: DataFrame, proofs: DataFrame) -> DataFrame:
+    """Check a copy, which may hold anything, against sealed batch roots."""
     hashable = in_batches(copy.select(*KEY, "close").dropna(subset=KEY).where(is_finite("close")))
     batches = Sequences.of(hashable, BATCH, ["timestamp", "close"], ties=True)
+    return _compare(proofs, merkle.roots(batches, record_leaf()), BATCH)
+
+
+def _compare(sealed: DataFrame, found: DataFrame, batch: list[str]) -> DataFrame:
+    """Counts are compared too, because repeating the last row can leave a root as it was."""
 
     def named(roots: DataFrame, side: str) -> DataFrame:
-        names = {"record_count": f"{side}_count", "merkle_root": f"{side}_root"}
-        return roots.withColumnsRenamed(names)
+        # As a struct, a batch with a null part still meets its counterpart.
+        keyed = roots.select(F.struct(*batch), "record_count", "merkle_root")
+        return keyed.toDF("batch", f"{side}_count", f"{side}_root")
 
     agree = (F.col("sealed_count") == F.col("found_count")) & (
         F.col("sealed_root") == F.col("found_root")
@@ -57,17 +73,24 @@ def verify_batches(copy: DataFrame, proofs: DataFrame) -> DataFrame:
         .when(agree, "intact")
         .otherwise("changed")
     )
-    both = named(proofs, "sealed").join(
-        named(merkle.roots(batches, record_leaf()), "found"), BATCH, "full"
-    )
+    both = named(sealed, "sealed").join(named(found, "found"), "batch", "full")
     compared = ["sealed_count", "found_count", "sealed_root", "found_root"]
-    return both.select(*BATCH, *compared, status.alias("status"))
+    return both.select("batch.*", *compared, status.alias("status"))
 
 
 def inclusion_proofs(rates: DataFrame, wanted: Column) -> DataFrame:
-    """For each row that meets `wanted`, the hashes that tie it to the root of its batch."""
-    batches = Sequences.of(in_batches(rates), BATCH)
-    return merkle.proofs(batches, record_leaf(), F.when(wanted, F.col("timestamp"))).select(
+    """For each row that meets `wanted`, the hashes that tie it to the root of its batch.
+
+    Only batches with such a row are hashed.
+    """
+    claim = F.when(wanted, F.col("timestamp")).alias("claim")
+    rows = in_batches(rates).select(*KEY, "month", "close", claim)
+    sizes = rows.groupBy(BATCH).agg(F.count("*").alias("size"), F.count("claim").alias("claims"))
+    claimed = materialize(sizes.where(F.col("claims") > 0))
+    total, largest = claimed.agg(F.sum("size"), F.max("size")).fillna(0).first()
+    rows = lookup(rows, claimed.select(BATCH), BATCH, "semi")
+    batches = Sequences.of(rows, BATCH, max_rows=total, largest_group=largest)
+    return merkle.proofs(batches, record_leaf(), F.col("claim")).select(
         *SERIES,
         F.col("claim").alias("timestamp"),
         "month",

@@ -41,6 +41,15 @@ def verify_batches(
     return lineage.verify_batches(Inputs(spark, data_dir).replica(), proofs)
 
 
+def full_record_proofs(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Seal whole records to `record_proofs`, then check every field of the warehouse's copy."""
+    inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir)
+    proofs = publish(lineage.full_record_roots(inputs.rates()), f"{folder}/record_proofs")
+    return lineage.verify_full_records(inputs.replica(), proofs)
+
+
 def anchor_digests(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:

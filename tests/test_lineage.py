@@ -1,10 +1,12 @@
 """Merkle roots, proofs and the ledger, against trees built directly from their definition."""
 
+from datetime import timedelta
 from operator import itemgetter
 
 import pytest
 from pyspark.sql import functions as F
 
+from ratewright.model import NUMBERS
 from ratewright.operators import merkle
 from ratewright.operators.lineage import BATCH, batch_roots, verify_batches
 from ratewright.operators.sequences import Sequences
@@ -13,7 +15,7 @@ from ratewright.queries.defaults import AS_OF, HISTORY_END
 from ratewright.queries.sql import definition
 from ratewright.sizing import SLICE_ROWS
 from ratewright.sources import schemas
-from tests.brute_force import merkle_root, merkle_siblings, sha256
+from tests.brute_force import merkle_root, merkle_siblings, sha256, ten_decimals
 from tests.support import assert_rows, at, grouped, settings
 
 
@@ -21,7 +23,7 @@ def with_leaves(rows: list[dict]) -> list[dict]:
     for row in rows:
         day, codes = row["timestamp"].date(), row["currency_pair"].replace("/", "|")
         row["month"] = day.replace(day=1)
-        row["leaf_hash"] = sha256(f"{day}|{codes}|{row['close']:.10f}|ECB_REFERENCE_RATE")
+        row["leaf_hash"] = sha256(f"{day}|{codes}|{ten_decimals(row['close'])}|ECB_REFERENCE_RATE")
     return sorted(rows, key=itemgetter("data_source", "currency_pair", "timestamp", "close"))
 
 
@@ -168,3 +170,28 @@ def test_the_ledger_links_each_batch_to_its_previous_root(spark, data):
         for batch, proof in after.items()
     ]
     assert_rows(lineage.audit_events(spark, data.path), expected)
+
+
+def test_full_record_roots_cover_every_field_of_every_row(spark, data):
+    def roots(table: str) -> dict[tuple, str]:
+        rows = data.rows(table)
+        for row in rows:
+            time = row["timestamp"]
+            micros = time and (time - at("1970-01-01")) // timedelta(microseconds=1)
+            source, pair, kind = (
+                None if row[name] is None else f"{len(row[name])}:{row[name]}"
+                for name in ("data_source", "currency_pair", "source_kind")
+            )
+            numbers = [None if row[name] is None else ten_decimals(row[name]) for name in NUMBERS]
+            fields = ["v2", source, pair, micros, kind, *numbers]
+            row["leaf_hash"] = sha256("|".join("" if f is None else str(f) for f in fields))
+            row["month"] = time and time.date().replace(day=1)
+        return {
+            batch: merkle_root(leaves_of(sorted(own, key=itemgetter("timestamp", "leaf_hash"))))
+            for batch, own in grouped(rows, *BATCH).items()
+        }
+
+    found = lineage.full_record_proofs(spark, data.path).collect()
+    for side, table in (("sealed_root", "rates"), ("found_root", "rate_replica")):
+        assert {row[:3]: row[side] for row in found if row[side]} == roots(table)
+    assert len({row[:3] for row in found}) == len(found)
