@@ -12,9 +12,9 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
 from typing import Any
 
-from ratewright.model import Run
+from ratewright.model import Breaker, Run
 from ratewright.operators.scenarios import Simulation
-from ratewright.queries.catalog import all_queries
+from ratewright.queries.catalog import LOADS, all_queries
 from ratewright.session import build_session
 
 
@@ -27,6 +27,10 @@ def _days(text: str) -> timedelta:
     return timedelta(days=float(text))
 
 
+def _hours(text: str) -> timedelta:
+    return timedelta(hours=float(text))
+
+
 # For each keyword argument, or field of one: its flag, how its text is read, and its help.
 _OPTIONS: dict[str, tuple[str, Callable[[str], Any], str]] = {
     "output_dir": ("--output-dir", str, "folder of the tables that the job writes"),
@@ -35,13 +39,15 @@ _OPTIONS: dict[str, tuple[str, Callable[[str], Any], str]] = {
     "lookback": ("--lookback-days", _days, "how far behind its mark a series is re-read"),
     "through": ("--through", date.fromisoformat, "the last day to load"),
     "max_attempts": ("--max-attempts", int, "attempts per provider and request"),
+    "breaker.threshold": ("--threshold", int, "failures in a row that mark a provider down"),
+    "breaker.cooldown": ("--cooldown-hours", _hours, "how long a provider then stays down"),
     "run.id": ("--run-id", str, "the id recorded for this run"),
     "run.time": ("--run-time", _instant, "the time of this run; UTC unless it has an offset"),
     "simulation.paths": ("--paths", int, "simulated paths per series"),
     "simulation.horizon": ("--horizon", int, "periods to look ahead"),
     "simulation.seed": ("--seed", int, "seed of the random draws"),
 }
-_COMPOSITES = {"run": Run, "simulation": Simulation}
+_COMPOSITES = {"breaker": Breaker, "run": Run, "simulation": Simulation}
 
 
 def _defaults_of(query: Callable[..., Any]) -> dict[str, Any]:
@@ -67,9 +73,11 @@ def build_parser() -> argparse.ArgumentParser:
         for option, default in _defaults_of(query).items():
             flag, read, text = _OPTIONS[option]
             text += "" if default is None else " (default: %(default)s)"
-            command.add_argument(
+            argument = command.add_argument(
                 flag, dest=option, metavar="VALUE", type=read, default=default, help=text
             )
+            # Scratch space, the default, is gone when the command ends.
+            argument.required = option == "output_dir" and query in LOADS
     return parser
 
 

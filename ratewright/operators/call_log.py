@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from ratewright.functions.times import utc_date
-from ratewright.model import Backoff
+from ratewright.model import Backoff, Breaker
 from ratewright.operators.decoding import distinct_responses
 from ratewright.operators.relational import lookup
 from ratewright.operators.sequences import Sequences, min_of
@@ -21,17 +21,9 @@ _LATENCY_ACCURACY = 2000
 
 
 def provider_health(
-    calls: DataFrame,
-    providers: DataFrame,
-    as_of: datetime,
-    threshold: int = 3,
-    cooldown: timedelta = timedelta(hours=24),
+    calls: DataFrame, providers: DataFrame, as_of: datetime, breaker: Breaker = Breaker()
 ) -> DataFrame:
-    """A circuit breaker per registered provider, from classified calls made up to `as_of`.
-
-    A provider is down after `threshold` failures in a row, until `cooldown` has passed since the
-    last of them.
-    """
+    """A circuit breaker per registered provider, from classified calls made up to `as_of`."""
     calls = calls.where(F.col("fetched_at") <= as_of)
     failed, call = F.isnotnull("error_category"), F.struct(*CALL_ORDER)
     last_good = calls.where(~failed).groupBy("data_source").agg(F.max(call).alias("last_good"))
@@ -47,12 +39,12 @@ def provider_health(
             F.max(F.when(failed, F.col("fetched_at"))).alias("last_failure_at"),
         )
     )
-    tripped = F.col("consecutive_failures") >= threshold
+    tripped = F.col("consecutive_failures") >= breaker.threshold
     return (
         providers.select("data_source")
         .join(streaks, "data_source", "left")
         .fillna(0, ["calls", "consecutive_failures"])
-        .withColumn("is_down", tripped & (F.col("last_failure_at") > as_of - cooldown))
+        .withColumn("is_down", tripped & (F.col("last_failure_at") > as_of - breaker.cooldown))
     )
 
 

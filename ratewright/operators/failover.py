@@ -9,6 +9,7 @@ from ratewright.functions.pairs import pair_of
 from ratewright.model import Backoff
 from ratewright.operators.relational import lookup
 from ratewright.operators.sequences import Sequences, max_of
+from ratewright.sizing import fits_broadcast
 
 # The texts that callers see when a request fails.
 NONE_ELIGIBLE = "No provider satisfies the requested capabilities"
@@ -122,16 +123,33 @@ def with_failure_lists(outcomes: DataFrame, tried: DataFrame) -> DataFrame:
     )
 
 
-def winning_records(records: DataFrame, tried: DataFrame) -> DataFrame:
-    """The records of the calls that won, so a request's rows never mix two answers."""
-    return records.join(tried.where(F.isnull("failure")), "response_id", "semi")
+def possible_winners(
+    responses: DataFrame, shortlists: DataFrame, max_attempts: int = Backoff.max_attempts
+) -> DataFrame:
+    """Leave out, before they are decoded, calls that `tried_calls` would ignore.
+
+    Eligibility is tested only if that takes no shuffle, which would cost more than it saves.
+    """
+    in_turn = responses.where(F.col("attempt").between(1, max_attempts))
+    choices = shortlists.select("request_id", F.explode("eligible").alias("data_source"))
+    if fits_broadcast(choices):
+        return in_turn.join(F.broadcast(choices), choices.columns, "semi")
+    return in_turn
+
+
+def of_winners(rows: DataFrame, tried: DataFrame) -> DataFrame:
+    """The rows of the calls that won, so a request's records never mix two answers."""
+    return rows.join(tried.where(F.isnull("failure")), "response_id", "semi")
 
 
 def route_requests(shortlists: DataFrame, health: DataFrame) -> DataFrame:
     """Send each request to its first eligible provider that is not down, or say why not."""
-    choices = lookup(
-        eligible_providers(shortlists), health.select("data_source", "is_down"), ["data_source"]
-    )
+    states = health.select("data_source", "is_down")
+    return first_available(lookup(eligible_providers(shortlists), states, ["data_source"]))
+
+
+def first_available(choices: DataFrame) -> DataFrame:
+    """Each request's route, given its `eligible_providers` and whether each of them `is_down`."""
     routes = choices.groupBy("request_id").agg(
         F.min(F.when(~F.col("is_down"), F.struct("place", "data_source"))).alias("route"),
         F.count("data_source").alias("eligible"),

@@ -7,8 +7,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from ratewright.model import RECORD, Backoff
+from ratewright.model import RECORD, Backoff, Breaker
 from ratewright.operators import decoding, failover
+from ratewright.operators.breaker import breaker_states, calls_while_down, replay_requests
 from ratewright.operators.quarantine import rejected_records
 from ratewright.operators.validation import is_valid
 from ratewright.session import run_together
@@ -19,7 +20,7 @@ from ratewright.sources.tables import publish
 
 @dataclass(frozen=True)
 class Extraction:
-    """Every call's verdict, every request's outcome and failures, and the winners' records."""
+    """The calls' verdicts, every request's outcome and failures, and the winners' records."""
 
     calls: DataFrame
     outcomes: DataFrame
@@ -32,6 +33,26 @@ def classified_calls(responses: DataFrame, providers: DataFrame) -> DataFrame:
     return materialize(decoding.classify_calls(decoding.decode_responses(responses, providers)))
 
 
+def _calls_and_shortlists(
+    requests: DataFrame, responses: DataFrame, providers: DataFrame
+) -> list[DataFrame]:
+    return run_together(
+        requests.sparkSession,
+        lambda: classified_calls(responses, providers),
+        lambda: materialize(failover.shortlist(requests, providers)),
+    )
+
+
+def replay_breaker(
+    requests: DataFrame, responses: DataFrame, providers: DataFrame, breaker: Breaker, folder: str
+) -> DataFrame:
+    """Write `calls_while_down`, and return each request's route with its share of those calls."""
+    calls, shortlists = _calls_and_shortlists(requests, responses, providers)
+    states = materialize(breaker_states(calls, providers, breaker))
+    while_down = publish(calls_while_down(calls, states), f"{folder}/calls_while_down")
+    return replay_requests(shortlists, calls, states, while_down)
+
+
 def request_outcomes(
     requests: DataFrame,
     responses: DataFrame,
@@ -39,11 +60,7 @@ def request_outcomes(
     max_attempts: int = Backoff.max_attempts,
 ) -> DataFrame:
     """Every request's outcome with its list of failures, without keeping the decoded records."""
-    calls, shortlists = run_together(
-        requests.sparkSession,
-        lambda: classified_calls(responses, providers),
-        lambda: materialize(failover.shortlist(requests, providers)),
-    )
+    calls, shortlists = _calls_and_shortlists(requests, responses, providers)
     tried = materialize(failover.tried_calls(shortlists, calls, max_attempts))
     return failover.with_failure_lists(failover.resolve_requests(shortlists, tried), tried)
 
@@ -55,21 +72,24 @@ def extract(
     max_attempts: int = Backoff.max_attempts,
     *,
     tolerate_invalid: bool = False,
+    every_call: bool = True,
     formats: decoding.Formats = FORMATS,
 ) -> Extraction:
-    """Decode and validate every answer once, then pick each request's winner."""
-    decoded, shortlists = run_together(
-        requests.sparkSession,
-        lambda: materialize(decoding.decode_responses(responses, providers, formats)),
-        lambda: materialize(failover.shortlist(requests, providers)),
-    )
+    """Decode and validate the answers in one pass, then pick each request's winner.
+
+    Without `every_call`, calls that cannot win may be skipped and then have no verdict.
+    """
+    shortlists = materialize(failover.shortlist(requests, providers))
+    if not every_call:
+        responses = failover.possible_winners(responses, shortlists, max_attempts)
+    decoded = materialize(decoding.decode_responses(responses, providers, formats))
     calls = materialize(decoding.classify_calls(decoded, tolerate_invalid=tolerate_invalid))
     tried = materialize(failover.tried_calls(shortlists, calls, max_attempts))
     return Extraction(
         calls=calls,
         outcomes=failover.resolve_requests(shortlists, tried),
         failures=tried.dropna(subset="failure"),
-        records=failover.winning_records(decoding.records_of(decoded), tried),
+        records=decoding.records_of(failover.of_winners(decoded, tried)),
     )
 
 

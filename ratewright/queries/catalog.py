@@ -33,6 +33,20 @@ AREAS = (
     streams,
 )
 
+# The queries whose point is the store that they leave behind.
+LOADS = {
+    loading.incremental_load,
+    loading.ingest_responses,
+    loading.record_lineage,
+    loading.resume_interrupted_load,
+    loading.scheduled_load_runs,
+    loading.upsert_rates,
+    marts.load_and_refresh_marts,
+    marts.refresh_quality_mart,
+    lineage.audit_events,
+    quality.quarantine_rates,
+}
+
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of `(spark, data_dir)` in the query modules, in the order written."""

@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratewright.model import RECORD, Backoff
+from ratewright.model import RECORD, Backoff, Breaker
 from ratewright.operators import call_log, decoding, failover
 from ratewright.plans import extraction
 from ratewright.queries.defaults import AS_OF, output_folder
@@ -80,7 +80,7 @@ def extract_with_failover(
     """Write each request's outcome, and its records from the first provider that answered well."""
     inputs = Inputs(spark, data_dir)
     logs = inputs.requests(), inputs.responses()
-    result = extraction.extract(*logs, inputs.providers(), max_attempts)
+    result = extraction.extract(*logs, inputs.providers(), max_attempts, every_call=False)
     return extraction.write_extraction(result, output_folder(spark, output_dir))
 
 
@@ -108,3 +108,16 @@ def route_requests(spark: SparkSession, data_dir: str, *, as_of: datetime = AS_O
     health = materialize(provider_health(spark, data_dir, as_of=as_of))
     shortlists = failover.shortlist(inputs.requests(), inputs.providers())
     return failover.route_requests(shortlists, health)
+
+
+def circuit_breaker_replay(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    breaker: Breaker = Breaker(),
+) -> DataFrame:
+    """Route each request by the health at its own time; write the calls to providers then down."""
+    inputs = Inputs(spark, data_dir)
+    logs = inputs.requests(), inputs.responses(), inputs.providers()
+    return extraction.replay_breaker(*logs, breaker, output_folder(spark, output_dir))

@@ -29,3 +29,9 @@ def test_a_load_takes_its_paths_lookback_and_run(spark, small, tmp_path):
 def test_a_result_without_a_path_is_shown(spark, small, capsys):
     main(["scenario_quantiles", small.path, "--paths", "100", "--horizon", "5", "--seed", "1"])
     assert "p95" in capsys.readouterr().out
+
+
+def test_a_load_needs_a_folder_for_its_store(capsys):
+    with pytest.raises(SystemExit, match="2"):
+        build_parser().parse_args(["incremental_load", "data"])
+    assert "--output-dir" in capsys.readouterr().err

@@ -15,7 +15,6 @@ from ratewright.queries import extraction, monitoring
 from ratewright.queries.defaults import AS_OF
 from ratewright.queries.sql import definition
 from ratewright.sources import payloads, schemas
-from ratewright.sources.tables import Table
 from tests import brute_force
 from tests.support import assert_rows, at, grouped, rows_of
 
@@ -42,8 +41,8 @@ def test_landing_splits_records_into_raw_table_and_quarantine(spark, data, tmp_p
     assert_rows(extraction.decode_all_providers(spark, data.path, output_dir=tmp_path), expected)
 
     valid = [row for row in expected if row["failure_reason"] is None]
-    assert_rows(Table(spark, f"{tmp_path}/raw_records").read(), valid)
-    rejected = rows_of(Table(spark, f"{tmp_path}/raw_quarantine").read())
+    assert_rows(spark.read.parquet(f"{tmp_path}/raw_records"), valid)
+    rejected = rows_of(spark.read.parquet(f"{tmp_path}/raw_quarantine"))
     assert len({row["quarantine_id"] for row in rejected}) == len(expected) - len(valid)
     assert all(isinstance(brute_force.parse(row["payload"]), dict) for row in rejected)
 
@@ -104,8 +103,8 @@ def test_extraction_writes_the_winners_records_and_every_outcome(spark, data, tm
 
     assert_rows(actual, [row for request in outcomes for row in request["records"]])
     brief = [row | {"error": row["error"] and row["error"].split(":")[0]} for row in outcomes]
-    assert_rows(Table(spark, f"{tmp_path}/request_outcomes").read().drop("currency_pair"), brief)
-    failures = Table(spark, f"{tmp_path}/request_failures").read().select("request_id", "failure")
+    assert_rows(spark.read.parquet(f"{tmp_path}/request_outcomes").drop("currency_pair"), brief)
+    failures = spark.read.parquet(f"{tmp_path}/request_failures").select("request_id", "failure")
     assert_rows(failures, [row | {"failure": text} for row in outcomes for text in row["failures"]])
 
 
@@ -238,3 +237,33 @@ def test_a_new_layout_needs_only_its_format_and_a_registry_row(spark):
     formats = {**decoding.FORMATS, "ticks": ticks}
     _, [record] = extract_from(spark, ["newcomer"], require_ohlc=False, formats=formats)
     assert (record["timestamp"], record["close"]) == (at("1970-01-02"), 3.5)
+
+
+def test_the_breaker_is_replayed_at_each_request_and_call(spark, data, tmp_path):
+    registered = {row["data_source"] for row in data.rows("providers")}
+    logs = grouped(brute_force.calls(data), "data_source")
+    own_calls = grouped(brute_force.calls(data), "request_id")
+
+    def is_down(provider: str, time) -> bool:
+        last = [call for call in logs[(provider,)] if call["fetched_at"] < time][-3:]
+        tripped = provider in registered and sum(bool(c["error_category"]) for c in last) == 3
+        return tripped and time - last[-1]["fetched_at"] < timedelta(hours=24)
+
+    expected = []
+    for request in brute_force.outcomes(data):
+        eligible, calls = request["eligible"], own_calls[(request["request_id"],)]
+        up = [name for name in eligible if not is_down(name, request["requested_at"])]
+        skipped = eligible.index(up[0]) if up else len(eligible)
+        statuses = ["primary", "fallback"] if up else ["none eligible", "all down"]
+        ignored = [call for call in calls if is_down(call["data_source"], call["fetched_at"])]
+        failed = [call for call in ignored if call["error_category"]]
+        expected.append(
+            request
+            | {"provider": next(iter(up), None), "skipped": skipped, "calls": len(calls)}
+            | {"status": statuses[skipped > 0], "calls_while_down": len(ignored)}
+            | {"good_while_down": len(ignored) - len(failed)}
+            | {"wasted_latency_ms": sum(call["latency_ms"] or 0 for call in failed)}
+        )
+    assert_rows(extraction.circuit_breaker_replay(spark, data.path, output_dir=tmp_path), expected)
+    sent = [c for c in brute_force.calls(data) if is_down(c["data_source"], c["fetched_at"])]
+    assert_rows(spark.read.parquet(f"{tmp_path}/calls_while_down"), sent)
