@@ -1,10 +1,13 @@
 """Properties of the physical plans that matter at scale."""
 
 import re
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from ratewright.operators import lineage, measures
+from ratewright.operators import lineage, measures, scenarios, signals
+from ratewright.plans.marts import Marts
 from ratewright.queries.catalog import all_queries
 from ratewright.sources.inputs import Inputs
 
@@ -21,6 +24,21 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def plans_written():
+    """The plans of everything that is written during a test, intermediate tables included."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *arguments, **options):
+        frame = writer._df
+        explain = frame.sparkSession._jvm.PythonSQLUtils.explainString
+        plans.append(explain(frame._jdf.queryExecution(), "formatted"))
+        write(writer, *arguments, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", note_and_write):
+        yield plans
+
+
 def count_of(operator: str, plan: str) -> int:
     return len(re.findall(rf"^\(\d+\) {operator}\b", plan, re.MULTILINE))
 
@@ -49,3 +67,34 @@ def test_audits_of_the_call_log_never_read_a_body(spark, small, plan_of, name):
 def test_time_bounds_reach_the_scan(spark, small, plan_of, name):
     plan = plan_of(QUERIES[name](spark, small.path))
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\((timestamp|rate_date)", plan)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "classify_responses",
+        "extract_with_failover",
+        "extraction_run_metrics",
+        "failover_outcomes",
+        "payload_schema_drift",
+        "route_requests",
+        "sla_alerts",
+    ],
+)
+def test_no_body_is_shuffled(spark, small, plan_of, plans_written, name):
+    plans = "".join([plan_of(QUERIES[name](spark, small.path)), *plans_written])
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput .*", plans, re.MULTILINE)
+    assert "body#" in plans and shuffled and "body#" not in "".join(shuffled)
+
+
+def test_both_series_marts_share_one_window_shuffle(spark, small, plans_written, tmp_path):
+    Marts(spark, tmp_path).build_series_marts(Inputs(spark, small.path).rates())
+    plans = "".join(plans_written)
+    assert plans.count("fx_rates.parquet") == plans.count("REBALANCE") == 1
+    assert sum(count_of("Window", plan) > 0 for plan in plans_written) == 1
+
+
+@pytest.mark.parametrize("operator", [signals.frozen_rate_runs, scenarios.scenario_backtest])
+def test_sliced_plans_do_not_compute_their_windows_again(spark, odd, crowded, plan_of, operator):
+    plan = plan_of(operator(Inputs(spark, odd.path).rates()))
+    assert "_slice" in plan and plan.count("fx_rates.parquet") <= 1
