@@ -15,7 +15,6 @@ from ratewright.llm.linking import Comparison, Linker
 from ratewright.llm.parcels import RepeatFinder, entries_of
 from ratewright.llm.runtime import Batches, store
 from ratewright.llm.words import chunks, flat_bytes, mix
-from ratewright.operators.relational import lookup
 
 _SHARED_KEYS = RepeatFinder(key=[("key", "i8")], place=[("node", "i8")])
 
@@ -59,7 +58,8 @@ class HammingJoin:
         """Groups that hold the nodes of every shared key.
 
         Near copies share most of their keys. Keys with the same least node therefore make one
-        group, which has each of its nodes once and not once per key.
+        group, which has each of its nodes once and not once per key. A key is in just one index,
+        so even the hottest has a small share of the join, which adaptive execution splits further.
         """
         shared = store(
             _SHARED_KEYS.find(
@@ -72,7 +72,7 @@ class HammingJoin:
             )
         )
         groups = store(shared.groupBy("key").agg(F.min("node").alias("group")))
-        return store(lookup(shared, groups, ["key"], "inner").select("group", "node").distinct())
+        return store(shared.join(groups, "key").select("group", "node").distinct())
 
     def _entries(self, batches: Batches) -> Iterator[np.ndarray]:
         for batch in batches:
