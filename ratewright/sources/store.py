@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ratewright.model import KEY
 from ratewright.session import run_together
 from ratewright.sources import schemas
-from ratewright.sources.tables import Table, by_id_range, by_month, by_provider
+from ratewright.sources.tables import Table, by_month, by_provider
 
 # `arrival_seq` names the arrival behind a row and `lineage` the provider's answer; each is null for
 # rows that came another way. `write_count` is the number of daily loads that wrote the row.
@@ -30,11 +30,11 @@ class RateStore:
         self.spark = spark
         self.folder = folder
         by_source_and_month = {**by_provider(), **by_month("timestamp")}
-        by_arrival = by_id_range("arrival_seq")
         self.rates = Table(spark, f"{folder}/rates", _RATES, by_source_and_month, KEY)
         self.watermarks = Table(spark, f"{folder}/watermarks", schemas.WATERMARKS)
-        self.quarantine = Table(spark, f"{folder}/quarantine", _QUARANTINE, by_arrival)
-        self.handled = Table(spark, f"{folder}/handled", "arrival_seq bigint", by_arrival)
+        by_record_month = by_month("source_timestamp")
+        self.quarantine = Table(spark, f"{folder}/quarantine", _QUARANTINE, by_record_month)
+        self.handled = Table(spark, f"{folder}/handled", "arrival_seq bigint")
         self.opening_marks = Table(spark, f"{folder}/opening_marks", _OPENING_MARKS)
 
     def seed(

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ratewright.functions.times import utc_month
+from ratewright.functions.times import utc_date, utc_month
 from ratewright.sizing import file_rows, fits_broadcast
 from ratewright.sources.folders import Folder
 
@@ -28,7 +28,6 @@ _STAGED, _READY, _REPLACED = "_staged", "_ready", "_replaced"
 _OUTDATED = "_outdated"
 _COMPLETE = "_SUCCESS"
 
-_IDS_PER_RANGE = 1 << 20
 # A write takes a partition's small files in once there are so many. Small is by bytes per file row.
 _MAX_SMALL_FILES = 8
 _SMALL_BYTES_PER_ROW = 4
@@ -41,17 +40,17 @@ def by_month(time: str) -> Partitions:
     return {"period": utc_month(time)}
 
 
+def by_day(time: str) -> Partitions:
+    """A partition per UTC day of a column."""
+    return {"period": utc_date(time)}
+
+
 def by_provider() -> Partitions:
     """A partition per provider, under a form of its name that is safe in any path."""
     name = F.regexp_replace(F.lower(F.substring("data_source", 1, 40)), "[^a-z0-9]", "_")
     return {"source": F.nullif(name, F.lit(""))}
 
 
-def by_id_range(column: str) -> Partitions:
-    """A partition per range of ids. A batch of recent ids falls into few of them."""
-    return {"id_range": F.floor(F.col(column) / _IDS_PER_RANGE)}
-
-
 @dataclass(frozen=True, eq=False)
 class Table:
     """A table at `path`, in folders by `partitions`, with its files sorted by `order`."""
@@ -148,10 +147,10 @@ class Table:
     def _crumbs(self, folders: Collection[str]) -> list[str]:
         """The small files of those folders that have too many."""
         limit = file_rows(self.spark) * _SMALL_BYTES_PER_ROW
-        crumbs = []
+        table, crumbs = self._settled(), []
         for folder in folders:
-            if self._settled().count(folder) >= _MAX_SMALL_FILES:
-                sizes = self._folder.sizes(folder).items()
+            if table.count(folder) >= _MAX_SMALL_FILES:
+                sizes = table.sizes(folder).items()
                 small = [name for name, size in sizes if name.endswith(".parquet") and size < limit]
                 if len(small) >= _MAX_SMALL_FILES:
                     crumbs += [f"{folder}/{name}".removeprefix("./") for name in small]

@@ -13,8 +13,8 @@ from ratewright.operators.validation import is_valid
 from ratewright.session import run_together
 from ratewright.sources import schemas
 from ratewright.sources.folders import materialize
-from ratewright.sources.tables import Table, by_id_range
-from ratewright.streaming.runtime import start_stream
+from ratewright.sources.tables import Table, by_day, by_month
+from ratewright.streaming.runtime import start_stream, within_range_of
 
 _CALL = "response_id bigint, request_id bigint, run_id string, attempt int, fetched_at timestamp"
 _RAW_RECORDS = f"{_CALL}, position int, {schemas.RECORD}"
@@ -33,7 +33,7 @@ class DecodeStream:
 
     def __init__(self, spark: SparkSession, folder: str, providers: DataFrame) -> None:
         self._folder, self._providers = folder, providers
-        by_call = by_id_range("response_id")
+        by_call = by_day("fetched_at")
         self.raw_records = Table(spark, f"{folder}/raw_records", _RAW_RECORDS, by_call)
         self.failed_calls = Table(spark, f"{folder}/failed_calls", _VERDICTS, by_call)
 
@@ -68,10 +68,9 @@ class FailoverStream:
         max_attempts: int = Backoff.max_attempts,
     ) -> None:
         self._folder, self._providers, self._max_attempts = folder, providers, max_attempts
-        by_request = by_id_range("request_id")
-        self._shortlists = Table(spark, f"{folder}/shortlists", _SHORTLISTS, by_request)
-        self._calls = Table(spark, f"{folder}/calls", _VERDICTS, by_request)
-        self.outcomes = Table(spark, f"{folder}/outcomes", _OUTCOMES, by_request)
+        self._shortlists = Table(spark, f"{folder}/shortlists", _SHORTLISTS, order=["request_id"])
+        self._calls = Table(spark, f"{folder}/calls", _VERDICTS, order=["request_id"])
+        self.outcomes = Table(spark, f"{folder}/outcomes", _OUTCOMES, by_month("requested_at"))
 
     def start(
         self, requests: DataFrame, responses: DataFrame, every: str | None = None
@@ -107,7 +106,8 @@ class FailoverStream:
         )
 
         def recall(table: Table) -> DataFrame:
-            return materialize(lookup(table.read(near=touched), touched, ["request_id"], "semi"))
+            nearby = within_range_of(table.read(), touched, "request_id")
+            return materialize(lookup(nearby, touched, ["request_id"], "semi"))
 
         shortlists, calls = run_together(
             spark, lambda: recall(self._shortlists), lambda: recall(self._calls)

@@ -66,7 +66,7 @@ class QualityStream:
         self, spark: SparkSession, folder: str, late_after: timedelta = timedelta(hours=48)
     ) -> None:
         self._folder, self._late_after = folder, late_after
-        self._seen = SeenIds(spark, folder, "arrival_seq")
+        self._seen = SeenIds(spark, folder, "arrival_seq", "received_at")
         self.windows = WindowTotals(spark, f"{folder}/quality_windows", self._SCHEMA)
 
     def start(self, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -82,6 +82,7 @@ class QualityStream:
         amounts = materialize(
             validate_arrivals(self._seen.flag_new(counted, arrivals)).select(
                 "arrival_seq",
+                "received_at",
                 "is_new",
                 "data_source",
                 hour.alias("window_start"),
@@ -94,7 +95,7 @@ class QualityStream:
         )
         merge = _summed("deliveries", "repeats", "rejected", "late")
         merge.append(F.max("latest_record_timestamp").alias("latest_record_timestamp"))
-        self.windows.add(amounts.drop("arrival_seq", "is_new"), merge, batch_id)
+        self.windows.add(amounts, merge, batch_id)
         self._seen.remember(amounts.where(is_new))
 
 
@@ -105,7 +106,7 @@ class AlertStream:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._folder = folder
-        self._seen = SeenIds(spark, folder, "response_id")
+        self._seen = SeenIds(spark, folder, "response_id", "fetched_at")
         self.windows = WindowTotals(spark, f"{folder}/call_windows", self._SCHEMA)
 
     def start(self, responses: DataFrame, every: str | None = None) -> StreamingQuery:

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ratewright.sources.folders import scratch_scope
-from ratewright.sources.tables import Table, by_id_range
+from ratewright.sources.tables import Table, by_day
 
 
 def read_landing(
@@ -42,19 +42,26 @@ def start_stream(
     return writer.option("checkpointLocation", f"{folder}/progress").start()
 
 
+def within_range_of(table: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """The rows between a batch's least and greatest id. Parquet statistics skip the others."""
+    least, greatest = batch.agg(F.min(column), F.max(column)).first()
+    return table.where(F.col(column).between(least, greatest))
+
+
 class SeenIds:
     """The ids that a stream has handled, to recognise a repeated delivery however late it comes.
 
-    They are kept by range, so a batch reads only the ranges of its own ids.
+    All deliveries of a row have the same `time`, so a batch reads only the days of its own rows.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, column: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, column: str, time: str) -> None:
         self._column = column
-        self._table = Table(spark, f"{folder}/seen_ids", f"{column} bigint", by_id_range(column))
+        schema = f"{column} bigint, {time} timestamp"
+        self._table = Table(spark, f"{folder}/seen_ids", schema, by_day(time))
 
     def flag_new(self, distinct_rows: DataFrame, batch: DataFrame) -> DataFrame:
         """Add `is_new` to the rows of `batch` that remain once its own repeats are merged."""
-        seen = self._table.read(near=batch).withColumn("is_new", F.lit(False))
+        seen = self._table.read(near=batch).select(self._column).withColumn("is_new", F.lit(False))
         return distinct_rows.join(seen, self._column, "left").fillna(True, ["is_new"])
 
     def remember(self, new_rows: DataFrame) -> None:

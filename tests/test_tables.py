@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ratewright.session import run_together
 from ratewright.sizing import FILE_ROWS
 from ratewright.sources.folders import Folder, materialize, scratch_folder, scratch_scope
-from ratewright.sources.tables import Table, by_id_range, by_month
+from ratewright.sources.tables import Table, by_day, by_month
 from tests.support import at, files_of, settings
 
 SCHEMA = "time timestamp, value int"
@@ -77,14 +77,14 @@ def test_a_write_that_stops_while_moving_is_finished_later(table, rows, moves):
 
 
 def test_the_files_that_a_batch_reads_do_not_grow_over_fifty_batches(spark, tmp_path):
-    table = Table(spark, str(tmp_path), "id bigint", by_id_range("id"))
+    table = Table(spark, str(tmp_path), SCHEMA, by_day("time"))
     files_read = []
-    for first in range(0, 5_000_000, 100_000):
-        batch = spark.range(first, first + 100_001, 50_000, numPartitions=1)
+    for first in range(0, 100, 2):
+        hours = spark.range(first, first + 3, numPartitions=1).toDF("value")
+        batch = hours.withColumn("time", F.timestamp_seconds(F.col("value") * 3600))
         files_read.append(len(table.read(near=batch).inputFiles()))
-        table.add_missing(batch, ["id"])
-    assert max(files_read) <= 8
-    assert sorted(row.id for row in table.read().collect()) == list(range(0, 5_000_001, 50_000))
+        table.add_missing(batch, ["value"])
+    assert max(files_read) <= 8 and values(table.read()) == list(range(101))
 
 
 def test_scratch_space_is_under_the_checkpoint_folder(spark):
