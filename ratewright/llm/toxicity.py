@@ -37,6 +37,8 @@ IDENTITY_TERMS = (
 _STEM_BYTES = 5
 # The log-likelihood ratio that a feature needs. Chance gives as much to one in ten thousand.
 _LEAST_EVIDENCE = 7.5
+# Features are picked for looking strong, so only this share of their lone weight is believed.
+_BELIEVED = 0.75
 # One imagined row, toxic to this degree, keeps the odds finite.
 _PRIOR = 0.1
 _SWEEPS = 200
@@ -244,9 +246,9 @@ class _Sample:
         return pairing
 
     def lone_weights(self) -> np.ndarray:
-        """The weight that each feature of mostly toxic texts would have on its own; else 0."""
+        """The weight that each feature of mostly toxic texts is believed to have alone; else 0."""
         alone = np.array([self._log_odds(at) for at in self._holders])
-        return np.where(alone > 0, alone - self._log_odds(slice(None)), 0)
+        return np.where(alone > 0, _BELIEVED * (alone - self._log_odds(slice(None))), 0)
 
     def fit(
         self, expected: np.ndarray, ridge: float, pairing: np.ndarray
