@@ -7,7 +7,7 @@ afterwards, from the verdicts and records, so that the bodies need not be shuffl
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import cache
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +38,10 @@ CALL = [
 ]
 RAW_RECORD = ["response_id", "request_id", "run_id", "attempt", "fetched_at", "position", *RECORD]
 
+_CALLS_PER_SHARE = 1000
+# Spark splits the files of a longer log by itself.
+_FEW_CALLS = 100_000
+
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
     """One delivery of each call. Copies are merged before the shuffle as well as after it."""
@@ -144,7 +148,20 @@ def _using(providers: DataFrame, formats: Formats) -> DataFrame:
 
 def _with_formats(responses: DataFrame, providers: DataFrame, how: str) -> DataFrame:
     registry = providers.select("data_source", "payload_format")
-    return lookup(responses, registry, ["data_source"], how)
+    return lookup(_over_idle_cores(responses), registry, ["data_source"], how)
+
+
+def _over_idle_cores(responses: DataFrame) -> DataFrame:
+    """Let several tasks each decode a share of one file, if the log has fewer files than cores."""
+    cores = responses.sparkSession.sparkContext.defaultParallelism
+    shares = cores // (len(responses._jdf.inputFiles()) or cores)
+    if shares > 1:
+        calls = responses.count()
+        shares = min(shares, calls // _CALLS_PER_SHARE) if calls <= _FEW_CALLS else 1
+    if shares <= 1:
+        return responses
+    share = F.pmod(F.xxhash64("response_id"), F.lit(shares))
+    return reduce(DataFrame.union, (responses.where(share == n) for n in range(shares)))
 
 
 def _answered_calls(responses: DataFrame, providers: DataFrame) -> DataFrame:

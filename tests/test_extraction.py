@@ -267,3 +267,8 @@ def test_the_breaker_is_replayed_at_each_request_and_call(spark, data, tmp_path)
     assert_rows(extraction.circuit_breaker_replay(spark, data.path, output_dir=tmp_path), expected)
     sent = [c for c in brute_force.calls(data) if is_down(c["data_source"], c["fetched_at"])]
     assert_rows(spark.read.parquet(f"{tmp_path}/calls_while_down"), sent)
+
+
+def test_a_log_that_is_decoded_in_shares_gives_the_same_verdicts(spark, odd, monkeypatch):
+    monkeypatch.setattr(decoding, "_CALLS_PER_SHARE", 10)
+    assert_rows(extraction.classify_responses(spark, odd.path), brute_force.calls(odd))
