@@ -115,7 +115,8 @@ class Words:
         eight_from = np.ndarray(len(self.data), "<u8", padded, strides=(1,))
         reads = (sizes + 7) >> 3
         left = np.repeat(sizes, reads) - 8 * ranges(np.zeros_like(reads), reads)
-        read = eight_from[np.repeat(self.ends, reads) - left] & _LOW_BYTES.take(left, mode="clip")
+        at = np.repeat(self.starts + sizes, reads) - left
+        read = eight_from[at] & _LOW_BYTES.take(left, mode="clip")
         return np.add.reduceat(mix(read + mix(left)), np.cumsum(reads) - reads)
 
 
