@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ratewright.llm.near_duplicates import Similarity
 from ratewright.llm.runtime import Batches, map_batches, map_column, store
-from ratewright.llm.words import Words, chunks
+from ratewright.llm.words import Words, chunks, mix
 from ratewright.operators.relational import last_rows, lookup
 from ratewright.sources.folders import scratch_scope
 
@@ -34,11 +34,13 @@ IDENTITY_TERMS = (
     "autistic blind deaf disabled elderly young",
 )
 
-_STEM_BYTES = 5
+_STEM_BYTES = (4, 6)
+# A stem counts again for each of this many different words. One of them may be an innocent homonym.
+_STEM_FORMS = 3
 # The log-likelihood ratio that a feature needs. Chance gives as much to one in ten thousand.
 _LEAST_EVIDENCE = 7.5
 # Features are picked for looking strong, so only this share of their lone weight is believed.
-_BELIEVED = 0.75
+_BELIEVED = 0.4
 # One imagined row, toxic to this degree, keeps the odds finite.
 _PRIOR = 0.1
 _SWEEPS = 200
@@ -157,16 +159,35 @@ def _find(known: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def _features(texts: pa.Array, identities: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Chunk by chunk, the text and the hash of every word and stem.
+    """Chunk by chunk, the text and the hash of every feature, once per text.
 
     Identity terms get no stem, so swapping one changes exactly one feature.
     """
     for rows in chunks(texts):
         words = Words.normalized(texts[rows])
         text, hashes = np.repeat(np.arange(rows.start, rows.stop), words.counts), words.hashes()
-        has_stem = words.ends - words.starts >= _STEM_BYTES
-        has_stem[_find(identities, hashes)[0]] = False
-        yield np.r_[text, text[has_stem]], np.r_[hashes, ~words.hashes(_STEM_BYTES)[has_stem]]
+        distinct, _ = _once_per_text(text, hashes)
+        found = [(text[distinct], hashes[distinct])]
+
+        stemmed = np.delete(distinct, _find(identities, hashes[distinct])[0])
+        lengths = (words.ends - words.starts)[stemmed]
+        for size in _STEM_BYTES:
+            at = stemmed[lengths >= size]
+            found += _counted_stems(text[at], words.hashes(size)[at])
+        yield tuple(map(np.concatenate, zip(*found)))
+
+
+def _once_per_text(text: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct hash of a text occurs first, and how often it does there."""
+    return np.unique(hashes + text.astype(np.uint64), return_index=True, return_counts=True)[1:]
+
+
+def _counted_stems(text: np.ndarray, stems: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The features that say a text has a stem in at least one word, in at least two, and so on."""
+    firsts, counts = _once_per_text(text, stems)
+    for least in range(1, _STEM_FORMS + 1):
+        at = firsts[counts >= least]
+        yield text[at], mix(stems[at] + np.uint64(least))
 
 
 def _telling_features(labelled: DataFrame, identities: np.ndarray, limit: int) -> np.ndarray:
@@ -177,10 +198,8 @@ def _telling_features(labelled: DataFrame, identities: np.ndarray, limit: int) -
             for rows in chunks(batch["text"], 1 << 22):
                 parts = _features(batch["text"][rows], identities)
                 text, hashes = map(np.concatenate, zip(*parts))
-                # Mixing the text's number into the hash finds each feature once per text.
-                _, once = np.unique(hashes + text.astype(np.uint64), return_index=True)
-                toxic = batch["toxic"][rows].take(text[once])
-                table = pa.table({"feature": hashes[once].view(np.int64), "toxic": toxic})
+                toxic = batch["toxic"][rows].take(text)
+                table = pa.table({"feature": hashes.view(np.int64), "toxic": toxic})
                 totals = table.group_by("feature", use_threads=False)
                 yield from totals.aggregate([("toxic", "count"), ("toxic", "sum")]).to_batches()
 

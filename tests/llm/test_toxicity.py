@@ -44,6 +44,18 @@ def test_a_small_sample_still_learns_words_and_their_stems(biased):
     assert clean < 0.3 < min(abusive)
 
 
+def test_unseen_forms_of_a_stem_count_and_a_lone_homonym_does_not(spark):
+    # Made up for the test: abuse has three forms of "grux", and some clean texts have one.
+    def text(n):
+        forms = {0: 3, 1: 1}.get(n % 5, 0)
+        return " ".join([prose(n, 8, 40), *(f"grux{form}{n}" for form in range(forms))])
+
+    labels = spark.createDataFrame([(n, int(n % 5 == 0)) for n in range(400)], LABELS)
+    model = train_toxicity(documents(spark, [(n, text(n)) for n in range(400)]), labels)
+    abusive, *clean = scores(model, "gruxing gruxed gruxes", "gruxing " * 3, "agrux bgrux cgrux")
+    assert abusive > 0.9 and max(clean) < 0.1
+
+
 def test_odd_rows(spark, biased):
     docs, labels = biased
     odd = documents(spark, [*ODD_ROWS, (9010, f"{LONG_TEXT} vile")])

@@ -19,6 +19,14 @@ def test_words_hash_alike_exactly_when_they_are_equal(texts):
     assert len(set(zip(expected, hashes))) == len(set(expected)) == len(set(hashes))
 
 
+@given(TEXTS, st.integers(1, 12))
+@settings(deadline=None)
+def test_first_bytes_hash_alike_exactly_when_they_are_equal(texts, size):
+    expected = [word.encode()[:size] for text in texts for word in words_of(text)]
+    hashes = Words.split(pa.array(texts, pa.string())).hashes(size).tolist()
+    assert len(set(zip(expected, hashes))) == len(set(expected)) == len(set(hashes))
+
+
 def test_normalized_words_ignore_case_and_punctuation():
     one, other = (Words.normalized(pa.array([t])) for t in ("“Ça va,” 東京!", "ça\nVA 東 京"))
     assert one.counts.tolist() == [4] and one.hashes().tolist() == other.hashes().tolist()
