@@ -13,7 +13,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewright.llm.runtime import Batches, map_batches, map_column
@@ -24,18 +24,22 @@ UNDETERMINED = "und"
 _MAX_LANGUAGES = 256
 _CODE_BITS = 21
 _GAP = ord(" ")
+# No n-gram has this code. It counts all n-grams of a language, and so ranks before each of them.
+_ANY_GRAM = 0
 
 
 @dataclass(frozen=True)
 class LanguageProfiles:
     """The sorted n-grams of all profiles, and each one's rank by language: `size` if it has none.
 
-    A text is represented by its `text_size` most frequent n-grams.
+    A text is represented by its `text_size` most frequent n-grams. `coverage` is the share of each
+    language's running n-grams that its profile lists: most for an alphabet, far fewer for Chinese.
     """
 
     languages: list[str]
     grams: np.ndarray
     ranks: np.ndarray
+    coverage: dict[str, float]
     size: int
     text_size: int
 
@@ -58,6 +62,11 @@ class LanguageProfiles:
         nearest = distances.argmin()
         return self.languages[nearest], float(1 - distances[nearest] / (len(top) * self.size))
 
+    def fit(self, text: str | None) -> float:
+        """A text's score over the coverage of its language, which is comparable across scripts."""
+        language, score = self.identify(text)
+        return score / self.coverage.get(language, 1.0)
+
 
 def learn_profiles(docs: DataFrame, size: int = 1000, text_size: int = 300) -> LanguageProfiles:
     """Profiles of `size` n-grams, counted over the whole `text` of every row that has a `lang`.
@@ -73,18 +82,23 @@ def learn_profiles(docs: DataFrame, size: int = 1000, text_size: int = 300) -> L
         map_batches(labelled, _count_by_language, "lang string, gram long, count long")
         .groupBy("lang", "gram")
         .agg(F.sum("count").alias("count"))
-        .select("lang", "gram", F.row_number().over(by_count).alias("rank"))
-        .where(F.col("rank") <= size)
-        .limit(_MAX_LANGUAGES * size + 1)
+        .withColumn("place", F.row_number().over(by_count))
+        .where(F.col("place") <= size + 1)
+        .limit(_MAX_LANGUAGES * (size + 1) + 1)
         .toArrow()
     )
-    languages, column = np.unique(top["lang"].to_numpy(), return_inverse=True)
+    lang, gram, count, place = (values.to_numpy() for values in top.columns)
+    languages, column = np.unique(lang, return_inverse=True)
     if len(languages) > _MAX_LANGUAGES:
         raise ValueError(f"more than {_MAX_LANGUAGES} values of lang")
-    grams, row = np.unique(top["gram"].to_numpy(), return_inverse=True)
+
+    listed = gram != _ANY_GRAM
+    grams, row = np.unique(gram[listed], return_inverse=True)
     ranks = np.full((len(grams), len(languages)), size, np.min_scalar_type(size))
-    ranks[row, column] = top["rank"].to_numpy() - 1
-    return LanguageProfiles(languages.tolist(), grams, ranks, size, text_size)
+    ranks[row, column[listed]] = place[listed] - 2
+    shares = np.bincount(column, count * listed) / np.bincount(column, count * ~listed)
+    coverage = dict(zip(languages, shares.tolist()))
+    return LanguageProfiles(languages.tolist(), grams, ranks, coverage, size, text_size)
 
 
 def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
@@ -94,14 +108,26 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
     learned. Ties go to the language that sorts first. Ids are only handed on and may be null,
     repeated rows get the same answer, and no rows give no rows.
     """
-    return docs.select("doc_id", _prediction(profiles).alias("found")).select("doc_id", "found.*")
 
+    def predict(texts: pa.Array) -> pa.Array:
+        kind = pa.struct([("lang_pred", pa.string()), ("score", pa.float64())])
+        return pa.array([profiles.identify(text.as_py()) for text in texts], kind)
 
-def keep_identified(
-    docs: DataFrame, profiles: LanguageProfiles, min_score: float = 0.1
-) -> DataFrame:
-    """The rows that score above `min_score`; those without letters or in other scripts go."""
-    return docs.where(_prediction(profiles)["score"] > min_score)
+    found = map_column("text", predict, "struct<lang_pred: string, score: double>")
+    return docs.select("doc_id", found.alias("found")).select("doc_id", "found.*")
+
+
+def keep_identified(docs: DataFrame, profiles: LanguageProfiles, min_fit: float = 0.4) -> DataFrame:
+    """The rows whose `LanguageProfiles.fit` is above `min_fit`.
+
+    Texts that are null, have no letter, are in another script or are random strings go. A language
+    that is spelled much like a learned one may pass for it.
+    """
+
+    def fits(texts: pa.Array) -> pa.Array:
+        return pa.array([profiles.fit(text.as_py()) > min_fit for text in texts], pa.bool_())
+
+    return docs.where(map_column("text", fits, "boolean"))
 
 
 def count_grams(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -131,13 +157,6 @@ def _count_by_language(batches: Batches) -> Batches:
             grams, counts = map(np.concatenate, zip(*parts))
             grams, which = np.unique(grams, return_inverse=True)
             counts = np.bincount(which, counts).astype(np.int64)
+            grams, counts = np.append(grams, _ANY_GRAM), np.append(counts, counts.sum())
             columns = [pa.repeat(language, len(grams)), grams, counts]
-            yield pa.record_batch(columns, ["lang", "gram", "count"])
-
-
-def _prediction(profiles: LanguageProfiles) -> Column:
-    def predict(texts: pa.Array) -> pa.Array:
-        kind = pa.struct([("lang_pred", pa.string()), ("score", pa.float64())])
-        return pa.array([profiles.identify(text.as_py()) for text in texts], kind)
-
-    return map_column("text", predict, "struct<lang_pred: string, score: double>")
+            yield pa.record_batch(columns, ["lang", "gram", "count"]).filter(counts > 0)

@@ -1,3 +1,5 @@
+import base64
+import random
 import re
 from collections import Counter
 
@@ -58,6 +60,37 @@ def test_the_whole_text_decides(profiles):
     assert profiles.identify(SAMPLES["de"] * 2000 + SAMPLES["es"] * 9000)[0] == "es"
 
 
+def test_coverage_is_the_listed_share_of_all_n_grams(profiles):
+    for language, sample in SAMPLES.items():
+        listed, every = (sum(n for _, n in most_frequent(sample, size)) for size in (100, None))
+        assert profiles.coverage[language] == pytest.approx(listed / every)
+
+
+def test_noise_and_unlearned_languages_go_and_the_corpus_stays(spark, small):
+    corpus = spark.read.parquet(f"{small.path}/documents.parquet")
+    noise = random.Random(0).randbytes(600)
+    strangers = [
+        base64.b64encode(noise).decode(),
+        noise.hex(),
+        "Kissa nukkuu lämpimän uunin päällä ja koira odottaa ulkona oven edessä.",
+        "Kot śpi na ciepłym piecu, a pies czeka na zewnątrz przed drzwiami.",
+    ]
+    learned = learn_profiles(corpus)
+    assert keep_identified(documents(spark, enumerate(strangers)), learned).collect() == []
+    assert keep_identified(corpus, learned).count() == corpus.count()
+
+
+def test_a_script_with_thousands_of_letters_stays_despite_its_low_scores(spark):
+    # Made up for the test: Han characters, drawn by a power law.
+    draw, letters = random.Random(0), [chr(0x4E00 + n) for n in range(5000)]
+    weights = [1 / (n + 1) for n in range(len(letters))]
+    texts = ["".join(draw.choices(letters, weights, k=80)) for _ in range(200)]
+    docs = documents(spark, [(n, text, "zh", "a") for n, text in enumerate(texts)])
+    learned = learn_profiles(docs)
+    assert max(learned.identify(text)[1] for text in texts) < 0.4
+    assert keep_identified(docs, learned).count() == len(texts)
+
+
 def test_odd_rows(spark, profiles):
     docs = documents(spark, [*ODD_ROWS, (1, "12 ² ½ _ !"), (2, "Привет"), (3, SAMPLES["en"])])
     found = identify_languages(docs, profiles).collect()
