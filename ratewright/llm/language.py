@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratewright.llm.runtime import Batches, map_batches, map_column
+from ratewright.llm.runtime import Batches, map_batches, map_column, shuffle_partitions
 from ratewright.llm.words import chunks
 
 UNDETERMINED = "und"
@@ -77,16 +77,12 @@ def learn_profiles(docs: DataFrame, size: int = 1000, text_size: int = 300) -> L
     if not 0 < text_size <= size:
         raise ValueError("text_size must be positive and at most size")
     labelled = docs.select("lang", "text").dropna()
-    by_count = Window.partitionBy("lang").orderBy(F.desc("count"), "gram")
-    top = (
+    counts = (
         map_batches(labelled, _count_by_language, "lang string, gram long, count long")
         .groupBy("lang", "gram")
         .agg(F.sum("count").alias("count"))
-        .withColumn("place", F.row_number().over(by_count))
-        .where(F.col("place") <= size + 1)
-        .limit(_MAX_LANGUAGES * (size + 1) + 1)
-        .toArrow()
     )
+    top = _most_frequent(counts, size + 1).limit(_MAX_LANGUAGES * (size + 1) + 1).toArrow()
     lang, gram, count, place = (values.to_numpy() for values in top.columns)
     languages, column = np.unique(lang, return_inverse=True)
     if len(languages) > _MAX_LANGUAGES:
@@ -149,6 +145,18 @@ def _letter_codes() -> np.ndarray:
     return np.where(np.strings.isalpha(codes.view("U1")), codes, _GAP)
 
 
+def _most_frequent(counts: DataFrame, size: int) -> DataFrame:
+    """The `size` most frequent n-grams of each language, with their `place` from 1.
+
+    Lanes of n-grams pick their own first, so that no task sorts all those of a language.
+    """
+    lane = F.pmod(F.xxhash64("gram"), F.lit(shuffle_partitions(counts.sparkSession)))
+    for group in (["lang", lane], ["lang"]):
+        place = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("count"), "gram"))
+        counts = counts.withColumn("place", place).where(F.col("place") <= size)
+    return counts
+
+
 def _count_by_language(batches: Batches) -> Batches:
     for batch in batches:
         for language in batch["lang"].unique():
