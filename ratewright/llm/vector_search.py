@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 from ratewright.llm.runtime import map_groups, store
 
 _DIMENSIONS_AT_ONCE = 16
-# Below this squared norm, every partial inner product fits into a long.
-_MAX_MASS = 2.0**62
+_LONG = np.iinfo(np.int64)
 # Covers the rounding of the bounds, relative to the greatest possible score.
 _SLACK = 1e-12
 
@@ -27,15 +26,13 @@ _SLACK = 1e-12
 def quantize(embeddings: DataFrame, scale: int) -> DataFrame:
     """`vec_id` and an integer `vector`, the floor of `scale` times each part of `embedding`.
 
-    Rows take no part if the id or the embedding is null, if a component is null or not finite, or
-    if the norm is 2^31 or more, where scores would overflow.
+    Rows take no part if the id or the embedding is null, or if a component is null or not finite.
+    A component beyond the range of a long becomes the nearest long.
     """
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    # Null stays null in this sum, and NaN counts as greater than any number.
-    mass = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    return embeddings.where(F.col("vec_id").isNotNull() & (mass < _MAX_MASS)).select(
-        "vec_id", F.transform(scaled, lambda x: F.floor(x)).alias("vector")
-    )
+    # NaN counts as greater than infinity.
+    finite = F.forall("embedding", lambda x: F.abs(x.cast("double")) < math.inf)
+    vector = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale)).alias("vector")
+    return embeddings.where(F.col("vec_id").isNotNull() & finite).select("vec_id", vector)
 
 
 def top_k(queries: DataFrame, candidates: DataFrame, k: int, block_rows: int = 8192) -> DataFrame:
@@ -44,7 +41,8 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, block_rows: int = 8
     Both sides are as `quantize` returns them. A query never finds its own id, ties go to the
     smaller id, and with fewer than `k` candidates all are returned. A shorter vector, even an empty
     one, is filled up with zeros. A repeated query is answered once and a repeated candidate is
-    ranked each time. If either side has no rows, neither has the result.
+    ranked each time. A score beyond the range of a long counts as the nearest long. If either side
+    has no rows, neither has the result.
     """
     queries = store(queries.select("vec_id", "vector").distinct())
     row = F.monotonically_increasing_id().alias("row")
@@ -84,8 +82,10 @@ class ColumnarBlock:
     def best(self, query: np.ndarray, own_id: int, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids and scores of the `k` best candidates, best first."""
         alive, scores = self.survivors(query, own_id, k)
-        best = np.lexsort((self._ids[alive], -scores))[:k]
-        return self._ids[alive[best]], scores[best].astype(np.int64)
+        scores = scores.clip(_LONG.min, _LONG.max).astype(np.int64)
+        # Unlike negation, the complement reverses the order of all longs, the least included.
+        best = np.lexsort((self._ids[alive], ~scores))[:k]
+        return self._ids[alive[best]], scores[best]
 
     def survivors(self, query: np.ndarray, own_id: int, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The candidates that no bound rules out of the best `k`, and their scores."""
@@ -96,14 +96,16 @@ class ColumnarBlock:
         everyone = np.arange(len(self._ids))
         alive: np.ndarray | slice = slice(None)
         scores = np.zeros(len(everyone), query.dtype)
-        to_beat = -np.inf
+        to_beat = _LONG.min
         for step, first in enumerate(range(0, len(query), _DIMENSIONS_AT_ONCE), start=1):
             now = slice(first, first + _DIMENSIONS_AT_ONCE)
             scores += query[now] @ self._columns[now][:, alive]
             if len(scores) <= wanted:
                 continue
             leaders = everyone[alive][np.argpartition(scores, -wanted)[-wanted:]]
-            to_beat = max(to_beat, (query @ self._columns[:, leaders]).min())
+            to_beat = min(max(to_beat, (query @ self._columns[:, leaders]).min()), _LONG.max)
+            if to_beat == _LONG.min:
+                continue
             hopeful = scores + remaining[step] * self._remaining[step][alive] >= to_beat - slack
             # Gathering columns costs more than reading on, unless most of them are gone.
             if np.count_nonzero(hopeful) < len(everyone) / 4:
@@ -114,16 +116,17 @@ class ColumnarBlock:
 
 def _remaining_norms(columns: np.ndarray) -> np.ndarray:
     """Along the first axis: the whole norm, the norm after each group of dimensions, and so 0."""
-    mass = np.cumsum(np.square(columns[::-1], dtype=np.float64), axis=0)[::-1]
+    mass = np.cumsum(np.square(columns[::-1].astype(np.float64)), axis=0)[::-1]
     return np.sqrt(np.concatenate([mass[::_DIMENSIONS_AT_ONCE], np.zeros_like(mass[:1])]))
 
 
 def _matrix(vectors: pa.ListArray) -> np.ndarray:
+    """The vectors in the fastest type that holds all their partial inner products exactly."""
     lengths = vectors.value_lengths().to_numpy()
     matrix = np.zeros((len(vectors), lengths.max(initial=1)), np.int64)
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
-    # Doubles multiply much faster, and exactly as long as all sums stay below 2^53.
-    return matrix.astype(np.float64) if np.square(matrix).sum(axis=1).max() < 2**53 else matrix
+    mass = np.square(matrix, dtype=np.float64).sum(axis=1).max()
+    return matrix.astype(np.float64 if mass < 2**53 else np.int64 if mass < 2**62 else object)
 
 
 def _search(tile: pa.Table, k: int) -> pa.Table:

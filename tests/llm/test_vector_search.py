@@ -13,12 +13,16 @@ def vectors(spark, rows, scale=1):
     return quantize(spark.createDataFrame([(*row, "x", "y") for row in rows], EMBEDDINGS), scale)
 
 
+def score(one, other):
+    return min(max(sum(map(int.__mul__, one, other)), -(2**63)), 2**63 - 1)
+
+
 def brute_force(queries, rows, k):
     return sorted(
         (query_id, rank, vec_id, -negated)
         for query_id, query in queries
         for rank, (negated, vec_id) in enumerate(
-            sorted((-sum(map(int.__mul__, query, v)), n) for n, v in rows if n != query_id)[:k], 1
+            sorted((-score(query, v), n) for n, v in rows if n != query_id)[:k], 1
         )
     )
 
@@ -36,6 +40,19 @@ def test_the_search_is_exact_with_ties_and_huge_values(spark, spread, block_rows
     assert sorted(map(tuple, found)) == brute_force(rows[::5], rows, 7)
 
 
+def test_very_long_vectors_take_part_and_scores_beyond_a_long_tie(spark):
+    draw = random.Random(0)
+    ordinary = [(n, [draw.randint(-9, 9) for _ in range(20)]) for n in range(40)]
+    huge = [(40 + n, [n << 40] + [0] * 19) for n in range(1, 21)] + [(70, [-1 << 50] + [0] * 19)]
+    for rows in (ordinary + huge, huge):
+        table = vectors(spark, [(n, list(map(float, vector))) for n, vector in rows])
+        assert sorted(map(tuple, top_k(table, table, 2).collect())) == brute_force(rows, rows, 2)
+
+
+def test_components_beyond_a_long_become_the_nearest_one(spark):
+    assert vectors(spark, [(0, [1e308, -1e30])], scale=64).first().vector == [2**63 - 1, -(2**63)]
+
+
 def test_bounds_rule_out_candidates_before_their_last_dimensions_are_read():
     data = np.random.default_rng(0).integers(-9, 10, (2000, 64)).astype(float)
     data[:, :16] *= 10
@@ -47,7 +64,7 @@ def test_bounds_rule_out_candidates_before_their_last_dimensions_are_read():
 
 
 def test_odd_rows(spark):
-    unusable = [None, [1.0, None], [math.nan], [math.inf], [-math.inf], [1e30]]
+    unusable = [None, [1.0, None], [math.nan], [math.inf], [-math.inf]]
     usable = [(0, [0.5, -0.01]), (0, [0.5, -0.01]), (1, [1.0]), (2, []), (3, [0.0, 1.0, 7.0])]
     table = vectors(spark, [*usable, (None, [1.0]), *enumerate(unusable, 10)], scale=4)
     found = top_k(table.where("vec_id < 2"), table, 20).collect()
