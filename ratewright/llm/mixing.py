@@ -8,6 +8,7 @@ per source, so taking the mix does not shuffle the texts.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -81,10 +82,10 @@ def plan_mix(
     weight. Documents are taken whole, so a source misses its target by at most half a document.
     Those of higher `quality`, by default `prose_quality`, are likelier in the fractional epoch.
 
-    Null is a source like any other, and one without a positive weight gets nothing. A null or empty
-    text has size 0, a long one counts in full, and ids may be null. A quality that is null or not
-    positive puts a row last. Repeated rows all count, and are taken or left together. No rows give
-    no rows.
+    Null is a source like any other, and one without a positive, finite weight gets nothing. A null
+    or empty text has size 0, a long one counts in full, and ids may be null. A quality that is null
+    or not positive puts a row last. Repeated rows all count, and are taken or left together as if
+    they were one long document. No rows give no rows.
     """
     key = _sampling_key(prose_quality() if quality is None else quality, seed)
     measures = _origin().alias("origin"), word_count().alias("size"), key.alias("key")
@@ -113,7 +114,8 @@ def _sampling_key(quality: Column, seed: int) -> Column:
 
 
 def _weighed_sources(measured: DataFrame, weights: DataFrame) -> DataFrame:
-    given = weights.groupBy(_origin().alias("origin")).agg(F.max("weight").alias("weight"))
+    usable = weights.where(F.col("weight") < math.inf)
+    given = usable.groupBy(_origin().alias("origin")).agg(F.max("weight").alias("weight"))
     sizes = measured.groupBy("origin").agg(F.sum("size").alias("source_size"))
     weighed = sizes.join(given, "origin", "left")
     return weighed.withColumn("weight", F.greatest("weight", F.lit(0.0)))

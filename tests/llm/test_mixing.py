@@ -1,3 +1,4 @@
+import math
 import re
 from collections import Counter
 
@@ -37,6 +38,13 @@ def test_the_excess_is_shared_again_until_no_target_is_above_its_limit(spark, cr
     assert taken == {row.doc_id: row.taken // 10 for row in report if row.taken}
 
 
+def test_only_positive_finite_weights_get_a_share(spark):
+    docs = corpus(spark, a=4, b=1, c=1, d=2)
+    given = [("a", 1.0), ("a", math.nan), ("b", math.nan), ("c", math.inf), ("d", -1.0)]
+    report = plan_mix(docs, spark.createDataFrame(given, WEIGHTS)).report().orderBy("doc_id")
+    assert [row.copies for row in report.collect()] == [2, 2, 2, 2, 0, 0, 0, 0]
+
+
 def test_quality_scales_the_odds_and_partitioning_changes_nothing(spark):
     docs = corpus(spark, a=4000)
     quality = F.when(F.col("doc_id") % 2 == 0, 4.0).when(F.col("doc_id") > 10, 1.0)
