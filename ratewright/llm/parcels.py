@@ -1,7 +1,7 @@
 """Finding equal keys among very many small entries.
 
 A corpus yields an index entry for every few words. As Spark rows, their headers would outweigh
-them, so a task sends all its entries for one partition as a single binary value, a parcel.
+them, so a task sends all its entries for one route as a single binary value, a parcel.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from ratewright.llm.runtime import Batches, map_batches, shuffle_partitions
+from ratewright.llm.runtime import Batches, map_batches, map_routes, shuffle_partitions
 from ratewright.llm.words import mix
 
 PARCEL_SCHEMA = "route int, parcel binary"
@@ -48,14 +48,14 @@ def same_as_previous(entries: np.ndarray, names: Sequence[str]) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Parcels:
-    """Entries of one NumPy `layout` on their way to `routes` partitions."""
+    """Entries of one NumPy `layout` on their way along `routes` routes."""
 
     layout: np.dtype
     routes: int
 
     @classmethod
     def sized(cls, spark: SparkSession, layout: np.dtype, expected: int) -> Parcels:
-        """With enough partitions for the `expected` number of entries to fit into their tasks."""
+        """With so many routes for the `expected` number of entries that each fits into a task."""
         return cls(layout, max(shuffle_partitions(spark), expected // _ENTRIES_PER_TASK))
 
     def pack(self, entries: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
@@ -70,14 +70,13 @@ class Parcels:
         return pa.record_batch(columns, ["route", "parcel"])
 
     def deliver(self, parcels: DataFrame, receive: Receiver, schema: str) -> DataFrame:
-        """Shuffle parcels and call `receive` with all entries of each partition."""
+        """Shuffle parcels and call `receive` with all entries of each route."""
 
         def unpack(batches: Batches) -> Batches:
             parts = [self._open(p.as_buffer()) for batch in batches for p in batch["parcel"]]
-            if parts:
-                yield receive(_joined(parts))
+            yield receive(_joined(parts))
 
-        return map_batches(parcels.repartitionById(self.routes, "route"), unpack, schema)
+        return map_routes(parcels, "route", self.routes, unpack, schema)
 
     def _open(self, parcel: pa.Buffer) -> np.ndarray:
         table = np.frombuffer(parcel, np.uint8).reshape(self.layout.itemsize, -1).T
@@ -113,8 +112,8 @@ class RepeatFinder:
         """Pass the repeats among the entries that `produce` makes of `rows` to `receive`.
 
         Repeats within a task are recognised before the shuffle. Only the first of them goes to its
-        key's partition and the others go anywhere, so no partition fills up with one hot key. Rows
-        are read in the order of their `identity`, so that a retried task routes each entry alike.
+        key's route and the others go anywhere, so no route fills up with one hot key. Rows are read
+        in the order of their `identity`, so that a retried task routes each entry alike.
         """
         parcels = Parcels.sized(rows.sparkSession, self.layout, expected)
 

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby, pairwise
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,8 @@ from ratewright.sources.folders import scratch_folder, scratch_scope
 Batches = Iterator[pa.RecordBatch]
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# A shuffle by route has at most this many times the session's shuffle partitions.
+_MAX_FAN_OUT = 64
 
 
 def store(rows: DataFrame) -> DataFrame:
@@ -65,6 +69,33 @@ def map_groups(
     return rows.repartition(shuffle_partitions(spark), key).groupBy(key).applyInArrow(task, schema)
 
 
+def map_routes(
+    rows: DataFrame, route: str, routes: int, task: Callable[[Batches], Batches], schema: str
+) -> DataFrame:
+    """Run `task` once on the rows of each `route`, which is one of `routes` consecutive integers.
+
+    A route is what a task can hold, so a large corpus has millions of them: more than a shuffle
+    can have partitions. A partition then takes several, which it sorts and works off one by one.
+    """
+
+    def route_by_route(batches: Batches) -> Batches:
+        runs = (run for batch in batches for run in _runs(batch, route))
+        for _, own in groupby(runs, key=lambda run: run[route][0].as_py()):
+            yield from task(own)
+
+    partitions = min(routes, _MAX_FAN_OUT * shuffle_partitions(rows.sparkSession))
+    routed = rows.repartitionById(partitions, route)
+    if partitions < routes:
+        routed = routed.sortWithinPartitions(route)
+    return map_batches(routed, route_by_route, schema)
+
+
+def _runs(batch: pa.RecordBatch, name: str) -> Batches:
+    """The slices of a batch that is sorted by a column, one for each of its values."""
+    firsts = np.unique(batch[name].to_numpy(), return_index=True)[1].tolist()
+    return (batch[first:end] for first, end in pairwise([*firsts, len(batch)]))
+
+
 def map_column(column: Column | str, convert: Callable[[pa.Array], pa.Array], kind: str) -> Column:
     """A column of type `kind`, converted from another in Arrow batches."""
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from ratewright.llm.feistel import Permutation
 from ratewright.llm.ordering import running_total
-from ratewright.llm.runtime import Batches, append, map_batches, store, store_result
+from ratewright.llm.runtime import Batches, append, map_batches, map_routes, store, store_result
 from ratewright.llm.tokenizer import Tokenizer
 from ratewright.llm.words import chunks, cut_bytes, flat_bytes, ranges
 from ratewright.sources.folders import Folder, scratch_scope
@@ -159,8 +159,8 @@ def _token_stream(docs: DataFrame, tokenizer: Tokenizer, seed: int) -> DataFrame
 def _written(stream: DataFrame, layout: Layout, shards: range, folder: str) -> DataFrame:
     """The index rows of some shards, whose files are written as these rows are computed."""
     pieces = map_batches(stream, partial(_pieces, layout=layout, shards=shards), _PIECES)
-    by_shard = pieces.repartitionById(len(shards), F.col("shard") - shards.start)
-    return map_batches(by_shard, partial(_write_shard, layout=layout, folder=folder), _INDEX)
+    write = partial(_write_shard, layout=layout, folder=folder)
+    return map_routes(pieces, "shard", len(shards), write, _INDEX)
 
 
 def _pieces(batches: Batches, layout: Layout, shards: range) -> Batches:
