@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratewright.llm.runtime import beside_row, map_column, store
+from ratewright.llm.runtime import beside_row, map_column, store, valid_text
 from ratewright.llm.words import RunHasher, Words, chunks
 
 _MATCHES = "array<struct<item_id: long, edits: int>>"
@@ -181,7 +181,8 @@ def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[int |
 def _with_matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     def matches_in(block: Sequence[tuple[int | None, str]]) -> Column:
         index = docs.sparkSession.sparkContext.broadcast(_PieceIndex(block, matching))
-        return map_column("row.text", lambda texts: index.value.matches(texts), _MATCHES)
+        text = valid_text("row.text")
+        return map_column(text, lambda texts: index.value.matches(texts), _MATCHES)
 
     rows = beside_row(docs, matches=F.array().cast(_MATCHES))
     for number, block in enumerate(_blocks(benchmark, matching.block_chars)):

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratewright.llm.runtime import Batches, map_batches, map_column, shuffle_partitions
+from ratewright.llm.runtime import Batches, map_batches, map_column, shuffle_partitions, valid_text
 from ratewright.llm.words import chunks
 
 UNDETERMINED = "und"
@@ -76,7 +76,7 @@ def learn_profiles(docs: DataFrame, size: int = 1000, text_size: int = 300) -> L
     """
     if not 0 < text_size <= size:
         raise ValueError("text_size must be positive and at most size")
-    labelled = docs.select("lang", "text").dropna()
+    labelled = docs.dropna(subset=["lang", "text"]).select("lang", valid_text())
     counts = (
         map_batches(labelled, _count_by_language, "lang string, gram long, count long")
         .groupBy("lang", "gram")
@@ -109,7 +109,7 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
         kind = pa.struct([("lang_pred", pa.string()), ("score", pa.float64())])
         return pa.array([profiles.identify(text.as_py()) for text in texts], kind)
 
-    found = map_column("text", predict, "struct<lang_pred: string, score: double>")
+    found = map_column(valid_text(), predict, "struct<lang_pred: string, score: double>")
     return docs.select("doc_id", found.alias("found")).select("doc_id", "found.*")
 
 
@@ -123,7 +123,7 @@ def keep_identified(docs: DataFrame, profiles: LanguageProfiles, min_fit: float
     def fits(texts: pa.Array) -> pa.Array:
         return pa.array([profiles.fit(text.as_py()) > min_fit for text in texts], pa.bool_())
 
-    return docs.where(map_column("text", fits, "boolean"))
+    return docs.where(map_column(valid_text(), fits, "boolean"))
 
 
 def count_grams(text: str) -> tuple[np.ndarray, np.ndarray]:

@@ -115,6 +115,11 @@ def _expose_package(spark: SparkSession) -> None:
         context.environment["PYTHONPATH"] = os.pathsep.join([*paths, root])
 
 
+def valid_text(name: str = "text") -> Column:
+    """A text with U+FFFD for bytes that are not UTF-8. Spark lets them through; Arrow does not."""
+    return F.make_valid_utf8(name).alias("text")
+
+
 def beside_row(rows: DataFrame, **columns: Column) -> DataFrame:
     """Working columns next to a struct `row` of all original ones, so that no names can clash."""
     working = [column.alias(name) for name, column in columns.items()]

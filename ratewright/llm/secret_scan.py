@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from ratewright.llm.runtime import map_column
+from ratewright.llm.runtime import map_column, valid_text
 from ratewright.llm.tokenizer import Tokenizer
 
 # The shapes that always count. The last group of a pattern is the secret itself.
@@ -100,8 +100,11 @@ def find_secrets(docs: DataFrame, scanner: SecretScanner) -> DataFrame:
     and a long one is searched in full. Ids are only handed on and may be null, repeated rows get
     the same answer, and no rows give no rows.
     """
-    secrets = map_column("text", lambda texts: pa.array(scanner.spans(texts), _ARROW_SPANS), _SPANS)
-    return docs.select("doc_id", secrets.alias("secrets"))
+
+    def scan(texts: pa.Array) -> pa.Array:
+        return pa.array(scanner.spans(texts), _ARROW_SPANS)
+
+    return docs.select("doc_id", map_column(valid_text(), scan, _SPANS).alias("secrets"))
 
 
 def redact_secrets(docs: DataFrame, scanner: SecretScanner, mark: str = "[SECRET]") -> DataFrame:
@@ -118,7 +121,7 @@ def redact_secrets(docs: DataFrame, scanner: SecretScanner, mark: str = "[SECRET
     def redact(texts: pa.Array) -> pa.Array:
         return pa.array(map(redacted, texts.to_pylist(), scanner.spans(texts)), pa.string())
 
-    return docs.withColumn("text", map_column("text", redact, "string"))
+    return docs.withColumn("text", map_column(valid_text(), redact, "string"))
 
 
 def _matches(texts: pa.Array, pattern: str) -> Iterator[tuple[int, re.Match]]:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.llm.near_duplicates import Similarity
-from ratewright.llm.runtime import Batches, map_batches, map_column, store
+from ratewright.llm.runtime import Batches, map_batches, map_column, store, valid_text
 from ratewright.llm.words import Words, chunks, mix
 from ratewright.operators.relational import last_rows, lookup
 from ratewright.sources.folders import scratch_scope
@@ -116,7 +116,7 @@ def train_toxicity(
     with scratch_scope(docs.sparkSession):
         marks = labels.select("doc_id", F.col("toxic").cast("int")).where(F.col("toxic").isin(0, 1))
         marks = store(marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
-        labelled = lookup(docs.select("doc_id", "text"), marks, ["doc_id"], "inner")
+        labelled = lookup(docs.select("doc_id", valid_text()), marks, ["doc_id"], "inner")
         family = map_column("text", _least_shingles, "binary").alias("family")
         labelled = labelled.select("text", "toxic", family, F.xxhash64("text").alias("draw"))
         labelled = store(last_rows(labelled, ["family", "toxic"], ["draw"]).select("text", "toxic"))
@@ -136,7 +136,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     A null or empty text scores like any other without a known word. Ids are only handed on and may
     be null, repeated rows get the same answer, and no rows give no rows.
     """
-    return docs.select("doc_id", map_column("text", model.scores, "double").alias("score"))
+    return docs.select("doc_id", map_column(valid_text(), model.scores, "double").alias("score"))
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
