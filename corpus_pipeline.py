@@ -1,7 +1,8 @@
 """From raw documents to token shards in training order.
 
-Each stage takes the documents that the one before it kept. Run it as
-`spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR`.
+Each stage takes the documents that the one before it kept, judges texts in full however long they
+are, and gives no rows for no rows. All but the last hand on every column unchanged, whatever its
+name. Run it as `spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR`.
 """
 
 from __future__ import annotations
@@ -24,29 +25,47 @@ from ratewright.sources.folders import scratch_folder, scratch_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are in none of the languages that the corpus is labelled with."""
+    """Drop the documents that are in none of the languages that the corpus is labelled with.
+
+    Null and empty texts go. A row without a `lang` teaches nothing but is judged like any other,
+    so a corpus without any label keeps nothing. Repeated rows stay or go together.
+    """
     return keep_identified(docs, learn_profiles(docs))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents that share 80% of their five-word shingles."""
+    """Keep the first of each group of documents that share 80% of their five-word shingles.
+
+    The first is the one with the smallest id, and stays once even if its row is repeated. Rows
+    without an id and texts without a word are in no group, and all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the benchmark."""
+    """Drop the documents that hold an item of the benchmark, with up to a fifth of it edited.
+
+    Null and empty texts stay, ids may be null, and repeated rows stay or go together.
+    """
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and leave out documents until each source has its share of the words."""
+    """Repeat and leave out documents until each source has its share of the words.
+
+    Null is a source of its own, null and empty texts have no words, and ids may be null. No row is
+    taken more than three times, and repeated rows equally often.
+    """
     return plan_mix(docs, cycled_weights(docs, SOURCE_WEIGHTS)).documents()
 
 
 def write_token_shards(
     spark: SparkSession, docs: DataFrame, sf_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the shards, by default to scratch space, and return their index."""
+    """Write the shards, by default to scratch space, and return their index.
+
+    Null and empty texts add no tokens, ids may be null, and repeated rows are all written.
+    """
     folder = output_dir or scratch_folder(spark, "shards")
     return write_training_shards(docs, folder, Tokenizer.load())
 
