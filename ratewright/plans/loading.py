@@ -177,11 +177,12 @@ def catch_up(
 
     It loads every arrival that the store has not handled yet, so a day that was not over at the
     last start is completed, by the marks that it began with. `through` is the last day to load.
+    All deliveries of an arrival have one `received_at`, so only the given days' ids are looked up.
     """
     pending = distinct_arrivals(arrivals).withColumn("load_date", utc_date("received_at"))
     if through:
         pending = pending.where(F.col("load_date") <= through)
-    pending = pending.join(store.handled.read(), "arrival_seq", "anti")
+    pending = pending.join(store.handled.read(near=arrivals), "arrival_seq", "anti")
     validated = materialize(validate_arrivals(pending))
 
     def keep_timely() -> DataFrame:
@@ -195,4 +196,4 @@ def catch_up(
     writes = materialize(daily_loads.final_writes(kept, store.rates.read(near=kept)))
     store.rates.upsert(writes, KEY, replaced=writes.where("was_stored"))
     commit_watermarks(store, daily_loads.final_watermarks(kept))
-    store.handled.append(validated.select("arrival_seq"))
+    store.handled.append(validated)

@@ -10,20 +10,21 @@ from pyspark.sql import functions as F
 from ratewright.model import KEY
 from ratewright.session import run_together
 from ratewright.sources import schemas
-from ratewright.sources.tables import Table, by_month, by_provider
+from ratewright.sources.tables import Table, by_day, by_month, by_provider
 
 # `arrival_seq` names the arrival behind a row and `lineage` the provider's answer; each is null for
 # rows that came another way. `write_count` is the number of daily loads that wrote the row.
 _RATES = f"{schemas.RATES}, arrival_seq bigint, write_count int, lineage {schemas.LINEAGE}"
 _QUARANTINE = f"quarantine_id string, arrival_seq bigint, {schemas.REJECTION}"
+_HANDLED = "arrival_seq bigint, received_at timestamp"
 _OPENING_MARKS = f"{schemas.SERIES}, load_date date, watermark timestamp"
 
 
 class RateStore:
     """The tables that loads maintain. A folder with nothing in it is an empty store.
 
-    Daily loads also keep the ids of the arrivals that they have `handled`, and the `opening_marks`
-    that each day began with.
+    Daily loads also keep the ids of the arrivals that they have `handled`, by the day on which they
+    were received, and the `opening_marks` that each day began with.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -34,7 +35,7 @@ class RateStore:
         self.watermarks = Table(spark, f"{folder}/watermarks", schemas.WATERMARKS)
         by_record_month = by_month("source_timestamp")
         self.quarantine = Table(spark, f"{folder}/quarantine", _QUARANTINE, by_record_month)
-        self.handled = Table(spark, f"{folder}/handled", "arrival_seq bigint")
+        self.handled = Table(spark, f"{folder}/handled", _HANDLED, by_day("received_at"))
         self.opening_marks = Table(spark, f"{folder}/opening_marks", _OPENING_MARKS)
 
     def seed(
