@@ -1,4 +1,4 @@
-"""Texts whose bytes are not all UTF-8. Their damage and their password are made up for the tests."""
+"""Texts whose bytes are not all UTF-8. The damage and the password are made up for the tests."""
 
 import pytest
 from pyspark.sql import functions as F
