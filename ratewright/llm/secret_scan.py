@@ -60,7 +60,7 @@ class Span(NamedTuple):
 
 @dataclass(frozen=True)
 class SecretScanner:
-    """Finds the values of assignments, access keys, long hex strings and random strings.
+    """Finds assignments of secrets, access keys, long hex strings and random strings.
 
     A random string is a run of at least `min_length` key characters, `min_distinct` of them
     different, with fewer than `max_chars_per_token` per token. Known digests and identifiers are
@@ -72,13 +72,16 @@ class SecretScanner:
     min_distinct: int = 10
     max_chars_per_token: float = 1.8
 
-    def spans(self, texts: pa.Array) -> list[list[Span]]:
-        """The secrets of each text, by start and then in the order of `KINDS`."""
+    def spans(self, texts: pa.Array, *, values_only: bool = False) -> list[list[Span]]:
+        """The secrets of each text, by start and then in the order of `KINDS`.
+
+        An assignment runs from its name to the end of its value; `values_only` leaves the name out.
+        """
         found: list[list[Span]] = [[] for _ in range(len(texts))]
         for kind, pattern in _PATTERNS.items():
             for row, match in _matches(texts, pattern):
                 if len(match[match.lastindex]) >= _SHORTEST_VALUE:
-                    found[row].append(Span(kind, *match.span(match.lastindex)))
+                    found[row].append(Span(kind, *match.span(match.lastindex if values_only else 0)))
         for row, match in _matches(texts, f"({_KEY_CHARACTER}{{{self.min_length},}})={{0,2}}"):
             if self.is_random(match[1]):
                 found[row].append(Span("random", *match.span()))
@@ -108,7 +111,10 @@ def find_secrets(docs: DataFrame, scanner: SecretScanner) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, scanner: SecretScanner, mark: str = "[SECRET]") -> DataFrame:
-    """All rows, with `mark` in `text` for each stretch of secrets. A null text stays null."""
+    """All rows, with `mark` in `text` for each stretch of secrets.
+
+    An assignment keeps its name, and a null text stays null.
+    """
 
     def redacted(text: str | None, spans: list[Span]) -> str | None:
         parts, done = [], 0
@@ -119,7 +125,8 @@ def redact_secrets(docs: DataFrame, scanner: SecretScanner, mark: str = "[SECRET
         return text and "".join(parts) + text[done:]
 
     def redact(texts: pa.Array) -> pa.Array:
-        return pa.array(map(redacted, texts.to_pylist(), scanner.spans(texts)), pa.string())
+        spans = scanner.spans(texts, values_only=True)
+        return pa.array(map(redacted, texts.to_pylist(), spans), pa.string())
 
     return docs.withColumn("text", map_column(valid_text(), redact, "string"))
 

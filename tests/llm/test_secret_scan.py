@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from ratewright.llm.queries import secret_findings
 from ratewright.llm.secret_scan import SecretScanner, find_secrets, redact_secrets
 from ratewright.llm.tokenizer import Tokenizer
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents
@@ -28,7 +29,7 @@ def plain_spans(text):
         ("hex", re.compile("[0-9a-f]+"), 0, 24),
     ]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, shortest in shapes
         for match in pattern.finditer(text or "")
         if len(match[group]) >= shortest
@@ -81,9 +82,18 @@ def test_odd_rows_and_redaction(spark, scanner):
     found = find_secrets(docs, scanner).collect()
     assert len(found) == len(rows)
     assert {row.doc_id: list(map(tuple, row.secrets)) for row in found if row.secrets} == {
-        1: [("assign", 10, 42), ("hex", 10, 42), ("random", 48, 74)],
-        2: [("assign", len(LONG_TEXT) + 8, len(LONG_TEXT) + 32)],
+        1: [("assign", 2, 42), ("hex", 10, 42), ("random", 48, 74)],
+        2: [("assign", len(LONG_TEXT) + 1, len(LONG_TEXT) + 32)],
     }
     changed = redact_secrets(docs, scanner, "#").exceptAll(docs).orderBy("doc_id").collect()
     assert [row.text for row in changed] == ["😀 token: '#' and #.", f"{LONG_TEXT} secret=#"]
     assert find_secrets(docs.limit(0), scanner).collect() == []
+
+
+def test_an_assignment_is_reported_from_its_name_on(spark, tmp_path):
+    text = f'😀 API_Key": "{"a0" * 12}" token=short passwd = AKIA{"Z9" * 8}'
+    documents(spark, [(1, text)]).write.parquet(f"{tmp_path}/documents.parquet")
+    [row] = secret_findings(spark, str(tmp_path)).collect()
+    spans = "assign:2:37,hex:13:37,assign:51:80,access:60:80"
+    assert (row.n_assign, row.n_access, row.n_hex, row.spans) == (2, 1, 1, spans)
+    assert row.base_sha256 == hashlib.sha256(spans.encode()).hexdigest()
