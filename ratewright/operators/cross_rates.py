@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewright.functions.numbers import is_usable_rate, relative_change
 from ratewright.functions.pairs import codes_of, is_proper_pair
 from ratewright.model import SERIES
 from ratewright.operators.daily import daily_closes
+from ratewright.sizing import slice_rows
 from ratewright.sources.folders import materialize
 
+_IMPLIED = "rate_date date, base string, quote string, routes int, implied_rate double"
+# A day gets a block of currencies per so many slices of links. A tile holds about four times that.
+_SLICES_PER_BLOCK = 5
+# The most routes that a task looks at together.
+_BATCH_ROUTES = 250_000
+
 
 def cross_rate_checks(rates: DataFrame) -> DataFrame:
     """Each series' daily `close` beside the median `implied_rate` of its `routes`.
@@ -20,13 +29,8 @@ def cross_rate_checks(rates: DataFrame) -> DataFrame:
     """
     usable = rates.where(is_usable_rate("close") & is_proper_pair(F.col("currency_pair")))
     closes = materialize(daily_closes(usable).withColumns(codes_of("currency_pair")))
-    pair_day = ["rate_date", "base", "quote"]
-    implied = (
-        _routes(closes.select(pair_day).distinct(), materialize(_legs(closes)))
-        .groupBy(pair_day)
-        .agg(F.count("*").cast("int").alias("routes"), F.median("value").alias("implied_rate"))
-    )
-    return closes.join(implied, pair_day, "left").select(
+    implied = _implied_rates(_tiles(materialize(_links(closes))))
+    return closes.join(implied, ["rate_date", "base", "quote"], "left").select(
         *SERIES,
         "rate_date",
         "close",
@@ -36,36 +40,99 @@ def cross_rate_checks(rates: DataFrame) -> DataFrame:
     )
 
 
-def _legs(closes: DataFrame) -> DataFrame:
-    """Per day and ordered pair of currencies: the median rate `out` of `start`, and that `back`."""
-    rate, inverse = F.col("close"), 1 / F.col("close")
-    both_ways = F.stack(F.lit(2), "base", "quote", rate, inverse, "quote", "base", inverse, rate)
+def _links(closes: DataFrame) -> DataFrame:
+    """Per day and two currencies: the median rate `out` from `low` to `high`, and that `back`.
+
+    `asks_out` and `asks_back` say in which directions the two are quoted as a pair.
+    """
+    ends = {"low": F.least("base", "quote"), "high": F.greatest("base", "quote")}
+    is_out, rate, inverse = F.col("base") < F.col("quote"), F.col("close"), 1 / F.col("close")
     return (
-        closes.select("rate_date", both_ways.alias("start", "via", "out", "back"))
-        .groupBy("rate_date", "start", "via")
-        .agg(F.median("out").alias("out"), F.median("back").alias("back"))
+        closes.withColumns(ends)
+        .groupBy("rate_date", *ends)
+        .agg(
+            F.median(F.when(is_out, rate).otherwise(inverse)).alias("out"),
+            F.median(F.when(is_out, inverse).otherwise(rate)).alias("back"),
+            F.bool_or(is_out).alias("asks_out"),
+            F.bool_or(~is_out).alias("asks_back"),
+        )
     )
 
 
-def _routes(pairs: DataFrame, legs: DataFrame) -> DataFrame:
-    """The `value` of every route of each pair.
+def _tiles(links: DataFrame) -> DataFrame:
+    """The links by `tile`: a share of a day's pairs, with every link of their currencies.
 
-    Routes are sought from the side with fewer legs. A hub such as the dollar is therefore only ever
-    looked up, and its legs are never combined with each other.
+    A day is one tile unless it has too many links for a task. Then its currencies are dealt into
+    blocks, and each two blocks make a tile that asks only for the pairs between them.
     """
-    degrees = legs.groupBy("rate_date", "start").count()
-    for side in ("base", "quote"):
-        pairs = pairs.join(degrees.toDF("rate_date", side, f"{side}_legs"), ["rate_date", side])
-    from_base = F.col("base_legs") <= F.col("quote_legs")
-    ends = {
-        "near": F.when(from_base, F.col("base")).otherwise(F.col("quote")),
-        "far": F.when(from_base, F.col("quote")).otherwise(F.col("base")),
-    }
-    near, far = (legs.toDF("rate_date", end, "via", f"{end}_out", f"{end}_back") for end in ends)
-    value = F.when(from_base, F.col("near_out") * F.col("far_back"))
+    size = _SLICES_PER_BLOCK * slice_rows(links.sparkSession)
+    days = links.groupBy("rate_date").agg(F.ceil(F.count("*") / size).cast("int").alias("blocks"))
+    blocks = F.col("blocks")
+    low, high = (F.pmod(F.hash(end), blocks) for end in ("low", "high"))
+
+    def tile(one: Column, other: Column) -> Column:
+        return F.least(one, other) * blocks + F.greatest(one, other)
+
+    def tiles_of(block: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), blocks - 1), lambda other: tile(block, other))
+
+    is_own = F.col("tile") == tile(low, high)
     return (
-        pairs.withColumns(ends)
-        .join(near, ["rate_date", "near"])
-        .join(far, ["rate_date", "far", "via"])
-        .withColumn("value", value.otherwise(F.col("far_out") * F.col("near_back")))
+        links.join(F.broadcast(days), "rate_date")
+        .withColumn("tile", F.explode(F.array_union(tiles_of(low), tiles_of(high))))
+        .withColumns({name: F.col(name) & is_own for name in ("asks_out", "asks_back")})
+        .drop("blocks")
     )
+
+
+def _implied_rates(tiles: DataFrame) -> DataFrame:
+    """The number of `routes` and their median, for each pair and day that has any.
+
+    Routes far outnumber rates, so they exist only inside a task, a batch at a time. They are sought
+    from the `near` end of a pair, which has fewer legs; a hub such as the dollar is only looked up.
+    """
+
+    def imply(links: pa.Table) -> pa.Table:
+        def both_ways(out: str, back: str) -> pa.Array:
+            return pa.concat_arrays([*links[out].chunks, *links[back].chunks])
+
+        codes = both_ways("low", "high").dictionary_encode()
+        start, out = codes.indices.to_numpy(), both_ways("out", "back").to_numpy()
+        end, back = np.roll(start, len(links)), np.roll(out, len(links))
+        degree, by_start = np.bincount(start), np.argsort(start)
+        first = degree.cumsum() - degree
+        # A last leg, to nowhere and without a rate, pads the currencies that have fewer legs.
+        via = np.append(end[by_start], len(degree))
+        rates = np.stack([np.append(rate[by_start], np.nan) for rate in (out, back)])
+
+        def legs_of(currencies: np.ndarray) -> np.ndarray:
+            step = np.arange(degree[currencies].max())
+            return np.where(step < degree[currencies, None], first[currencies, None] + step, -1)
+
+        is_reversed = (degree[start] > degree[end]).astype(int)
+        near, far = np.where(is_reversed, end, start), np.where(is_reversed, start, end)
+        asked = np.flatnonzero(both_ways("asks_out", "asks_back").to_numpy(zero_copy_only=False))
+        asked = asked[np.argsort(far[asked])]
+        routes, implied = np.zeros(len(start), np.int32), np.zeros(len(start))
+        size = max(1, _BATCH_ROUTES // len(degree))
+        for pairs in (asked[at : at + size] for at in range(0, len(asked), size)):
+            fars, place = np.unique(far[pairs], return_inverse=True)
+            near_legs, far_legs, way = legs_of(near[pairs]), legs_of(fars), is_reversed[pairs, None]
+            onward = np.full((2, len(fars), len(degree) + 1), np.nan)
+            onward[:, np.arange(len(fars))[:, None], via[far_legs]] = rates[::-1, far_legs]
+            with np.errstate(over="ignore"):
+                values = rates[way, near_legs] * onward[way, place[:, None], via[near_legs]]
+            values.sort()
+            routes[pairs] = count = np.count_nonzero(~np.isnan(values), axis=1)
+            lower, upper = values[np.arange(len(pairs)), [(count - 1) // 2, count // 2]]
+            implied[pairs] = np.where(lower == upper, lower, lower / 2 + upper / 2)
+        found = {
+            "rate_date": both_ways("rate_date", "rate_date"),
+            "base": both_ways("low", "high"),
+            "quote": both_ways("high", "low"),
+            "routes": routes,
+            "implied_rate": implied,
+        }
+        return pa.table(found).filter(routes > 0)
+
+    return tiles.groupBy("rate_date", "tile").applyInArrow(imply, _IMPLIED)

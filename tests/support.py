@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections import defaultdict
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -77,6 +78,28 @@ def failing_writes(table_name: str):
         yield
 
 
+@contextmanager
+def rows_shuffled(spark):
+    """Yield a list that afterwards holds the rows that each stage inside wrote to a shuffle."""
+    context = spark.sparkContext._jsc.sc()
+
+    def stages() -> set[int]:
+        context.listenerBus().waitUntilEmpty()
+        tracker = spark.sparkContext.statusTracker()
+        jobs = context.statusTracker().getJobIdsForTag(tag)
+        planned = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+        # Spark forgets skipped stages first.
+        return set(filter(tracker.getStageInfo, planned))
+
+    tag, counts = uuid.uuid4().hex, []
+    spark.sparkContext.addJobTag(tag)
+    try:
+        yield counts
+    finally:
+        spark.sparkContext.removeJobTag(tag)
+    counts += [context.statusStore().lastStageAttempt(n).shuffleWriteRecords() for n in stages()]
+
+
 def files_of(table: Table) -> set[str]:
     return set(table.read().inputFiles())
 
