@@ -93,7 +93,7 @@ class Marts:
     def build_series_marts(self, rates: DataFrame) -> None:
         """Replace the two marts that have a row per observation, from one pass of windows."""
         measured = measures.series_measures(_measurable(rates))
-        measured = materialize(self.trends.arrange(measured))
+        measured = self.trends.materialize_arranged(measured, like=rates)
         run_together(
             self.spark,
             lambda: self.performance.replace(measured, arranged=True),
@@ -116,8 +116,8 @@ class Marts:
         )
         run_together(
             self.spark,
-            lambda: self.performance.upsert(revised, KEY),
-            lambda: self.trends.upsert(revised, KEY),
+            lambda: self.performance.upsert(revised, KEY, gapless=True),
+            lambda: self.trends.upsert(revised, KEY, gapless=True),
         )
         return revised
 

@@ -12,6 +12,8 @@ from functools import cache
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+COMPRESSION = "zstd"
+
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -140,5 +142,5 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "stage")
-    rows.write.mode("append").parquet(path)
+    rows.write.mode("append").parquet(path, compression=COMPRESSION)
     return spark.read.schema(rows.schema).parquet(path)

@@ -12,7 +12,7 @@ import threading
 import uuid
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from ratewright.functions.times import utc_date, utc_month
 from ratewright.sizing import file_rows, fits_broadcast
-from ratewright.sources.folders import Folder
+from ratewright.sources.folders import COMPRESSION, Folder, materialize, scratch_folder
 
 Partitions = Mapping[str, Column]
 
@@ -31,6 +31,8 @@ _COMPLETE = "_SUCCESS"
 # A write takes a partition's small files in once there are so many. Small is by bytes per file row.
 _MAX_SMALL_FILES = 8
 _SMALL_BYTES_PER_ROW = 4
+# Over more partitions than this, one task's rows would make files too small to be worth writing.
+_MAX_FILES_PER_TASK = 120
 
 _moving = threading.Lock()
 
@@ -51,6 +53,50 @@ def by_provider() -> Partitions:
     return {"source": F.nullif(name, F.lit(""))}
 
 
+@dataclass(frozen=True, eq=False)
+class _Keys:
+    """The keys that an upsert replaces, matched with as few stored rows shuffled as can be.
+
+    `sieve` is broadcast and joined `on` a condition. It holds the keys or, if they are too many,
+    their ranges. Unless it is `exact`, the rows that it catches are then joined to the keys.
+    """
+
+    keys: DataFrame
+    sieve: DataFrame | None
+    on: list[Column]
+    exact: bool
+
+    @classmethod
+    def of(cls, keys: DataFrame, gapless: bool) -> _Keys:
+        *group, last = keys.columns
+        names = {name: f"_{name}" for name in keys.columns}
+        equal = [F.col(name) == F.col(other) for name, other in names.items()]
+        if not gapless and fits_broadcast(keys):
+            return cls(keys, F.broadcast(keys.withColumnsRenamed(names)), equal, exact=True)
+        bounds = F.min(last).alias("_first"), F.max(last).alias("_last")
+        ranges = materialize(keys.groupBy(*group).agg(*bounds)).withColumnsRenamed(names)
+        if not fits_broadcast(ranges):
+            return cls(keys, None, [], exact=False)
+        within = F.col(last).between(F.col("_first"), F.col("_last"))
+        return cls(keys, F.broadcast(ranges), [*equal[:-1], within], exact=gapless)
+
+    def found_in(self, stored: DataFrame) -> DataFrame:
+        """The stored rows that have one of the keys."""
+        caught, _ = self._sift(stored)
+        return caught if self.exact else caught.join(self.keys, self.keys.columns, "semi")
+
+    def removed_from(self, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """All other stored rows: those that had to be shuffled to tell, and those that did not."""
+        caught, passed = self._sift(stored)
+        moved = caught.limit(0) if self.exact else caught.join(self.keys, self.keys.columns, "anti")
+        return moved, passed
+
+    def _sift(self, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+        if self.sieve is None:
+            return stored, stored.limit(0)
+        return tuple(stored.join(self.sieve, self.on, how) for how in ("semi", "anti"))
+
+
 @dataclass(frozen=True, eq=False)
 class Table:
     """A table at `path`, in folders by `partitions`, with its files sorted by `order`."""
@@ -87,25 +133,38 @@ class Table:
             self._rewrite(rows.join(self._scan(folders), list(key), "anti"), self._crumbs(folders))
 
     def upsert(
-        self, rows: DataFrame, key: Sequence[str], replaced: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        replaced: DataFrame | None = None,
+        *,
+        gapless: bool = False,
     ) -> None:
         """Add materialized rows in place of the stored rows with the same key and partition.
 
         Only files that hold such a row are rewritten, and no file has more than a set number of
         rows, so the cost follows the change. A caller that knows which of the rows are stored
-        already can name them as `replaced`.
+        already can name them as `replaced`. Rows are `gapless` if, where they agree in all but the
+        last column of the key, they replace every stored row from their first to their last.
         """
         folders = self._folders_of(rows)
         if not folders:
             return
-        keys = (rows if replaced is None else replaced).select(*key)
-        keys = F.broadcast(keys) if fits_broadcast(keys) else keys
+        keys = _Keys.of((rows if replaced is None else replaced).select(*key), gapless)
         name = F.substring_index("_metadata.file_path", "/", -len(self.partitions) - 1)
-        files = self._crumbs(folders)
+        crumbs, files = self._crumbs(folders), []
         if any(map(self._folder.has, folders)) and self.exists():
-            hit = self._scan(folders).withColumn("_file", name).join(keys, list(key), "semi")
-            files += hit.agg(F.collect_set("_file")).first()[0]
-        self._rewrite(rows, sorted(set(files)), without=keys)
+            hit = keys.found_in(self._scan(folders).withColumn("_file", name))
+            files = sorted(set(hit.agg(F.collect_set("_file")).first()[0]) - set(crumbs))
+
+        scattered, in_place = [self._conformed(rows)], []
+        if crumbs:
+            scattered += keys.removed_from(self._scan(crumbs))
+        if files:
+            # What a file keeps is in one partition already, so the task that reads it writes it.
+            moved, passed = keys.removed_from(self._scan(files))
+            scattered, in_place = [*scattered, moved], [passed]
+        self._write(_united(self.arrange(_united(*scattered)), *in_place), crumbs + files)
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Bring the rows of each partition together; a large one stays spread over many tasks."""
@@ -113,6 +172,23 @@ class Table:
             return rows
         return rows.withColumns(self._labels).hint("rebalance", *self._labels).drop(*self._labels)
 
+    def materialize_arranged(self, rows: DataFrame, like: DataFrame) -> DataFrame:
+        """Compute rows once and `arrange` them. `like` has as many per partition, and is counted.
+
+        Many rows are not shuffled for this. Each task writes a scratch file per partition, and a
+        partition's files are read back together.
+        """
+        size = file_rows(self.spark)
+        counts = dict(like.groupBy(self._folder_name).count().take(_MAX_FILES_PER_TASK + 1))
+        if sum(counts.values()) <= size or len(counts) > _MAX_FILES_PER_TASK:
+            return materialize(self.arrange(rows))
+        path = scratch_folder(self.spark, "stage")
+        scratch = Table(self.spark, path, rows.schema, self.partitions, self.order)
+        scratch.replace(rows, arranged=True)
+        # At least two tasks each, because Spark runs a union of single tasks as one task.
+        parts = [scratch._scan([name]).coalesce(n // size + 2) for name, n in counts.items()]
+        return _united(*parts)
+
     @cached_property
     def _folder(self) -> Folder:
         return Folder(self.spark, self.path)
@@ -127,11 +203,15 @@ class Table:
         values = self.partitions.items()
         return {name: F.coalesce(value.cast("string"), F.lit("none")) for name, value in values}
 
+    @cached_property
+    def _folder_name(self) -> Column:
+        levels = [F.concat(F.lit(f"{name}="), label) for name, label in self._labels.items()]
+        return F.concat_ws("/", *levels) if levels else F.lit(".")
+
     def _folders_of(self, rows: DataFrame) -> list[str]:
         if not self.partitions:
             return ["."]
-        levels = [F.concat(F.lit(f"{name}="), label) for name, label in self._labels.items()]
-        return rows.agg(F.collect_set(F.concat_ws("/", *levels))).first()[0]
+        return rows.agg(F.collect_set(self._folder_name)).first()[0]
 
     def _names_of(self, scan: DataFrame) -> list[str]:
         depth = len(self.partitions) + 1
@@ -156,12 +236,10 @@ class Table:
                     crumbs += [f"{folder}/{name}".removeprefix("./") for name in small]
         return crumbs
 
-    def _rewrite(self, rows: DataFrame, files: list[str], without: DataFrame | None = None) -> None:
+    def _rewrite(self, rows: DataFrame, files: list[str]) -> None:
         rows = self._conformed(rows)
         if files:
-            kept = self._scan(files)
-            kept = kept if without is None else kept.join(without, without.columns, "anti")
-            rows = rows.unionByName(kept)
+            rows = rows.unionByName(self._scan(files))
         self._write(self.arrange(rows), files)
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
@@ -175,6 +253,7 @@ class Table:
             rows = rows.sortWithinPartitions(*self._labels, *self.order)
         staged = f"{_STAGED}/{uuid.uuid4().hex}"
         writer = rows.write.option("maxRecordsPerFile", file_rows(self.spark))
+        writer = writer.option("compression", COMPRESSION)
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.path}/{staged}/rows", partitionBy=list(self._labels))
         self._settled().write_text(f"{staged}/{_OUTDATED}", "\n".join(outdated))
@@ -201,3 +280,7 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
     table = Table(rows.sparkSession, path, rows.schema)
     table.replace(rows)
     return table.read()
+
+
+def _united(*parts: DataFrame) -> DataFrame:
+    return reduce(lambda rows, more: rows.unionByName(more), parts)

@@ -7,10 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratewright.session import run_together
-from ratewright.sizing import FILE_ROWS
+from ratewright.sizing import BROADCAST_BYTES, FILE_ROWS
 from ratewright.sources.folders import Folder, materialize, scratch_folder, scratch_scope
 from ratewright.sources.tables import Table, by_day, by_month
-from tests.support import at, files_of, settings
+from tests.support import at, files_of, rows_shuffled, settings
 
 SCHEMA = "time timestamp, value int"
 
@@ -48,6 +48,27 @@ def test_an_upsert_rewrites_only_files_with_a_replaced_row(spark, table, rows):
     assert len(before) == 3 and len(before - files_of(table)) == 1
 
 
+@pytest.mark.parametrize(
+    "broadcast_bytes, step, gapless",
+    [("1000000", 2, False), ("200", 2, False), ("200", 1, True)],
+    ids=["by keys", "by ranges and keys", "by ranges"],
+)
+def test_an_upsert_does_not_shuffle_the_history(spark, tmp_path, broadcast_bytes, step, gapless):
+    def hours(series: str, value: int, *bounds: int):
+        time = F.timestamp_seconds(F.col("id") * 3600)
+        columns = {"series": F.lit(series), "time": time, "value": F.col("id") + value}
+        return spark.range(*bounds).withColumns(columns)
+
+    key = ["series", "time"]
+    table = Table(spark, str(tmp_path), f"series string, {SCHEMA}", by_month("time"), key)
+    table.replace(hours("revised", 0, 2000).union(hours("untouched", 2000, 2000)))
+    revised = range(730, 760, step)
+    with settings(spark, {BROADCAST_BYTES: broadcast_bytes}), rows_shuffled(spark) as shuffled:
+        table.upsert(hours("revised", 4000, 730, 760, step), key, gapless=gapless)
+    assert values(table.read()) == sorted(n + 4000 * (n in revised) for n in range(4000))
+    assert 0 < max(shuffled) <= 30
+
+
 def test_a_replacement_drops_months_that_it_does_not_have(table, rows):
     table.replace(rows({"01-01": 1}))
     table.replace(rows({}))
